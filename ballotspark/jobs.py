@@ -12,9 +12,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ballotspark.plans import demographics, electoral, results
+from ballotspark.operators import flatten
+from ballotspark.plans import demographics, electoral, publish, quality, results, storage, timeline
+from ballotspark.plans import generate as gen
 from ballotspark.session import fresh_folder
-from ballotspark.sources.sinks import overwrite_table
+from ballotspark.sources.sinks import append_table, overwrite_table
 from ballotspark.sources.tables import read_ballots, read_table
 
 
@@ -169,3 +171,212 @@ def uniform_swing_scenarios(spark: SparkSession, root: str) -> DataFrame:
 
 def votes_per_elector(spark: SparkSession, root: str) -> DataFrame:
     return electoral.votes_per_elector(read_ballots(spark, root), _electors(spark, root))
+
+
+# ---------------------------------------------------------------- quality
+
+
+def _state_codes(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "state_codes")
+
+
+def dedup_ballots(spark: SparkSession, root: str) -> DataFrame:
+    return quality.dedup_ballots(read_ballots(spark, root))
+
+
+def duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
+    return quality.duplicate_documents(read_ballots(spark, root))
+
+
+def repeat_voters(spark: SparkSession, root: str) -> DataFrame:
+    return quality.repeat_voters(read_ballots(spark, root))
+
+
+def voter_identity_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    return quality.voter_identity_conflicts(read_ballots(spark, root))
+
+
+def state_winners_deduplicated(spark: SparkSession, root: str) -> DataFrame:
+    return quality.state_winners_deduplicated(read_ballots(spark, root))
+
+
+def normalize_state_names(spark: SparkSession, root: str) -> DataFrame:
+    return quality.normalize_state_names(read_ballots(spark, root), _state_codes(spark, root))
+
+
+def data_quality_profile(spark: SparkSession, root: str) -> DataFrame:
+    return quality.data_quality_profile(read_ballots(spark, root))
+
+
+def electors_check(spark: SparkSession, root: str) -> DataFrame:
+    return quality.electors_check(_electors(spark, root), _state_codes(spark, root))
+
+
+def validate_ballots(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Quarantine failing ballots with reasons; accepted rows go to their own table."""
+    folder = _out(spark, out, "validate")
+    quarantine, accepted = quality.validate_ballots(read_ballots(spark, root), _state_codes(spark, root))
+    overwrite_table(accepted, folder + "/accepted_ballots")
+    return overwrite_table(quarantine, folder + "/quarantined_ballots")
+
+
+# ---------------------------------------------------------------- timeline
+def hourly_ballot_counts(spark: SparkSession, root: str) -> DataFrame:
+    return timeline.hourly_ballot_counts(read_ballots(spark, root))
+
+
+def polling_place_peak_hour(spark: SparkSession, root: str) -> DataFrame:
+    return timeline.polling_place_peak_hour(read_ballots(spark, root))
+
+
+def late_ballot_impact(spark: SparkSession, root: str) -> DataFrame:
+    return timeline.late_ballot_impact(read_ballots(spark, root))
+
+
+def lead_changes(spark: SparkSession, root: str) -> DataFrame:
+    return timeline.lead_changes(read_ballots(spark, root))
+
+
+# ---------------------------------------------------------------- publish
+def _totals_from_ballots(spark: SparkSession, root: str) -> DataFrame:
+    return electoral.electoral_totals_from_ballots(read_ballots(spark, root), _electors(spark, root))
+
+
+def results_bulletin(spark: SparkSession, root: str, out: str | None = None,
+                     template: str = publish.DEFAULT_TEMPLATE) -> DataFrame:
+    """The bulletin text from the electoral totals, written as a one-row table."""
+    bulletin = publish.results_bulletin(_totals_from_ballots(spark, root), template)
+    return overwrite_table(bulletin, _out(spark, out, "bulletin") + "/results_bulletin")
+
+
+def notification_outbox(spark: SparkSession, root: str, out: str | None = None,
+                        sender: str = publish.DEFAULT_SENDER) -> DataFrame:
+    """One queued message per recipient with a phone, written as the outbox table."""
+    bulletin = publish.results_bulletin(_totals_from_ballots(spark, root))
+    outbox = publish.notification_outbox(bulletin, read_table(spark, root, "recipients"), sender)
+    return overwrite_table(outbox, _out(spark, out, "outbox") + "/notification_outbox")
+
+
+def results_map_data(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """The table behind the results map, written as ``results_map``."""
+    winners = results.state_winners(read_ballots(spark, root))
+    data = publish.results_map_data(winners, _state_codes(spark, root))
+    return overwrite_table(data, _out(spark, out, "map") + "/results_map")
+
+
+def attach_state_codes(spark: SparkSession, root: str, on_unknown: str = "error") -> DataFrame:
+    """Winners with postal codes; with ``on_unknown="error"`` an unknown state
+    name fails the job before anything is returned or written."""
+    winners = results.state_winners(read_ballots(spark, root))
+    codes = _state_codes(spark, root)
+    if on_unknown == "error":
+        unknown = publish.unknown_states(winners, codes).limit(1).collect()
+        if unknown:
+            raise ValueError(f"state name without a postal code: {unknown[0]['state']!r}")
+    return publish.attach_state_codes(winners, codes, on_unknown)
+
+
+def electoral_college_report(spark: SparkSession, root: str, out: str | None = None,
+                             template: str = publish.DEFAULT_TEMPLATE,
+                             sender: str = publish.DEFAULT_SENDER) -> DataFrame:
+    """State results -> elector totals (``election_results_out``) -> bulletin
+    -> one outbox message per recipient.  Returns the elector totals."""
+    folder = _out(spark, out, "electoral-college")
+    winners = overwrite_table(results.state_winners(read_ballots(spark, root)),
+                              folder + "/election_results")
+    totals = overwrite_table(electoral.electoral_totals(winners, _electors(spark, root)),
+                             folder + "/election_results_out")
+    bulletin = overwrite_table(publish.results_bulletin(totals, template), folder + "/results_bulletin")
+    overwrite_table(publish.notification_outbox(bulletin, read_table(spark, root, "recipients"), sender),
+                    folder + "/notification_outbox")
+    return totals
+
+
+# ---------------------------------------------------------------- reports
+def voter_age_report(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Writes the three age tables; returns the per-(state, party) table.
+
+    The national mean is computed once and the all-voters table reuses it.
+    """
+    folder = _out(spark, out, "age-report")
+    ballots = read_ballots(spark, root)
+    by_party = overwrite_table(demographics.avg_age_by_state_party(ballots),
+                               folder + "/avg_age_by_state_and_party")
+    national = overwrite_table(demographics.national_avg_age(ballots), folder + "/national_avg_age")
+    overwrite_table(national.withColumnRenamed("national_average_age", "average_age_all_voters"),
+                    folder + "/avg_age_all_voters")
+    return by_party
+
+
+def gender_share_report(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Writes the two gender tables; returns the per-state table."""
+    folder = _out(spark, out, "gender-report")
+    ballots = read_ballots(spark, root)
+    by_state = overwrite_table(demographics.gender_share_by_state(ballots),
+                               folder + "/gender_percentages_by_state")
+    overwrite_table(demographics.gender_share_total(ballots), folder + "/gender_percentages_total")
+    return by_state
+
+
+def election_night_refresh(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Rebuild every result table under ``out``, replacing earlier contents;
+    returns one row per table with its row count after the run."""
+    folder = _out(spark, out, "refresh")
+    state_winners(spark, root, folder)
+    voter_age_report(spark, root, folder)
+    gender_share_report(spark, root, folder)
+    electoral_college_report(spark, root, folder)
+    results_map_data(spark, root, folder)
+    tables = ["election_results", "avg_age_by_state_and_party", "national_avg_age",
+              "avg_age_all_voters", "gender_percentages_by_state", "gender_percentages_total",
+              "election_results_out", "results_bulletin", "notification_outbox", "results_map"]
+    counts = [(t, spark.read.parquet(f"{folder}/{t}").count()) for t in tables]
+    return spark.createDataFrame(counts, "table_name string, rows bigint")
+
+
+# ---------------------------------------------------------------- storage
+def ingest_ballot_documents(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Append the delivered ballot documents to a ballot store; return the
+    store flattened."""
+    store = _out(spark, out, "ingest") + "/ballots"
+    return storage.ingest_ballot_documents(spark, f"{root.rstrip('/')}/ballots.parquet", store)
+
+
+def export_ballots_json(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Write the ballot store as JSON Lines and return it read back, flattened."""
+    folder = _out(spark, out, "export") + "/ballots_json"
+    return storage.export_ballots_json(read_ballots(spark, root), folder)
+
+
+def overwrite_result_table(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Write the state winners twice to one result table; return what is stored."""
+    path = _out(spark, out, "overwrite") + "/election_results"
+    return storage.overwrite_result_table(results.state_winners(read_ballots(spark, root)), path)
+
+
+def nest_ballots(spark: SparkSession, root: str) -> DataFrame:
+    """Flatten the stored ballots to 17 columns and nest them back."""
+    return flatten.nest_ballots(flatten.flatten_all(read_ballots(spark, root)))
+
+
+# --------------------------------------------------------------- generate
+def generate_ballots(spark: SparkSession, root: str, per_state: int = 60, seed: int = 42,
+                     id_offset: int = 0, out: str | None = None) -> DataFrame:
+    """Synthetic ballots for every elector state (even odds), appended to a
+    ballot store; returns the generated rows read back, flattened."""
+    return _generate(spark, root, per_state, seed, id_offset, out, weighted=False)
+
+
+def generate_weighted_ballots(spark: SparkSession, root: str, per_state: int = 60,
+                              seed: int = 42, id_offset: int = 0,
+                              out: str | None = None) -> DataFrame:
+    """Synthetic ballots whose party follows each state's odds table."""
+    return _generate(spark, root, per_state, seed, id_offset, out, weighted=True)
+
+
+def _generate(spark, root, per_state, seed, id_offset, out, weighted) -> DataFrame:
+    odds = read_table(spark, root, "party_odds") if weighted else None
+    flat = gen.generate_ballots(_electors(spark, root), per_state, seed, id_offset, odds)
+    store = _out(spark, out, "generated") + "/ballots"
+    stored = append_table(gen.nest_generated(flat), store)
+    return flatten.flatten_all(stored, with_id=False).select(*gen.GENERATED_COLUMNS)
