@@ -14,10 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ballotspark.operators import flatten
 from ballotspark.plans import demographics, electoral, publish, quality, results, storage, timeline
+from ballotspark.plans import feed as feed_plans
 from ballotspark.plans import generate as gen
 from ballotspark.session import fresh_folder
 from ballotspark.sources.sinks import append_table, overwrite_table
-from ballotspark.sources.tables import read_ballots, read_table
+from ballotspark.sources.tables import read_ballots, read_feed, read_table
 
 
 def _out(spark: SparkSession, out: str | None, kind: str) -> str:
@@ -380,3 +381,42 @@ def _generate(spark, root, per_state, seed, id_offset, out, weighted) -> DataFra
     store = _out(spark, out, "generated") + "/ballots"
     stored = append_table(gen.nest_generated(flat), store)
     return flatten.flatten_all(stored, with_id=False).select(*gen.GENERATED_COLUMNS)
+
+
+# ------------------------------------------------------------------- feed
+
+
+
+
+def late_feed_records(spark: SparkSession, root: str) -> DataFrame:
+    return feed_plans.late_feed_records(read_feed(spark, root))
+
+
+def feed_source_health(spark: SparkSession, root: str) -> DataFrame:
+    return feed_plans.feed_source_health(read_feed(spark, root))
+
+
+def feed_payload_profile(spark: SparkSession, root: str) -> DataFrame:
+    return feed_plans.feed_payload_profile(read_feed(spark, root))
+
+
+def feed_correction_audit(spark: SparkSession, root: str) -> DataFrame:
+    return feed_plans.feed_correction_audit(read_ballots(spark, root), read_feed(spark, root))
+
+
+def upsert_feed_corrections(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Merge the feed into the ballot store by document id; writes the merged
+    store (flat) and returns it."""
+    merged = feed_plans.upsert_feed_corrections(read_ballots(spark, root), read_feed(spark, root))
+    return overwrite_table(merged, _out(spark, out, "upsert") + "/ballots_merged")
+
+
+def merge_feed_into_tally(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Keep a stored tally current: write the tally of the store once, then
+    apply only the feed's changes to it and write the updated version."""
+    folder = _out(spark, out, "tally")
+    ballots, feed = read_ballots(spark, root), read_feed(spark, root)
+    base = overwrite_table(feed_plans.tally_documents(feed_plans.stored_documents(ballots)),
+                           folder + "/tally_v0")
+    return overwrite_table(feed_plans.merge_feed_into_tally(ballots, feed, base),
+                           folder + "/tally_v1")
