@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ballotspark.operators import flatten
 from ballotspark.plans import demographics, electoral, publish, quality, results, storage, timeline
+from ballotspark.plans import estimates
 from ballotspark.plans import feed as feed_plans
 from ballotspark.plans import generate as gen
 from ballotspark.session import fresh_folder
@@ -420,3 +421,31 @@ def merge_feed_into_tally(spark: SparkSession, root: str, out: str | None = None
                            folder + "/tally_v0")
     return overwrite_table(feed_plans.merge_feed_into_tally(ballots, feed, base),
                            folder + "/tally_v1")
+
+
+# -------------------------------------------------------------- estimates
+
+
+
+def approx_distinct_voters(spark: SparkSession, root: str) -> DataFrame:
+    return estimates.approx_distinct_voters(read_ballots(spark, root))
+
+
+def sampled_state_shares(spark: SparkSession, root: str, seed: int = 7) -> DataFrame:
+    return estimates.sampled_state_shares(read_ballots(spark, root), seed)
+
+
+def win_probability_bootstrap(spark: SparkSession, root: str) -> DataFrame:
+    return estimates.win_probability_bootstrap(read_ballots(spark, root), _electors(spark, root))
+
+
+def outlier_polling_places(spark: SparkSession, root: str) -> DataFrame:
+    return estimates.outlier_polling_places(read_ballots(spark, root))
+
+
+def raked_vote_shares(spark: SparkSession, root: str) -> DataFrame:
+    return estimates.raked_vote_shares(read_ballots(spark, root))
+
+
+def vote_choice_model(spark: SparkSession, root: str) -> DataFrame:
+    return estimates.vote_choice_model(read_ballots(spark, root))

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ballotspark.operators.flatten import flatten_all
-from ballotspark.schema import BALLOT_SCHEMA
+from ballotspark.schema import BALLOT_SCHEMA, FLAT_FIELDS
 from ballotspark.sources.sinks import append_table, overwrite_table
 from ballotspark.sources.tables import scan_documents
 
@@ -46,3 +46,11 @@ def overwrite_result_table(result: DataFrame, path: str, times: int = 2) -> Data
     for _ in range(times):
         back = overwrite_table(result, path)
     return back
+
+
+# Reference SQL (DuckDB): the stored ballots flattened to the 17 columns.
+_FLAT_SELECT = ", ".join(
+    f"{p.replace('election.type', 'election.\"type\"').replace('election.year', 'election.\"year\"')} AS {n}"
+    for n, p in FLAT_FIELDS.items())
+INGEST_BALLOT_DOCUMENTS_SQL = f"SELECT {_FLAT_SELECT} FROM ballots"
+EXPORT_BALLOTS_JSON_SQL = INGEST_BALLOT_DOCUMENTS_SQL

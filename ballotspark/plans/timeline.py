@@ -100,17 +100,29 @@ def _replay_chunk(key, pdf: pd.DataFrame) -> pd.DataFrame:
 _CHUNK_SCHEMA = ("state string, chunk long, n long, changes long, last_leader string")
 
 
-def lead_changes(ballots: DataFrame, chunk_seconds: int = 60) -> DataFrame:
+def lead_changes(ballots: DataFrame, rows_per_chunk: int = 200_000) -> DataFrame:
     """Per state: ballots replayed in time order (ties by ``_id``), how many
-    ballots changed the leading party, and the final leader."""
+    ballots changed the leading party, and the final leader.
+
+    Each state's time span is cut into equal-width chunks sized so that a chunk
+    holds about ``rows_per_chunk`` ballots on average (one chunk for a small
+    state), so both the number of pandas groups and their size stay bounded.
+    """
     ts = voting_timestamp(F.col("voting_time"))
     epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
     events = (ballots.where(is_valid() & F.col(STATE).isNotNull())
               .select(F.col(STATE).alias("state"), F.col(PARTY).alias("party"), "_id",
                       ts.alias("ts"))
               .where(F.col("ts").isNotNull())
-              .withColumn("chunk", F.floor(
-                  F.timestamp_diff("SECOND", epoch, F.col("ts")) / chunk_seconds).cast("long")))
+              .withColumn("secs", F.timestamp_diff("SECOND", epoch, F.col("ts"))))
+    spans = events.groupBy("state").agg(
+        F.count(F.lit(1)).alias("n"), F.min("secs").alias("first_s"), F.max("secs").alias("last_s"))
+    width = F.greatest(F.lit(1), F.ceil(
+        (F.col("last_s") - F.col("first_s") + 1) * F.lit(rows_per_chunk) / F.col("n")))
+    spans = spans.select("state", "first_s", width.cast("long").alias("width"))
+    events = (events.join(bounded_broadcast(spans), "state")
+              .withColumn("chunk", F.floor((F.col("secs") - F.col("first_s")) / F.col("width"))
+                          .cast("long")))
     per_chunk = events.groupBy("state", "chunk", "party").agg(F.count(F.lit(1)).alias("k"))
     # Parties of each state with their preference position (ascending, NULL last).
     positions = (per_chunk.select("state", "party").distinct()

@@ -61,3 +61,34 @@ def output_root(spark: SparkSession) -> str:
 def fresh_folder(spark: SparkSession, kind: str) -> str:
     """A new, never-used folder under the output root for one run."""
     return f"{output_root(spark)}/{kind}-{uuid.uuid4().hex}"
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make ``ballotspark`` importable in Python workers (pandas functions run
+    there) by adding a zip of the package to the session, once per context.
+
+    The zip is written under the shared output root, so every executor can
+    fetch it.
+    """
+    import os
+    import zipfile
+
+    app = spark.sparkContext.applicationId
+    if app in _SHIPPED:
+        return
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    target = fresh_folder(spark, "pylib")
+    local = target[len("file:"):] if target.startswith("file:") else target
+    os.makedirs(local, exist_ok=True)
+    archive = os.path.join(local, "ballotspark.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for base, _, files in os.walk(pkg_dir):
+            for name in files:
+                if name.endswith(".py") or name.endswith(".sql"):
+                    full = os.path.join(base, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
+    spark.sparkContext.addPyFile(archive)
+    _SHIPPED.add(app)
