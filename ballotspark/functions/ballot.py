@@ -12,9 +12,13 @@ VALID_FLAG = "Yes"
 
 
 def is_valid(flag: Column | str = VALIDITY) -> Column:
-    """True when the validity flag is exactly ``Yes``; NULL counts as false."""
+    """True when the validity flag is exactly ``Yes``.
+
+    A NULL flag gives NULL, which filters and conditional counts treat as
+    false; the plain equality is what Parquet filter pushdown understands.
+    """
     c = F.col(flag) if isinstance(flag, str) else flag
-    return F.coalesce(c == F.lit(VALID_FLAG), F.lit(False))
+    return c == F.lit(VALID_FLAG)
 
 
 def percentage(part: Column | str, whole: Column | str) -> Column:

@@ -174,7 +174,9 @@ def _payload_paths(batches):
             _walk(doc, "", found)
             paths.extend(found.keys())
             kinds.extend(found.values())
-        yield pd.DataFrame({"path": paths, "kind": kinds})
+        if paths:
+            yield pd.DataFrame({"path": pd.Series(paths, dtype=object),
+                                "kind": pd.Series(kinds, dtype=object)})
 
 
 def feed_payload_profile(feed: DataFrame) -> DataFrame:

@@ -75,7 +75,7 @@ def _leader_index(counts: np.ndarray) -> np.ndarray:
     return np.argmax(counts, axis=1)
 
 
-def _replay_chunk(key, pdf: pd.DataFrame) -> pd.DataFrame:
+def _replay_chunk(key: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
     """Replay one chunk of a state's ballots in time order and count leader changes.
 
     ``pos`` is the 1-based party position in preference order, ``start`` the
