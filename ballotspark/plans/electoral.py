@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ballotspark.functions.ballot import is_valid, percentage, top_order
 from ballotspark.operators.lookup import bounded_broadcast
+from ballotspark.operators.reuse import materialize
 from ballotspark.plans.results import state_party_counts, vote_tally, winners_from_counts
 from ballotspark.schema import PARTY, STATE
 
@@ -47,21 +48,30 @@ def national_winner(ballots: DataFrame, electors: DataFrame) -> DataFrame:
 
 def awards_from_tally(tally: DataFrame) -> DataFrame:
     """Per participating state: top count, number of leaders, tie flag, the
-    awarded party (sole leader, or the national winner on a tie) and electors."""
-    national = national_winner_from_tally(tally).select("party")
-    w = Window.partitionBy("state")
-    lead = tally.withColumn("max_votes", F.max("votes").over(w))
+    awarded party (sole leader, or the national winner on a tie) and electors.
+
+    Everything is a window over the tally (one row per state and party), so
+    the ballots behind it are aggregated once.
+    """
+    by_party = Window.partitionBy("party")
+    # The national ranking runs over the whole tally, which holds one row per
+    # (state, party) pair: small whatever the number of ballots.
+    nation = Window.orderBy(F.col("party_votes").desc(), F.col("party").asc_nulls_last()) \
+                   .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    by_state = Window.partitionBy("state")
+    ranked = (tally.withColumn("party_votes", F.sum("votes").over(by_party))
+              .withColumn("national", F.first("party").over(nation))
+              .withColumn("max_votes", F.max("votes").over(by_state)))
     is_leader = F.col("votes") == F.col("max_votes")
-    per_state = lead.groupBy("state").agg(
+    per_state = ranked.groupBy("state").agg(
         F.first("max_votes").alias("max_votes"),
         F.count(F.when(is_leader, 1)).cast("int").alias("leaders"),
         F.max(F.when(is_leader, F.col("party"))).alias("sole_leader"),
+        F.first("national").alias("national"),
         F.first("electors").alias("electors"))
-    # One scalar (the national winner) is attached as a subquery, not a join.
-    national_party = national.scalar()
     return per_state.select(
         "state", "max_votes", "leaders", (F.col("leaders") > 1).alias("tied"),
-        F.when(F.col("leaders") > 1, national_party).otherwise(F.col("sole_leader"))
+        F.when(F.col("leaders") > 1, F.col("national")).otherwise(F.col("sole_leader"))
         .alias("awarded_party"),
         "electors")
 
@@ -115,9 +125,11 @@ def elector_coverage(ballots: DataFrame, electors: DataFrame) -> DataFrame:
 
 def popular_vs_electoral(ballots: DataFrame, electors: DataFrame) -> DataFrame:
     """Per party: national votes and share beside electors won under the tie rule."""
-    popular = (ballots.where(is_valid()).groupBy(F.col(PARTY).alias("party"))
-               .agg(F.count(F.lit(1)).alias("votes")))
-    won = (state_elector_awards(ballots, electors)
+    tally = materialize(vote_tally(ballots))
+    popular = tally.groupBy("party").agg(F.sum("votes").alias("votes"))
+    participating = tally.where(F.col("state").isNotNull()).join(
+        bounded_broadcast(electors.select("state", "electors")), "state")
+    won = (awards_from_tally(participating)
            .groupBy(F.col("awarded_party").alias("w_party"))
            .agg(F.sum("electors").alias("won")))
     joined = popular.join(won, popular["party"].eqNullSafe(won["w_party"]), "full")
@@ -135,8 +147,8 @@ def popular_vs_electoral(ballots: DataFrame, electors: DataFrame) -> DataFrame:
 def tipping_point_state(ballots: DataFrame, electors: DataFrame) -> DataFrame:
     """The state that carries the overall elector winner past half of all
     electors, its states ranked from safest to closest."""
-    tally = participating_tally(ballots, electors)
-    awards = awards_from_tally(tally)
+    tally = materialize(participating_tally(ballots, electors))
+    awards = materialize(awards_from_tally(tally))
     totals = (awards.groupBy(F.col("awarded_party").alias("party"))
               .agg(F.sum("electors").alias("won")))
     winner = totals.orderBy(F.col("won").desc(), F.col("party").asc_nulls_last()).limit(1)

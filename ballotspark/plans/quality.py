@@ -72,14 +72,15 @@ def voter_identity_conflicts(ballots: DataFrame) -> DataFrame:
 def state_winners_deduplicated(ballots: DataFrame) -> DataFrame:
     """State winners counting each document once and, per voter number, only
     the valid document with the smallest id (the first stored)."""
-    docs = _documents(ballots.where(is_valid()),
-                      {"voter_id": VOTER_ID, "state": STATE, "party": PARTY})
-    with_id = docs.where(F.col("voter_id").isNotNull())
-    first = (with_id.groupBy("voter_id")
-             .agg(F.min(F.struct("_id", "state", "party")).alias("d"))
-             .select("d._id", "d.state", "d.party"))
-    counted = first.unionByName(
-        docs.where(F.col("voter_id").isNull()).select("_id", "state", "party"))
+    # One aggregation does both: a voter number keeps its smallest document id;
+    # a document without a voter number is its own group (copies collapse).
+    valid = ballots.where(is_valid()).select(
+        "_id", F.col(VOTER_ID).alias("voter_id"), F.col(STATE).alias("state"),
+        F.col(PARTY).alias("party"))
+    doc_key = F.when(F.col("voter_id").isNull(), F.col("_id"))
+    counted = (valid.groupBy("voter_id", doc_key.alias("_doc"))
+               .agg(F.min(F.struct("_id", "state", "party")).alias("d"))
+               .select("d._id", "d.state", "d.party"))
     counts = (counted.where(F.col("state").isNotNull())
               .groupBy("state", "party").agg(F.count(F.lit(1)).alias("votes")))
     return winners_from_counts(counts)

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from ballotspark.functions.ballot import is_valid, top_order
 from ballotspark.functions.dates import strict_date, voting_timestamp
 from ballotspark.operators.lookup import bounded_broadcast
-from ballotspark.operators.ranking import top_per_group
+from ballotspark.operators.reuse import materialize
 from ballotspark.plans.results import VOTING_TIME_SQL_EXPR as _VT
 from ballotspark.schema import LOCATION, PARTY, STATE, VOTING_DATE
 
@@ -32,41 +32,46 @@ def hourly_ballot_counts(ballots: DataFrame) -> DataFrame:
 
 
 def polling_place_peak_hour(ballots: DataFrame) -> DataFrame:
-    """Busiest clock hour of every polling place, its ballots then and in total."""
+    """Busiest clock hour of every polling place, its ballots then and in total.
+
+    Counts per (place, hour) come from one aggregation; the place total and the
+    peak are windows over that small table.
+    """
     hour = F.date_trunc("hour", voting_timestamp(F.col("voting_time"))).cast("timestamp_ntz")
     per_hour = (ballots.where(F.col(LOCATION).isNotNull() & F.col(STATE).isNotNull())
                 .groupBy(F.col(STATE).alias("state"), F.col(LOCATION).alias("voting_location"),
                          hour.alias("hour"))
                 .agg(F.count(F.lit(1)).alias("k")))
-    totals = per_hour.groupBy("state", "voting_location").agg(F.sum("k").alias("ballots"))
-    peaks = top_per_group(per_hour.where(F.col("hour").isNotNull()),
-                          ["state", "voting_location"], [F.col("k").desc(), F.col("hour").asc()])
-    joined = totals.join(peaks, ["state", "voting_location"], "left")
-    return joined.select("state", "voting_location", "ballots", F.col("hour").alias("peak_hour"),
-                         F.coalesce(F.col("k"), F.lit(0)).alias("peak_ballots"))
-
-
-def _top_party(counts: DataFrame, count_col: str, name: str) -> DataFrame:
-    return top_per_group(counts.where(F.col(count_col) > 0), ["state"],
-                         top_order(count_col, "party")).select("state", F.col("party").alias(name))
+    w = Window.partitionBy("state", "voting_location")
+    order = [F.col("hour").isNull(), F.col("k").desc(), F.col("hour").asc()]
+    ranked = (per_hour.withColumn("ballots", F.sum("k").over(w))
+              .withColumn("_r", F.row_number().over(w.orderBy(*order))))
+    timed = F.col("hour").isNotNull()
+    return ranked.where(F.col("_r") == 1).select(
+        "state", "voting_location", "ballots", F.col("hour").alias("peak_hour"),
+        F.when(timed, F.col("k")).otherwise(F.lit(0)).alias("peak_ballots"))
 
 
 def late_ballot_impact(ballots: DataFrame) -> DataFrame:
     """Per state: ballots recorded after their voting day and whether leaving
-    them out changes the winner."""
+    them out changes the winner.  One aggregation, then windows over it."""
     cast_at = voting_timestamp(F.col("voting_time"))
     late = F.coalesce(F.to_date(cast_at) > strict_date(F.col(VOTING_DATE)), F.lit(False))
     counts = (ballots.where(is_valid() & F.col(STATE).isNotNull())
               .groupBy(F.col(STATE).alias("state"), F.col(PARTY).alias("party"))
               .agg(F.count(F.lit(1)).alias("all_votes"),
-                   F.count(F.when(~late, 1)).alias("on_time_votes"),
-                   F.count(F.when(late, 1)).alias("late_votes")))
-    late_total = counts.groupBy("state").agg(F.sum("late_votes").alias("late_ballots"))
-    w_all = _top_party(counts, "all_votes", "winner_all")
-    w_on = _top_party(counts, "on_time_votes", "winner_on_time")
-    joined = late_total.join(w_all, "state", "left").join(w_on, "state", "left")
-    return joined.select("state", "late_ballots", "winner_all", "winner_on_time",
-                         (~F.col("winner_all").eqNullSafe(F.col("winner_on_time"))).alias("changed"))
+                   F.count(F.when(~late, 1)).alias("on_time_votes")))
+    w = Window.partitionBy("state")
+    ranked = (counts
+              .withColumn("r_all", F.row_number().over(w.orderBy(*top_order("all_votes", "party"))))
+              .withColumn("r_on", F.row_number().over(w.orderBy(*top_order("on_time_votes", "party")))))
+    agg = ranked.groupBy("state").agg(
+        F.sum(F.col("all_votes") - F.col("on_time_votes")).alias("late_ballots"),
+        F.max(F.when(F.col("r_all") == 1, F.col("party"))).alias("winner_all"),
+        F.max(F.when((F.col("r_on") == 1) & (F.col("on_time_votes") > 0), F.col("party")))
+        .alias("winner_on_time"))
+    return agg.select("state", "late_ballots", "winner_all", "winner_on_time",
+                      (~F.col("winner_all").eqNullSafe(F.col("winner_on_time"))).alias("changed"))
 
 
 def _leader_index(counts: np.ndarray) -> np.ndarray:
@@ -119,11 +124,12 @@ def lead_changes(ballots: DataFrame, rows_per_chunk: int = 200_000) -> DataFrame
         F.count(F.lit(1)).alias("n"), F.min("secs").alias("first_s"), F.max("secs").alias("last_s"))
     width = F.greatest(F.lit(1), F.ceil(
         (F.col("last_s") - F.col("first_s") + 1) * F.lit(rows_per_chunk) / F.col("n")))
-    spans = spans.select("state", "first_s", width.cast("long").alias("width"))
+    spans = materialize(spans.select("state", "first_s", width.cast("long").alias("width")))
     events = (events.join(bounded_broadcast(spans), "state")
               .withColumn("chunk", F.floor((F.col("secs") - F.col("first_s")) / F.col("width"))
                           .cast("long")))
-    per_chunk = events.groupBy("state", "chunk", "party").agg(F.count(F.lit(1)).alias("k"))
+    per_chunk = materialize(
+        events.groupBy("state", "chunk", "party").agg(F.count(F.lit(1)).alias("k")))
     # Parties of each state with their preference position (ascending, NULL last).
     positions = (per_chunk.select("state", "party").distinct()
                  .withColumn("pos", F.row_number().over(
@@ -142,7 +148,7 @@ def lead_changes(ballots: DataFrame, rows_per_chunk: int = 200_000) -> DataFrame
     w = Window.partitionBy("state", "pos").orderBy("chunk").rowsBetween(
         Window.unboundedPreceding, -1)
     dense = dense.withColumn("before", F.coalesce(F.sum(F.coalesce("k", F.lit(0))).over(w), F.lit(0)))
-    starts = (dense.groupBy("state", "chunk")
+    starts = materialize(dense.groupBy("state", "chunk")
               .agg(F.array_sort(F.collect_list(F.struct("pos", "before"))).alias("v"))
               .select("state", "chunk", F.transform("v", lambda x: x["before"]).alias("start"))
               .join(names, "state"))
