@@ -55,23 +55,27 @@ def age_band(age: Column | str) -> Column:
     return F.when(a.isNull(), F.lit("unknown")).otherwise(expr)
 
 
-def _time_parts(text: Column | str):
+def _utc_instant(text: Column | str) -> Column:
+    """The voting time read as a UTC instant (TIMESTAMP); NULL when unreadable.
+
+    One pattern check, then one strict parse with an explicit ``+0000`` offset,
+    so the session time zone never shifts the wall-clock value.
+    """
     t = _col(text)
-    parts = [F.regexp_extract(t, TIME_PATTERN, i) for i in range(1, 8)]
-    y, mo, d, h, mi, s, frac = parts
-    secs = F.concat(s, F.when(frac == "", F.lit("")).otherwise(frac)).cast("decimal(8,6)")
-    ok = t.rlike(TIME_PATTERN) & (s.cast("int") < 60)
-    return ok, y.cast("int"), mo.cast("int"), d.cast("int"), h.cast("int"), mi.cast("int"), secs
+    normal = F.concat(F.regexp_replace(t, "T", " "), F.lit(" +0000"))
+    parsed = F.try_to_timestamp(normal, F.lit("yyyy-MM-dd HH:mm:ss[.SSSSSS] Z"))
+    return F.when(t.rlike(TIME_PATTERN), parsed)
+
+
+_EPOCH_NTZ = "1970-01-01 00:00:00"
 
 
 def voting_timestamp(text: Column | str) -> Column:
     """The wall-clock voting time as TIMESTAMP_NTZ; NULL when unreadable."""
-    ok, y, mo, d, h, mi, secs = _time_parts(text)
-    return F.when(ok, F.try_make_timestamp_ntz(y, mo, d, h, mi, secs))
+    epoch = F.lit(_EPOCH_NTZ).cast("timestamp_ntz")
+    return F.timestamp_add("MICROSECOND", F.unix_micros(_utc_instant(text)), epoch)
 
 
 def utc_micros(text: Column | str) -> Column:
     """Microseconds since the epoch of a voting time read as a UTC time."""
-    ok, y, mo, d, h, mi, secs = _time_parts(text)
-    ts = F.try_make_timestamp(y, mo, d, h, mi, secs, F.lit("UTC"))
-    return F.when(ok, F.unix_micros(ts))
+    return F.unix_micros(_utc_instant(text))

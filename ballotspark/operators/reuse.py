@@ -10,14 +10,23 @@ size is bounded by the number of states, parties or time chunks.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 
 from ballotspark.session import checkpoint_root
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Eagerly checkpoint ``df`` to the shared checkpoint folder."""
+    """Eagerly checkpoint ``df`` to the shared checkpoint folder.
+
+    The input is persisted for the duration of the write, so it is computed
+    once rather than once for the action and again for the checkpoint files.
+    """
     spark = df.sparkSession
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(checkpoint_root(spark))
-    return df.checkpoint(eager=True)
+    df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return df.checkpoint(eager=True)
+    finally:
+        df.unpersist()

@@ -80,15 +80,18 @@ def _leader_index(counts: np.ndarray) -> np.ndarray:
     return np.argmax(counts, axis=1)
 
 
-def _replay_chunk(key: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
+def _replay_chunk(key: tuple, pdf: pd.DataFrame, start_pdf: pd.DataFrame) -> pd.DataFrame:
     """Replay one chunk of a state's ballots in time order and count leader changes.
 
-    ``pos`` is the 1-based party position in preference order, ``start`` the
-    state's party counts before the chunk and ``parties`` the party names.
+    ``pdf`` holds the chunk's ballots (``ts``, ``_id``, ``pos``: the 1-based
+    party position in preference order); ``start_pdf`` one row with the
+    state's party names and their counts before the chunk.
     """
+    if len(pdf) == 0:
+        return pd.DataFrame(columns=["state", "chunk", "n", "changes", "last_leader"])
     pdf = pdf.sort_values(["ts", "_id"], kind="mergesort")
-    parties = list(pdf["parties"].iloc[0])
-    start = np.asarray(pdf["start"].iloc[0], dtype=np.int64)
+    parties = list(start_pdf["parties"].iloc[0])
+    start = np.asarray(start_pdf["start"].iloc[0], dtype=np.int64)
     onehot = np.zeros((len(pdf), len(parties)), dtype=np.int64)
     onehot[np.arange(len(pdf)), pdf["pos"].to_numpy(dtype=np.int64) - 1] = 1
     leaders = _leader_index(start + np.cumsum(onehot, axis=0))
@@ -156,8 +159,11 @@ def lead_changes(ballots: DataFrame, rows_per_chunk: int = 200_000) -> DataFrame
         F.col("state").alias("s3"), F.col("party").alias("p3"), "pos"))
     located = events.join(pos_lookup, (F.col("state") == F.col("s3"))
                           & F.col("party").eqNullSafe(F.col("p3")))
-    replay = located.select("state", "chunk", "_id", "ts", "pos").join(starts, ["state", "chunk"])
-    per = replay.groupBy("state", "chunk").applyInPandas(_replay_chunk, _CHUNK_SCHEMA)
+    chunk_events = located.select("state", "chunk", "_id", "ts", "pos").groupBy("state", "chunk")
+    # Fresh column identities: ``starts`` derives from the same ballots.
+    starts = starts.select(*[F.col(c).alias(c) for c in starts.columns])
+    per = chunk_events.cogroup(starts.groupBy("state", "chunk")).applyInPandas(
+        _replay_chunk, _CHUNK_SCHEMA)
     last = Window.partitionBy("state").orderBy(F.col("chunk").desc())
     return (per.withColumn("_r", F.row_number().over(last))
             .groupBy("state").agg(
