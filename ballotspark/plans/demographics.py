@@ -28,15 +28,25 @@ def with_age(ballots: DataFrame) -> DataFrame:
     return ballots.withColumn("age", voter_age())
 
 
+def mean_by_group(df: DataFrame, keys: list, value, name: str) -> DataFrame:
+    """Grouped mean that skips NULLs; a group with only NULLs gives NULL."""
+    return df.groupBy(*keys).agg(F.avg(value).alias(name))
+
+
+def mean_overall(df: DataFrame, value, name: str) -> DataFrame:
+    """One-row global mean; empty input gives one NULL row."""
+    return df.agg(F.avg(value).alias(name))
+
+
 def avg_age_by_state_party(ballots: DataFrame) -> DataFrame:
     """Mean age per (state, party) over all ballots; NULL groups kept."""
-    return (ballots.groupBy(F.col(STATE).alias("state"), F.col(PARTY).alias("party"))
-            .agg(F.avg(voter_age()).alias("average_age")))
+    return mean_by_group(ballots, [F.col(STATE).alias("state"), F.col(PARTY).alias("party")],
+                         voter_age(), "average_age")
 
 
 def national_avg_age(ballots: DataFrame) -> DataFrame:
     """One row: the mean age over every ballot (not a mean of state means)."""
-    return ballots.agg(F.avg(voter_age()).alias("national_average_age"))
+    return mean_overall(ballots, voter_age(), "national_average_age")
 
 
 def avg_age_all_voters(ballots: DataFrame) -> DataFrame:
@@ -45,11 +55,36 @@ def avg_age_all_voters(ballots: DataFrame) -> DataFrame:
         "national_average_age", "average_age_all_voters")
 
 
+def gender_counts_by_state(ballots: DataFrame) -> DataFrame:
+    """Non-NULL gender count per (state, gender); the NULL gender counts 0."""
+    return (ballots.groupBy(F.col(STATE).alias("state"), F.col(GENDER).alias("gender"))
+            .agg(F.count(F.col(GENDER)).alias("count")))
+
+
+def gender_total_by_state(ballots: DataFrame) -> DataFrame:
+    """Ballots with a known gender, per state."""
+    return ballots.groupBy(F.col(STATE).alias("state")).agg(F.count(F.col(GENDER)).alias("total"))
+
+
+def gender_counts(ballots: DataFrame) -> DataFrame:
+    """Non-NULL gender count per gender value."""
+    return ballots.groupBy(F.col(GENDER).alias("gender")).agg(F.count(F.col(GENDER)).alias("count"))
+
+
+def gender_total(ballots: DataFrame) -> DataFrame:
+    """One row: ballots with a known gender."""
+    return ballots.agg(F.count(F.col(GENDER)).alias("total"))
+
+
+def join_gender_totals(counts: DataFrame, totals: DataFrame) -> DataFrame:
+    """Attach each state's gender total to its gender rows (equi-join form of
+    the window used by :func:`gender_share_by_state`)."""
+    return counts.join(totals, "state")
+
+
 def gender_share_by_state(ballots: DataFrame) -> DataFrame:
     """Count and share of each gender within each state (NULL gender counted 0)."""
-    counts = (ballots.where(F.col(STATE).isNotNull())
-              .groupBy(F.col(STATE).alias("state"), F.col(GENDER).alias("gender"))
-              .agg(F.count(F.col(GENDER)).alias("count")))
+    counts = gender_counts_by_state(ballots.where(F.col(STATE).isNotNull()))
     total = F.sum("count").over(Window.partitionBy("state"))
     return (counts.withColumn("total", total)
             .withColumn("percentage", percentage("count", "total")))
@@ -57,8 +92,7 @@ def gender_share_by_state(ballots: DataFrame) -> DataFrame:
 
 def gender_share_total(ballots: DataFrame) -> DataFrame:
     """Count and share of each gender over all ballots."""
-    counts = ballots.groupBy(F.col(GENDER).alias("gender")).agg(
-        F.count(F.col(GENDER)).alias("count"))
+    counts = gender_counts(ballots)
     # Window over the per-gender aggregate (one row per gender value).
     total = F.sum("count").over(Window.partitionBy())
     return counts.withColumn("percentage", percentage(F.col("count"), total))

@@ -18,26 +18,63 @@ from ballotspark.plans.results import state_party_counts, vote_tally, winners_fr
 from ballotspark.schema import PARTY, STATE
 
 
+def join_electors(results: DataFrame, electors: DataFrame) -> DataFrame:
+    """Attach elector counts by exact state name; states without an elector
+    row (Puerto Rico, dirty spellings, NULL) drop out."""
+    return results.join(bounded_broadcast(electors.select("state", "electors")), "state")
+
+
+def party_vote_totals(results: DataFrame) -> DataFrame:
+    """Votes per party over a (state, party, votes) table."""
+    return results.groupBy("party").agg(F.sum("votes").alias("total_votes"))
+
+
+def state_max_votes(results: DataFrame) -> DataFrame:
+    """Highest vote count per state."""
+    return results.groupBy("state").agg(F.max("votes").alias("max_votes"))
+
+
+def is_leader(votes="votes", max_votes="max_votes"):
+    """1 when a row's votes equal its state's highest count, else 0."""
+    return F.when(F.col(votes) == F.col(max_votes), 1).otherwise(0)
+
+
+def count_tied_leaders(results: DataFrame) -> DataFrame:
+    """Add ``max_votes`` and ``winners``: how many rows of the state reach its
+    highest count (windows over the whole state)."""
+    w = Window.partitionBy("state")
+    return (results.withColumn("max_votes", F.max("votes").over(w))
+            .withColumn("winners", F.sum(is_leader()).over(w)))
+
+
+def award_party(winners="winners", party="party", national=None):
+    """The national winner when more than one party leads, else the row's party."""
+    return F.when(F.col(winners) > 1, national).otherwise(F.col(party))
+
+
+def sum_electors(awards: DataFrame, party: str = "final_party") -> DataFrame:
+    """Electors per awarded party (``final_party``, ``electors``)."""
+    return (awards.groupBy(F.col(party).alias("final_party"))
+            .agg(F.sum("electors").alias("electors")))
+
+
 def electoral_totals(winners: DataFrame, electors: DataFrame) -> DataFrame:
     """Electors per party, each matched state going to its recorded winner.
 
     ``winners`` is the state results table (one row per state).
     """
-    joined = winners.join(bounded_broadcast(electors.select("state", "electors")), "state")
-    return (joined.groupBy(F.col("party").alias("final_party"))
-            .agg(F.sum("electors").alias("electors")))
+    return sum_electors(join_electors(winners, electors), "party")
 
 
 def participating_tally(ballots: DataFrame, electors: DataFrame) -> DataFrame:
     """Valid (state, party) counts for states with an elector row, plus electors."""
-    return state_party_counts(ballots).join(
-        bounded_broadcast(electors.select("state", "electors")), "state")
+    return join_electors(state_party_counts(ballots), electors)
 
 
 def national_winner_from_tally(tally: DataFrame) -> DataFrame:
     """One row: the party with most votes over the tally, ties to ascending
     party with NULL last; no row for an empty tally."""
-    totals = tally.groupBy("party").agg(F.sum("votes").alias("votes"))
+    totals = party_vote_totals(tally).withColumnRenamed("total_votes", "votes")
     return totals.orderBy(*top_order()).limit(1)
 
 
@@ -58,21 +95,19 @@ def awards_from_tally(tally: DataFrame) -> DataFrame:
     # (state, party) pair: small whatever the number of ballots.
     nation = Window.orderBy(F.col("party_votes").desc(), F.col("party").asc_nulls_last()) \
                    .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    by_state = Window.partitionBy("state")
-    ranked = (tally.withColumn("party_votes", F.sum("votes").over(by_party))
-              .withColumn("national", F.first("party").over(nation))
-              .withColumn("max_votes", F.max("votes").over(by_state)))
-    is_leader = F.col("votes") == F.col("max_votes")
+    ranked = count_tied_leaders(
+        tally.withColumn("party_votes", F.sum("votes").over(by_party))
+             .withColumn("national", F.first("party").over(nation)))
+    leading = is_leader() == 1
     per_state = ranked.groupBy("state").agg(
         F.first("max_votes").alias("max_votes"),
-        F.count(F.when(is_leader, 1)).cast("int").alias("leaders"),
-        F.max(F.when(is_leader, F.col("party"))).alias("sole_leader"),
+        F.first("winners").cast("int").alias("leaders"),
+        F.max(F.when(leading, F.col("party"))).alias("sole_leader"),
         F.first("national").alias("national"),
         F.first("electors").alias("electors"))
     return per_state.select(
         "state", "max_votes", "leaders", (F.col("leaders") > 1).alias("tied"),
-        F.when(F.col("leaders") > 1, F.col("national")).otherwise(F.col("sole_leader"))
-        .alias("awarded_party"),
+        award_party("leaders", "sole_leader", F.col("national")).alias("awarded_party"),
         "electors")
 
 
@@ -83,9 +118,7 @@ def state_elector_awards(ballots: DataFrame, electors: DataFrame) -> DataFrame:
 
 def electoral_totals_tiebreak(ballots: DataFrame, electors: DataFrame) -> DataFrame:
     """Electors per party when a shared lead goes to the national winner."""
-    awards = state_elector_awards(ballots, electors)
-    return (awards.groupBy(F.col("awarded_party").alias("final_party"))
-            .agg(F.sum("electors").alias("electors")))
+    return sum_electors(state_elector_awards(ballots, electors), "awarded_party")
 
 
 def tied_states(ballots: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from ballotspark.functions.ballot import is_valid, percentage, top_order
 from ballotspark.functions.dates import strict_date, voting_timestamp
 from ballotspark.operators.flatten import project_nested
-from ballotspark.operators.ranking import rank_within, top_per_group
+from ballotspark.operators.ranking import rank_within
 from ballotspark.schema import (
     BIRTH_DATE, CITY, GENDER, PARTY, STATE, VALIDITY, VOTING_DATE,
 )
@@ -36,13 +36,45 @@ def flatten_ballots(ballots: DataFrame) -> DataFrame:
         "gender": GENDER, "birth_date": BIRTH_DATE, "voting_date": VOTING_DATE})
 
 
+def filter_valid(ballots: DataFrame) -> DataFrame:
+    """Keep ballots whose validity flag is exactly ``Yes`` (pushed to the scan)."""
+    return ballots.where(is_valid())
+
+
 def vote_tally(ballots: DataFrame) -> DataFrame:
     """Valid ballots per (state, party); NULL state or party is a group."""
-    return (ballots.where(is_valid())
+    return (filter_valid(ballots)
             .groupBy(F.col(STATE).alias("state"), F.col(PARTY).alias("party"))
             .agg(F.count(F.lit(1)).alias("votes")))
 
 
+def state_totals_from_tally(tally: DataFrame) -> DataFrame:
+    """Re-aggregate a (state, party, votes) tally to (state, total_votes)."""
+    return tally.groupBy("state").agg(F.sum("votes").alias("total_votes"))
+
+
+def join_state_totals(winners: DataFrame, totals: DataFrame) -> DataFrame:
+    """Attach each state's total to its rows by an equi-join on ``state``.
+
+    The result queries use :func:`with_state_totals` (a window over the same
+    tally) instead, which needs no second pass; this join form serves callers
+    whose totals come from elsewhere.
+    """
+    return winners.join(totals, "state")
+
+
+def rank_parties(tally: DataFrame, name: str = "rn") -> DataFrame:
+    """Number the parties of each state by votes descending, then party
+    ascending with NULL last."""
+    return rank_within(tally, ["state"], top_order(), name)
+
+
+def keep_first_rank(ranked: DataFrame, name: str = "rn") -> DataFrame:
+    """Keep the rank-1 row of each group and drop the rank column; Spark plans
+    the pair as a per-group limit."""
+    return ranked.where(F.col(name) == 1).drop(name)
+
+
 def state_party_counts(ballots: DataFrame) -> DataFrame:
     """The tally restricted to ballots with a known state."""
     return vote_tally(ballots.where(F.col(STATE).isNotNull()))
@@ -50,7 +82,7 @@ def state_party_counts(ballots: DataFrame) -> DataFrame:
 
 def state_vote_totals(ballots: DataFrame) -> DataFrame:
     """Valid ballots per state (NULL state a group of its own)."""
-    return (ballots.where(is_valid())
+    return (filter_valid(ballots)
             .groupBy(F.col(STATE).alias("state"))
             .agg(F.count(F.lit(1)).alias("total_votes")))
 
@@ -65,8 +97,7 @@ def with_state_totals(counts: DataFrame) -> DataFrame:
 def winners_from_counts(counts: DataFrame) -> DataFrame:
     """One row per state: the top party (ties to ascending party, NULL last),
     its votes, the state total and its share."""
-    shares = with_state_totals(counts)
-    return top_per_group(shares, ["state"], top_order()).select(*RESULT_COLUMNS)
+    return keep_first_rank(rank_parties(with_state_totals(counts))).select(*RESULT_COLUMNS)
 
 
 def state_winners(ballots: DataFrame) -> DataFrame:
