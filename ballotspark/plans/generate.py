@@ -61,6 +61,31 @@ def draw_birth_date(seed: int, n: Column, on_date: Column) -> Column:
                          "yyyy-MM-dd")
 
 
+def format_voting_time(ts: Column) -> Column:
+    """A timestamp as ``yyyy-MM-dd HH:mm:ss.ffffff`` text."""
+    return F.date_format(ts, "yyyy-MM-dd HH:mm:ss.SSSSSS")
+
+
+def draw_weighted_party(seed: int, n: Column, p_republican: Column) -> Column:
+    """``Republican`` with probability ``p_republican``, else ``Democrat``."""
+    return F.when(_u(seed, "party", n) / F.lit(float(_HASH_RANGE)) < p_republican,
+                  F.lit("Republican")).otherwise(F.lit("Democrat"))
+
+
+def expand_states(states: DataFrame, per_state: int) -> DataFrame:
+    """``per_state`` numbered rows for every state: ``(n, state)`` with ``n``
+    running over all rows.  Rows come from ``spark.range`` (split across tasks)
+    and meet the small state list in a size-checked broadcast join."""
+    names = states.select("state").where(F.col("state").isNotNull()).dropDuplicates()
+    # Dense state index by name (the state list is a small lookup table).
+    indexed = bounded_broadcast(names.withColumn(
+        "state_index", (F.row_number().over(Window.orderBy("state")) - 1).cast("long")))
+    n_states = indexed.count()
+    rows = states.sparkSession.range(0, n_states * per_state).withColumnRenamed("id", "n")
+    rows = rows.withColumn("state_index", (F.col("n") / F.lit(per_state)).cast("long"))
+    return rows.join(indexed, "state_index").drop("state_index")
+
+
 def _voting_time(seed: int, n: Column, on_date: Column) -> Column:
     secs = F.pmod(_u(seed, "time", n), F.lit(13 * 3600)) + F.lit(7 * 3600)
     micros = F.pmod(_u(seed, "micros", n), F.lit(1_000_000))
@@ -68,7 +93,7 @@ def _voting_time(seed: int, n: Column, on_date: Column) -> Column:
         F.year(on_date), F.month(on_date), F.dayofmonth(on_date),
         (secs / 3600).cast("int"), (F.pmod(secs, F.lit(3600)) / 60).cast("int"),
         (F.pmod(secs, F.lit(60)) + micros / F.lit(1_000_000)).cast("decimal(8,6)"))
-    return F.date_format(ts, "yyyy-MM-dd HH:mm:ss.SSSSSS")
+    return format_voting_time(ts)
 
 
 def generate_ballots(states: DataFrame, per_state: int = 60, seed: int = 42,
@@ -80,14 +105,7 @@ def generate_ballots(states: DataFrame, per_state: int = 60, seed: int = 42,
     ``id_offset`` should be the number of ballots generated in earlier
     batches, so appended batches never share a voter number.
     """
-    spark = states.sparkSession
-    names = states.select("state").where(F.col("state").isNotNull()).dropDuplicates()
-    indexed = bounded_broadcast(names.withColumn(
-        "state_index", (F.row_number().over(Window.orderBy("state")) - 1).cast("long")))
-    n_states = indexed.count()
-    rows = spark.range(0, n_states * per_state).withColumnRenamed("id", "n")
-    rows = rows.withColumn("state_index", (F.col("n") / F.lit(per_state)).cast("long"))
-    rows = rows.join(indexed, "state_index")
+    rows = expand_states(states, per_state)
     n = F.col("n")
     p_rep = F.lit(0.5)
     if odds is not None:
@@ -105,8 +123,7 @@ def generate_ballots(states: DataFrame, per_state: int = 60, seed: int = 42,
         (F.pmod(_u(seed, "place_no", n), F.lit(9999)) + 1).cast("string"), F.lit(" "),
         draw_category(seed, "place", n, STREET_NAMES), F.lit(" Way\n"),
         draw_category(seed, "place_city", n, CITY_PARTS), F.lit("ton"))
-    party = F.when(_u(seed, "party", n) / F.lit(float(_HASH_RANGE)) < p_rep, "Republican") \
-             .otherwise("Democrat")
+    party = draw_weighted_party(seed, n, p_rep)
     return rows.select(
         unique_voter_id(n, id_offset).alias("voter_id"),
         _voting_time(seed, n, day).alias("voting_time"),

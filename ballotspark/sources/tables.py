@@ -27,6 +27,11 @@ def read_table(spark: SparkSession, root: str, name: str, fmt: str = "parquet")
     return spark.read.format(fmt).load(f"{root.rstrip('/')}/{name}")
 
 
+def scan_results(spark: SparkSession, root: str, name: str, fmt: str = "parquet") -> DataFrame:
+    """Read an earlier job's result table; this is how jobs chain."""
+    return read_table(spark, root, name, fmt)
+
+
 def scan_documents(spark: SparkSession, location: str, fmt: str = "parquet",
                    schema: StructType | None = BALLOT_SCHEMA, **options) -> DataFrame:
     """Full scan of a nested ballot document collection.
