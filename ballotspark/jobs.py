@@ -11,6 +11,7 @@ stored table.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ballotspark.operators import flatten
 from ballotspark.plans import demographics, electoral, publish, quality, results, storage, timeline
@@ -215,11 +216,20 @@ def electors_check(spark: SparkSession, root: str) -> DataFrame:
 
 
 def validate_ballots(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Quarantine failing ballots with reasons; accepted rows go to their own table."""
+    """Check every ballot in one pass and write it once, partitioned by outcome:
+    ``checked_ballots/outcome=accepted`` holds the passing ballots unchanged,
+    ``outcome=quarantined`` the failing ones with their reasons.  Returns the
+    quarantine (``_id``, ``reasons``)."""
     folder = _out(spark, out, "validate")
-    quarantine, accepted = quality.validate_ballots(read_ballots(spark, root), _state_codes(spark, root))
-    overwrite_table(accepted, folder + "/accepted_ballots")
-    return overwrite_table(quarantine, folder + "/quarantined_ballots")
+    checked = quality.check_ballots(read_ballots(spark, root), _state_codes(spark, root))
+    stored = overwrite_table(checked, folder + "/checked_ballots", partition_by=["outcome"])
+    return stored.where(F.col("outcome") == "quarantined").select("_id", "reasons")
+
+
+def accepted_ballots(spark: SparkSession, folder: str) -> DataFrame:
+    """The accepted table written by :func:`validate_ballots` under ``folder``."""
+    stored = spark.read.parquet(folder.rstrip("/") + "/checked_ballots")
+    return stored.where(F.col("outcome") == "accepted").drop("reasons", "outcome")
 
 
 # ---------------------------------------------------------------- timeline

@@ -120,6 +120,19 @@ def validate_ballots(ballots: DataFrame, state_codes: DataFrame) -> tuple[DataFr
     sorted reasons of each failing row; ``accepted`` holds the passing rows
     unchanged.
     """
+    checked = check_ballots(ballots, state_codes)
+    quarantine = checked.where(F.col("outcome") == "quarantined").select("_id", "reasons")
+    accepted = checked.where(F.col("outcome") == "accepted").select(*ballots.columns)
+    return quarantine, accepted
+
+
+def check_ballots(ballots: DataFrame, state_codes: DataFrame) -> DataFrame:
+    """Every ballot with ``reasons`` (its failed checks, ascending) and
+    ``outcome`` (``accepted`` or ``quarantined``), in one pass.
+
+    Writing this once, partitioned by ``outcome``, gives both the accepted and
+    the quarantine table from a single scan of the store.
+    """
     known = bounded_broadcast(state_codes.select(F.col("state").alias("_known_state"))
                               .dropDuplicates())
     tagged = ballots.join(known, F.col(STATE) == F.col("_known_state"), "left")
@@ -136,10 +149,10 @@ def validate_ballots(ballots: DataFrame, state_codes: DataFrame) -> tuple[DataFr
         ("missing_party", F.col(PARTY).isNull() | party_blank),
     ]
     reasons = F.array_compact(F.array(*[F.when(cond, F.lit(name)) for name, cond in checks]))
-    checked = tagged.withColumn("_reasons", reasons)
-    quarantine = checked.where(F.size("_reasons") > 0).select("_id", F.col("_reasons").alias("reasons"))
-    accepted = checked.where(F.size("_reasons") == 0).select(*ballots.columns)
-    return quarantine, accepted
+    return (tagged.withColumn("reasons", reasons)
+            .withColumn("outcome", F.when(F.size("reasons") > 0, F.lit("quarantined"))
+                        .otherwise(F.lit("accepted")))
+            .select(*ballots.columns, "reasons", "outcome"))
 
 
 def _check(name: str, failures):

@@ -31,11 +31,13 @@ def test_refresh_rerun_leaves_identical_tables(spark, scratch):
 def test_validation_partitions_the_input(spark, scratch):
     root = data_dir("odd")
     quarantine = jobs.validate_ballots(spark, root, scratch)
-    accepted = spark.read.parquet(scratch + "/accepted_ballots")
+    accepted = jobs.accepted_ballots(spark, scratch)
     assert quarantine.count() + accepted.count() == read_ballots(spark, root).count()
     assert quarantine.where(F.size("reasons") == 0).count() == 0
     sorted_ok = quarantine.where(F.col("reasons") != F.array_sort("reasons")).count()
     assert sorted_ok == 0
+    # Accepted rows come back unchanged, in the stored layout.
+    assert accepted.columns == read_ballots(spark, root).columns
 
 
 def test_incremental_tally_equals_recount(spark, scratch):
