@@ -17,7 +17,9 @@ from pyspark.sql import functions as F
 
 from ballotspark.functions.ballot import is_valid
 from ballotspark.functions.dates import utc_micros
-from ballotspark.operators.feed import latest_versions, parsed_records, with_parse
+from ballotspark.operators.feed import (
+    is_json_object, latest_versions, object_records, parsed_records, parse_payload,
+)
 from ballotspark.operators.flatten import flatten_all
 from ballotspark.schema import FLAT_FIELDS
 
@@ -32,7 +34,7 @@ def _delay_seconds() -> F.Column:
 def late_feed_records(feed: DataFrame, threshold: int = LATE_SECONDS) -> DataFrame:
     """Per state: parsed records, those received more than ``threshold``
     seconds after the vote, and the worst delay."""
-    recs = parsed_records(feed).withColumn("delay", _delay_seconds())
+    recs = object_records(feed).withColumn("delay", _delay_seconds())
     return recs.groupBy("state").agg(
         F.count(F.lit(1)).alias("records"),
         F.count(F.when(F.col("delay") > threshold, 1)).alias("late_records"),
@@ -42,9 +44,11 @@ def late_feed_records(feed: DataFrame, threshold: int = LATE_SECONDS) -> DataFra
 def feed_source_health(feed: DataFrame, threshold: int = LATE_SECONDS) -> DataFrame:
     """Per sending tabulator: records, unusable, re-delivered and late ones,
     first and last arrival."""
-    parsed = with_parse(feed).withColumn("delay", F.when(
-        F.col("reason").isNull(),
-        (F.unix_micros(F.col("received_at")) - utc_micros(F.col("doc.voting_time"))) / F.lit(1e6)))
+    usable = is_json_object("payload")
+    parsed = (feed.withColumn("usable", usable)
+              .withColumn("delay", F.when(F.col("usable"), (
+                  F.unix_micros(F.col("received_at"))
+                  - utc_micros(parse_payload("payload")["voting_time"])) / F.lit(1e6))))
     # First delivery of each payload: an aggregation keyed by the payload.
     first = (feed.where(F.col("payload").isNotNull()).groupBy("payload")
              .agg(F.min("feed_offset").alias("first_offset")))
@@ -52,7 +56,7 @@ def feed_source_health(feed: DataFrame, threshold: int = LATE_SECONDS) -> DataFr
     redelivered = F.col("first_offset").isNotNull() & (F.col("feed_offset") > F.col("first_offset"))
     return marked.groupBy("source_system").agg(
         F.count(F.lit(1)).alias("records"),
-        F.count(F.when(F.col("reason").isNotNull(), 1)).alias("unusable"),
+        F.count(F.when(~F.col("usable"), 1)).alias("unusable"),
         F.count(F.when(redelivered, 1)).alias("redelivered"),
         F.count(F.when(F.col("delay") > threshold, 1)).alias("late"),
         F.min("received_at").alias("first_received"),
@@ -64,11 +68,13 @@ def stored_documents(ballots: DataFrame) -> DataFrame:
     return flatten_all(ballots).dropDuplicates(["_id"])
 
 
-def current_documents(ballots: DataFrame, feed: DataFrame) -> DataFrame:
+def current_documents(ballots: DataFrame, feed: DataFrame, strict: bool = True) -> DataFrame:
     """The merged store: per ``_id`` the latest parsed feed record, else the
-    stored document; one flat row per id."""
+    stored document; one flat row per id.  ``strict`` parses feed records as
+    ingest does; otherwise any JSON-object payload counts."""
     stored = flatten_all(ballots).select(*FLAT, F.lit(-1).cast("long").alias("_v"))
-    fed = parsed_records(feed).where(F.col("_id").isNotNull()).select(
+    records = parsed_records(feed) if strict else object_records(feed)
+    fed = records.where(F.col("_id").isNotNull()).select(
         *FLAT, F.col("feed_offset").alias("_v"))
     both = stored.unionByName(fed)
     rest = [c for c in FLAT if c != "_id"]
@@ -83,7 +89,7 @@ def upsert_feed_corrections(ballots: DataFrame, feed: DataFrame) -> DataFrame:
 
 def feed_correction_audit(ballots: DataFrame, feed: DataFrame) -> DataFrame:
     """Stored ballots whose validity or party the latest feed record changed."""
-    latest = latest_versions(parsed_records(feed)).select(
+    latest = latest_versions(object_records(feed)).select(
         "_id", "feed_offset", F.col("vote_valid").alias("new_valid"),
         F.col("party").alias("new_party"))
     stored = stored_documents(ballots).select(
@@ -104,7 +110,7 @@ def tally_documents(docs: DataFrame, sign: int = 1) -> DataFrame:
 def tally_changes(ballots: DataFrame, feed: DataFrame) -> DataFrame:
     """The change to the stored valid-vote tally caused by the feed: for each
     fed document, minus its stored version (if any) plus its latest version."""
-    latest = latest_versions(parsed_records(feed)).select(*FLAT)
+    latest = latest_versions(object_records(feed)).select(*FLAT)
     stored = stored_documents(ballots)
     replaced = stored.join(latest.select("_id"), "_id", "left_semi")
     return tally_documents(replaced, -1).unionByName(tally_documents(latest, 1)) \
@@ -200,6 +206,10 @@ PARSED_FEED_SQL = "parsed AS (SELECT feed_offset, received_at, source_system, "
    AND coalesce(json_type(payload, '$.voter.address') IN ('OBJECT', 'NULL'), true)
    AND coalesce(json_type(payload, '$.vote.election') IN ('OBJECT', 'NULL'), true)
    AND coalesce(json_type(payload, '$.vote.voting_choice') IN ('OBJECT', 'NULL'), true))"""
+OBJECT_FEED_SQL = "parsed AS (SELECT feed_offset, received_at, source_system, " + ", ".join(
+    f"{_J.format(p)} AS {n}" for n, p in FLAT_FIELDS.items()) + """
+  FROM (SELECT * FROM ballot_feed WHERE payload IS NOT NULL AND json_valid(payload))
+  WHERE json_type(CASE WHEN json_valid(payload) THEN payload END) = 'OBJECT')"""
 LATEST_FEED_SQL = """latest AS (SELECT * FROM parsed WHERE _id IS NOT NULL
   QUALIFY row_number() OVER (PARTITION BY _id ORDER BY feed_offset DESC) = 1)"""
 _VT_UTC = """epoch_us(CASE WHEN regexp_full_match(voting_time,
@@ -210,13 +220,13 @@ _STORED = "stored AS (SELECT DISTINCT ON (_id) " + ", ".join(
     f"{p.replace('election.type', 'election.\"type\"').replace('election.year', 'election.\"year\"')} AS {n}"
     for n, p in FLAT_FIELDS.items()) + " FROM ballots)"
 
-LATE_FEED_RECORDS_SQL = "WITH " + PARSED_FEED_SQL + """
+LATE_FEED_RECORDS_SQL = "WITH " + OBJECT_FEED_SQL + """
 SELECT state, count(*)::BIGINT AS records,
   count(*) FILTER (WHERE (epoch_us(received_at) - """ + _VT_UTC + """) / 1e6 > 3600)::BIGINT AS late_records,
   max((epoch_us(received_at) - """ + _VT_UTC + """) / 1e6)::DOUBLE AS max_delay_seconds
 FROM parsed GROUP BY ALL"""
 
-FEED_SOURCE_HEALTH_SQL = "WITH " + PARSED_FEED_SQL + """,
+FEED_SOURCE_HEALTH_SQL = "WITH " + OBJECT_FEED_SQL + """,
 f AS (SELECT payload, min(feed_offset) AS first_offset FROM ballot_feed WHERE payload IS NOT NULL GROUP BY ALL)
 SELECT b.source_system, count(*)::BIGINT AS records,
   count(*) FILTER (WHERE p.feed_offset IS NULL)::BIGINT AS unusable,
@@ -230,28 +240,28 @@ UPSERT_FEED_CORRECTIONS_SQL = ("WITH " + PARSED_FEED_SQL + ", " + LATEST_FEED_SQ
     + " SELECT " + _FLAT_NAMES + " FROM latest UNION ALL SELECT " + _FLAT_NAMES
     + " FROM stored WHERE _id NOT IN (SELECT _id FROM latest)")
 
-FEED_CORRECTION_AUDIT_SQL = ("WITH " + PARSED_FEED_SQL + ", " + LATEST_FEED_SQL + ", " + _STORED + """
+FEED_CORRECTION_AUDIT_SQL = ("WITH " + OBJECT_FEED_SQL + ", " + LATEST_FEED_SQL + ", " + _STORED + """
 SELECT s._id, l.feed_offset, s.vote_valid AS stored_valid, l.vote_valid AS new_valid,
        s.party AS stored_party, l.party AS new_party
 FROM stored s JOIN latest l USING (_id)
 WHERE s.vote_valid IS DISTINCT FROM l.vote_valid OR s.party IS DISTINCT FROM l.party""")
 
-MERGE_FEED_INTO_TALLY_SQL = ("WITH " + PARSED_FEED_SQL + ", " + LATEST_FEED_SQL + ", " + _STORED + """,
+MERGE_FEED_INTO_TALLY_SQL = ("WITH " + OBJECT_FEED_SQL + ", " + LATEST_FEED_SQL + ", " + _STORED + """,
 cur AS (SELECT state, party, vote_valid FROM latest
         UNION ALL SELECT state, party, vote_valid FROM stored WHERE _id NOT IN (SELECT _id FROM latest))
 SELECT state, party, count(*)::BIGINT AS votes FROM cur WHERE vote_valid = 'Yes' GROUP BY ALL""")
 
-STREAMING_STATE_TALLY_SQL = ("WITH " + PARSED_FEED_SQL + ", " + LATEST_FEED_SQL + """
+STREAMING_STATE_TALLY_SQL = ("WITH " + OBJECT_FEED_SQL + ", " + LATEST_FEED_SQL + """
 SELECT state, party, count(*)::BIGINT AS votes FROM latest WHERE vote_valid = 'Yes' GROUP BY ALL""")
 
-STREAMING_STATE_WINNERS_SQL = ("WITH " + PARSED_FEED_SQL + ", " + LATEST_FEED_SQL + """,
+STREAMING_STATE_WINNERS_SQL = ("WITH " + OBJECT_FEED_SQL + ", " + LATEST_FEED_SQL + """,
 t AS (SELECT state, party, count(*) AS votes FROM latest WHERE vote_valid = 'Yes' AND state IS NOT NULL GROUP BY ALL),
 r AS (SELECT *, sum(votes) OVER (PARTITION BY state) AS total_votes,
              row_number() OVER (PARTITION BY state ORDER BY votes DESC, party ASC NULLS LAST) AS rn FROM t)
 SELECT state, party, votes::BIGINT AS votes, total_votes::BIGINT AS total_votes,
        votes::DOUBLE / total_votes * 100 AS percentage FROM r WHERE rn = 1""")
 
-STREAMING_HOURLY_COUNTS_SQL = ("WITH " + PARSED_FEED_SQL + ", " + LATEST_FEED_SQL + """,
+STREAMING_HOURLY_COUNTS_SQL = ("WITH " + OBJECT_FEED_SQL + ", " + LATEST_FEED_SQL + """,
 h AS (SELECT state, vote_valid, date_trunc('hour', CASE WHEN regexp_full_match(voting_time,
   '[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\\.[0-9]{1,6})?')
   THEN try_strptime(replace(voting_time, 'T', ' '), ['%Y-%m-%d %H:%M:%S.%f', '%Y-%m-%d %H:%M:%S']) END) AS hour

@@ -161,3 +161,20 @@ def test_vote_choice_model_beats_state_baseline(spark):
     row = held.where(F.col("b").isNotNull()).agg(loss("p_democrat").alias("m"), loss("b").alias("b")).first()
     assert row.m <= row.b + 1e-12
     assert scores.where((F.col("p_democrat") < 0) | (F.col("p_democrat") > 1)).count() == 0
+
+
+def test_strict_and_loose_feed_parsing(spark):
+    from ballotspark.operators.feed import object_records, parsed_records, quarantined_records
+    # Made-up feed payloads: a record whose voter is text, a valid one, an array, a truncated one.
+    payloads = ['{"_id": "a", "voter": "x", "vote": {"vote_valid": "Yes", "voting_choice": {"party": "Democrat"}}}',
+                '{"_id": "b", "voter": {"address": {"state": "Ohio"}}, "vote": {"election": {"year": 2023}}}',
+                '[{"_id": "c"}]', '{"_id": "d", "vote"', None]
+    feed_df = spark.createDataFrame([(i, None, None, p) for i, p in enumerate(payloads)],
+                                    "feed_offset long, received_at timestamp, source_system string, payload string")
+    strict = {r._id: r for r in parsed_records(feed_df).collect()}
+    loose = {r._id: r for r in object_records(feed_df).collect()}
+    assert set(strict) == {"b"} and set(loose) == {"a", "b"}
+    assert strict["b"].state == "Ohio" and strict["b"].election_year == "2023"
+    assert loose["a"].state is None and loose["a"].party == "Democrat"
+    reasons = {r.feed_offset: r.reason for r in quarantined_records(feed_df).collect()}
+    assert reasons == {0: "malformed_json", 2: "malformed_json", 3: "malformed_json", 4: "null_payload"}

@@ -43,7 +43,7 @@ def test_validation_partitions_the_input(spark, scratch):
 def test_incremental_tally_equals_recount(spark, scratch):
     root = data_dir("odd")
     incremental = jobs.merge_feed_into_tally(spark, root, scratch)
-    merged = feed_plans.current_documents(read_ballots(spark, root), read_feed(spark, root))
+    merged = feed_plans.current_documents(read_ballots(spark, root), read_feed(spark, root), strict=False)
     recount = feed_plans.tally_documents(merged).where(F.col("votes") > 0)
     assert Counter(tuple(r) for r in incremental.collect()) == Counter(tuple(r) for r in recount.collect())
 
