@@ -74,3 +74,22 @@ def test_weighted_generator_follows_odds(spark):
     assert abs(frac["Utah"] - 0.8) < 0.03 and abs(frac["Ohio"] - 0.5) < 0.03
 
 
+
+
+def test_json_inference_finds_every_leaf(spark, scratch):
+    from ballotspark.sources.tables import scan_documents
+    from tests.fixtures import ballot
+    from ballotspark.schema import BALLOT_SCHEMA
+    # One fully filled made-up ballot, so every leaf appears in the JSON.
+    full = spark.createDataFrame([ballot(1, "Ohio", "Democrat", "Yes", "Male", "1980-01-01")], BALLOT_SCHEMA)
+    storage.export_ballots_json(full, scratch + "/json")
+    inferred = scan_documents(spark, scratch + "/json", fmt="json", schema=None)
+
+    def leaves(schema, prefix=""):
+        out = []
+        for f in schema.fields:
+            name = prefix + f.name
+            out += leaves(f.dataType, name + ".") if hasattr(f.dataType, "fields") else [name]
+        return out
+    assert sorted(leaves(inferred.schema)) == sorted(leaves(BALLOT_SCHEMA))
+    assert len(leaves(BALLOT_SCHEMA)) == 17
