@@ -35,99 +35,123 @@ def state_winners(spark: SparkSession, root: str, out: str | None = None) -> Dat
 
 
 def vote_tally(spark: SparkSession, root: str) -> DataFrame:
+    """Valid ballots per exact (state, party), the base tally."""
     return results.vote_tally(read_ballots(spark, root))
 
 
 def state_vote_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Valid ballots per exact state."""
     return results.state_vote_totals(read_ballots(spark, root))
 
 
 def state_party_ranking(spark: SparkSession, root: str) -> DataFrame:
+    """Every party ranked within its state with a deterministic tie order."""
     return results.state_party_ranking(read_ballots(spark, root))
 
 
 def state_vote_shares(spark: SparkSession, root: str) -> DataFrame:
+    """Each party's valid votes and share within its state."""
     return results.state_vote_shares(read_ballots(spark, root))
 
 
 def state_margins(spark: SparkSession, root: str) -> DataFrame:
+    """Winner, runner-up and winning margin per state."""
     return results.state_margins(read_ballots(spark, root))
 
 
 def recount_states(spark: SparkSession, root: str, threshold: float = 0.5) -> DataFrame:
+    """States whose winning margin is under half a point."""
     return results.recount_states(read_ballots(spark, root), threshold)
 
 
 def valid_ballots(spark: SparkSession, root: str) -> DataFrame:
+    """Stored rows whose validity flag is exactly Yes, with the result fields."""
     return results.valid_ballots(read_ballots(spark, root))
 
 
 def flatten_ballots(spark: SparkSession, root: str) -> DataFrame:
+    """The nested fields results use as flat columns."""
     return results.flatten_ballots(read_ballots(spark, root))
 
 
 def invalid_ballot_rate(spark: SparkSession, root: str) -> DataFrame:
+    """Rejected and unrecognised validity flags per state."""
     return results.invalid_ballot_rate(read_ballots(spark, root))
 
 
 def national_popular_vote(spark: SparkSession, root: str) -> DataFrame:
+    """Valid votes and share per party nationally."""
     return results.national_popular_vote(read_ballots(spark, root))
 
 
 def results_as_of(spark: SparkSession, root: str, cutoff: str = results.DEFAULT_CUTOFF) -> DataFrame:
+    """State winners counting only ballots cast before a cutoff."""
     return results.results_as_of(read_ballots(spark, root), cutoff)
 
 
 def top_cities_by_ballots(spark: SparkSession, root: str) -> DataFrame:
+    """Five home cities with most valid ballots per state."""
     return results.top_cities_by_ballots(read_ballots(spark, root))
 
 
 def early_vote_split(spark: SparkSession, root: str) -> DataFrame:
+    """Early versus election-day ballots and Democrat shares per state."""
     return results.early_vote_split(read_ballots(spark, root))
 
 
 def ballot_count_rollup(spark: SparkSession, root: str) -> DataFrame:
+    """Valid ballots by state, gender and party with subtotals."""
     return results.ballot_count_rollup(read_ballots(spark, root))
 
 
 # ----------------------------------------------------------- demographics
 def voter_ages(spark: SparkSession, root: str) -> DataFrame:
+    """Parsed dates and the days-over-365 age of each ballot."""
     return demographics.voter_ages(read_ballots(spark, root))
 
 
 def avg_age_by_state_party(spark: SparkSession, root: str) -> DataFrame:
+    """Mean age per state and party over all ballots."""
     return demographics.avg_age_by_state_party(read_ballots(spark, root))
 
 
 def national_avg_age(spark: SparkSession, root: str) -> DataFrame:
+    """Mean age over all ballots, one row."""
     return demographics.national_avg_age(read_ballots(spark, root))
 
 
 def avg_age_all_voters(spark: SparkSession, root: str) -> DataFrame:
+    """The same mean under its own table name."""
     return demographics.avg_age_all_voters(read_ballots(spark, root))
 
 
 def gender_share_by_state(spark: SparkSession, root: str) -> DataFrame:
+    """Count and share of each gender within each state."""
     return demographics.gender_share_by_state(read_ballots(spark, root))
 
 
 def gender_share_total(spark: SparkSession, root: str) -> DataFrame:
+    """Count and share of each gender overall."""
     return demographics.gender_share_total(read_ballots(spark, root))
 
 
 def age_band_party_share(spark: SparkSession, root: str) -> DataFrame:
+    """Valid votes and share per party within age bands."""
     return demographics.age_band_party_share(read_ballots(spark, root))
 
 
 def gender_gap_by_state(spark: SparkSession, root: str) -> DataFrame:
+    """Democrat share among women and men and the gap."""
     return demographics.gender_gap_by_state(read_ballots(spark, root))
 
 
 def age_quartiles_by_state(spark: SparkSession, root: str) -> DataFrame:
+    """Exact age quartiles per state from the age histogram."""
     return demographics.age_quartiles_by_state(read_ballots(spark, root))
 
 
 def approx_age_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Sketch-based median and 90th percentile age per state."""
     return demographics.approx_age_quantiles(read_ballots(spark, root))
 
 
@@ -137,42 +161,52 @@ def _electors(spark: SparkSession, root: str) -> DataFrame:
 
 
 def electoral_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Winner-take-all electors from the recorded state winners."""
     return electoral.electoral_totals_from_ballots(read_ballots(spark, root), _electors(spark, root))
 
 
 def electoral_totals_tiebreak(spark: SparkSession, root: str) -> DataFrame:
+    """Electors with tied states going to the national winner."""
     return electoral.electoral_totals_tiebreak(read_ballots(spark, root), _electors(spark, root))
 
 
 def state_elector_awards(spark: SparkSession, root: str) -> DataFrame:
+    """Per elector state, leaders, tie flag and awarded party."""
     return electoral.state_elector_awards(read_ballots(spark, root), _electors(spark, root))
 
 
 def national_winner(spark: SparkSession, root: str) -> DataFrame:
+    """Party with most valid votes over elector states."""
     return electoral.national_winner(read_ballots(spark, root), _electors(spark, root))
 
 
 def tied_states(spark: SparkSession, root: str) -> DataFrame:
+    """States whose top count is shared, with the tied parties."""
     return electoral.tied_states(read_ballots(spark, root))
 
 
 def elector_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Reconciliation of ballot state names with the elector table."""
     return electoral.elector_coverage(read_ballots(spark, root), _electors(spark, root))
 
 
 def popular_vs_electoral(spark: SparkSession, root: str) -> DataFrame:
+    """Popular vote beside electors won per party."""
     return electoral.popular_vs_electoral(read_ballots(spark, root), _electors(spark, root))
 
 
 def tipping_point_state(spark: SparkSession, root: str) -> DataFrame:
+    """The state that carries the elector winner past half."""
     return electoral.tipping_point_state(read_ballots(spark, root), _electors(spark, root))
 
 
 def uniform_swing_scenarios(spark: SparkSession, root: str) -> DataFrame:
+    """Elector totals under uniform swings from -10 to +10."""
     return electoral.uniform_swing_scenarios(read_ballots(spark, root), _electors(spark, root))
 
 
 def votes_per_elector(spark: SparkSession, root: str) -> DataFrame:
+    """Valid ballots per elector and relative weight per state."""
     return electoral.votes_per_elector(read_ballots(spark, root), _electors(spark, root))
 
 
@@ -184,34 +218,42 @@ def _state_codes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dedup_ballots(spark: SparkSession, root: str) -> DataFrame:
+    """One row per document id."""
     return quality.dedup_ballots(read_ballots(spark, root))
 
 
 def duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Document ids stored more than once."""
     return quality.duplicate_documents(read_ballots(spark, root))
 
 
 def repeat_voters(spark: SparkSession, root: str) -> DataFrame:
+    """Voter numbers on several documents, with their states."""
     return quality.repeat_voters(read_ballots(spark, root))
 
 
 def voter_identity_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    """Voter numbers whose documents disagree on identity."""
     return quality.voter_identity_conflicts(read_ballots(spark, root))
 
 
 def state_winners_deduplicated(spark: SparkSession, root: str) -> DataFrame:
+    """Winners counting each document and voter once."""
     return quality.state_winners_deduplicated(read_ballots(spark, root))
 
 
 def normalize_state_names(spark: SparkSession, root: str) -> DataFrame:
+    """Raw state spellings mapped to canonical names."""
     return quality.normalize_state_names(read_ballots(spark, root), _state_codes(spark, root))
 
 
 def data_quality_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Nulls, distinct values and lengths of every field."""
     return quality.data_quality_profile(read_ballots(spark, root))
 
 
 def electors_check(spark: SparkSession, root: str) -> DataFrame:
+    """Five validity checks of the elector table."""
     return quality.electors_check(_electors(spark, root), _state_codes(spark, root))
 
 
@@ -234,18 +276,22 @@ def accepted_ballots(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---------------------------------------------------------------- timeline
 def hourly_ballot_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Ballots per state and clock hour."""
     return timeline.hourly_ballot_counts(read_ballots(spark, root))
 
 
 def polling_place_peak_hour(spark: SparkSession, root: str) -> DataFrame:
+    """Busiest hour of every polling place."""
     return timeline.polling_place_peak_hour(read_ballots(spark, root))
 
 
 def late_ballot_impact(spark: SparkSession, root: str) -> DataFrame:
+    """Whether late-recorded ballots change a state's winner."""
     return timeline.late_ballot_impact(read_ballots(spark, root))
 
 
 def lead_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Leader changes per state as ballots are replayed in time order."""
     return timeline.lead_changes(read_ballots(spark, root))
 
 
@@ -397,21 +443,23 @@ def _generate(spark, root, per_state, seed, id_offset, out, weighted) -> DataFra
 # ------------------------------------------------------------------- feed
 
 
-
-
 def late_feed_records(spark: SparkSession, root: str) -> DataFrame:
+    """Feed records arriving over an hour after the vote."""
     return feed_plans.late_feed_records(read_feed(spark, root))
 
 
 def feed_source_health(spark: SparkSession, root: str) -> DataFrame:
+    """Per tabulator, unusable, re-delivered and late records."""
     return feed_plans.feed_source_health(read_feed(spark, root))
 
 
 def feed_payload_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Key paths and JSON kinds of the feed payloads."""
     return feed_plans.feed_payload_profile(read_feed(spark, root))
 
 
 def feed_correction_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Stored ballots whose validity or party the feed changed."""
     return feed_plans.feed_correction_audit(read_ballots(spark, root), read_feed(spark, root))
 
 
@@ -436,26 +484,31 @@ def merge_feed_into_tally(spark: SparkSession, root: str, out: str | None = None
 # -------------------------------------------------------------- estimates
 
 
-
 def approx_distinct_voters(spark: SparkSession, root: str) -> DataFrame:
+    """HyperLogLog estimate of distinct voters per state."""
     return estimates.approx_distinct_voters(read_ballots(spark, root))
 
 
 def sampled_state_shares(spark: SparkSession, root: str, seed: int = 7) -> DataFrame:
+    """Democrat share per state from a repeatable 1% sample."""
     return estimates.sampled_state_shares(read_ballots(spark, root), seed)
 
 
 def win_probability_bootstrap(spark: SparkSession, root: str) -> DataFrame:
+    """Chance the Democrat out-polls the Republican under resampling."""
     return estimates.win_probability_bootstrap(read_ballots(spark, root), _electors(spark, root))
 
 
 def outlier_polling_places(spark: SparkSession, root: str) -> DataFrame:
+    """Polling places more than three standard errors from their state."""
     return estimates.outlier_polling_places(read_ballots(spark, root))
 
 
 def raked_vote_shares(spark: SparkSession, root: str) -> DataFrame:
+    """Vote shares reweighted to gender and age-band targets by raking."""
     return estimates.raked_vote_shares(read_ballots(spark, root))
 
 
 def vote_choice_model(spark: SparkSession, root: str) -> DataFrame:
+    """Logistic model of Democrat choice from state, gender and age."""
     return estimates.vote_choice_model(read_ballots(spark, root))
