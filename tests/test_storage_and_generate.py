@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from ballotspark.operators.flatten import flatten_all, nest_ballots
 from ballotspark.plans import generate, results, storage
 from ballotspark.sources.lookups import electors_table
-from ballotspark.sources.sinks import append_table, overwrite_table
+from ballotspark.sources.sinks import append_table
 from tests.fixtures import ballots_from, edge_ballots
 
 
