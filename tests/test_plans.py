@@ -30,3 +30,18 @@ def test_age_queries_stay_in_the_jvm(spark):
     df = demographics.avg_age_by_state_party(read_ballots(spark, data_dir("sf0.01")))
     plan = _plan(df)
     assert "Python" not in plan and plan.count("FileScan parquet") == 1
+
+
+def test_time_queries_ignore_the_session_time_zone(spark):
+    from ballotspark.plans import timeline
+    ballots = read_ballots(spark, data_dir("sf0.01"))
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        runs = []
+        for tz in ("UTC", "Asia/Kolkata", "America/New_York"):
+            spark.conf.set("spark.sql.session.timeZone", tz)
+            runs.append((sorted(map(tuple, timeline.hourly_ballot_counts(ballots).collect()), key=repr),
+                         sorted(map(tuple, results.results_as_of(ballots).collect()), key=repr)))
+        assert runs[0] == runs[1] == runs[2]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
