@@ -84,8 +84,11 @@ def _replay_chunk(key: tuple, pdf: pd.DataFrame, start_pdf: pd.DataFrame) -> pd.
     """Replay one chunk of a state's ballots in time order and count leader changes.
 
     ``pdf`` holds the chunk's ballots (``ts``, ``_id``, ``pos``: the 1-based
-    party position in preference order); ``start_pdf`` one row with the
-    state's party names and their counts before the chunk.
+    party position in preference order, ``w``: how many identical copies the
+    row stands for); ``start_pdf`` one row with the state's party names and
+    their counts before the chunk.  Copies are adjacent in the replay order and
+    add to one party only, so they can change the leader at most once: a
+    weighted row counts one change when the leader after it differs.
     """
     if len(pdf) == 0:
         return pd.DataFrame(columns=["state", "chunk", "n", "changes", "last_leader"])
@@ -93,7 +96,7 @@ def _replay_chunk(key: tuple, pdf: pd.DataFrame, start_pdf: pd.DataFrame) -> pd.
     parties = list(start_pdf["parties"].iloc[0])
     start = np.asarray(start_pdf["start"].iloc[0], dtype=np.int64)
     onehot = np.zeros((len(pdf), len(parties)), dtype=np.int64)
-    onehot[np.arange(len(pdf)), pdf["pos"].to_numpy(dtype=np.int64) - 1] = 1
+    onehot[np.arange(len(pdf)), pdf["pos"].to_numpy(dtype=np.int64) - 1] = pdf["w"].to_numpy(dtype=np.int64)
     leaders = _leader_index(start + np.cumsum(onehot, axis=0))
     if start.sum() > 0:
         prev = np.concatenate([_leader_index(start[None, :]), leaders[:-1]])
@@ -101,7 +104,7 @@ def _replay_chunk(key: tuple, pdf: pd.DataFrame, start_pdf: pd.DataFrame) -> pd.
     else:
         changes = int((leaders[1:] != leaders[:-1]).sum())
     last = parties[int(leaders[-1])]
-    return pd.DataFrame({"state": [key[0]], "chunk": [key[1]], "n": [len(pdf)],
+    return pd.DataFrame({"state": [key[0]], "chunk": [key[1]], "n": [int(pdf["w"].sum())],
                          "changes": [changes], "last_leader": [last]})
 
 
@@ -159,7 +162,11 @@ def lead_changes(ballots: DataFrame, rows_per_chunk: int = 200_000) -> DataFrame
         F.col("state").alias("s3"), F.col("party").alias("p3"), "pos"))
     located = events.join(pos_lookup, (F.col("state") == F.col("s3"))
                           & F.col("party").eqNullSafe(F.col("p3")))
-    chunk_events = located.select("state", "chunk", "_id", "ts", "pos").groupBy("state", "chunk")
+    # Copies of one document collapse into one weighted row (combined map-side),
+    # so a heavily copied document never fills a pandas group on its own.
+    weighted = located.groupBy("state", "chunk", "_id", "ts", "pos").agg(
+        F.count(F.lit(1)).alias("w"))
+    chunk_events = weighted.groupBy("state", "chunk")
     # Fresh column identities: ``starts`` derives from the same ballots.
     starts = starts.select(*[F.col(c).alias(c) for c in starts.columns])
     per = chunk_events.cogroup(starts.groupBy("state", "chunk")).applyInPandas(

@@ -178,3 +178,21 @@ def test_strict_and_loose_feed_parsing(spark):
     assert loose["a"].state is None and loose["a"].party == "Democrat"
     reasons = {r.feed_offset: r.reason for r in quarantined_records(feed_df).collect()}
     assert reasons == {0: "malformed_json", 2: "malformed_json", 3: "malformed_json", 4: "null_payload"}
+
+
+def test_lead_changes_with_a_heavily_copied_document(spark):
+    rnd = random.Random(8)
+    rows = []
+    for i in range(300):
+        party = rnd.choice(["Democrat", "Republican", None])
+        t = f"2023-06-06 {rnd.randint(7, 19):02d}:{rnd.randint(0, 59):02d}:00"
+        rows.append((i, "A", party, "Yes", t))
+    # One made-up document stored 400 times: copies share id, time and party.
+    rows += [(1000, "A", "Green", "Yes", "2023-06-06 12:00:00")] * 400
+    ballots = ballots_from(spark, [dict(doc_id=i, state=s, party=p, valid=v, gender="Male",
+                                        birth="1980-01-01", voting_time=t) for i, s, p, v, t in rows])
+    want = _lead_changes_by_hand([(f"{i:024x}", s, p, v, t) for i, s, p, v, t in rows])
+    for chunk in (1_000_000, 25):
+        got = {r.state: (r.ballots, r.lead_changes, r.final_leader)
+               for r in timeline.lead_changes(ballots, rows_per_chunk=chunk).collect()}
+        assert got == want
