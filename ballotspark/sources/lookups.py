@@ -1,7 +1,8 @@
 """Built-in lookup tables, used when a caller supplies none.
 
 Jobs normally read the ``electors`` and ``state_codes`` tables from the data
-root; these literals are the defaults of the original election application.
+root; these literals are the defaults when no table is supplied: the 538-elector
+allocation and the postal codes of the states, DC and Puerto Rico.
 """
 
 from __future__ import annotations
