@@ -126,16 +126,21 @@ def lead_changes(ballots: DataFrame, rows_per_chunk: int = 200_000) -> DataFrame
                       ts.alias("ts"))
               .where(F.col("ts").isNotNull())
               .withColumn("secs", F.timestamp_diff("SECOND", epoch, F.col("ts"))))
-    spans = events.groupBy("state").agg(
-        F.count(F.lit(1)).alias("n"), F.min("secs").alias("first_s"), F.max("secs").alias("last_s"))
+    # One pass over the ballots gives counts per (state, second, party); spans
+    # and per-chunk counts come from that table, whose size is set by the time
+    # span and the number of parties, not by the number of ballots.
+    per_second = materialize(
+        events.groupBy("state", "secs", "party").agg(F.count(F.lit(1)).alias("k")))
+    spans = per_second.groupBy("state").agg(
+        F.sum("k").alias("n"), F.min("secs").alias("first_s"), F.max("secs").alias("last_s"))
     width = F.greatest(F.lit(1), F.ceil(
         (F.col("last_s") - F.col("first_s") + 1) * F.lit(rows_per_chunk) / F.col("n")))
     spans = materialize(spans.select("state", "first_s", width.cast("long").alias("width")))
-    events = (events.join(bounded_broadcast(spans), "state")
-              .withColumn("chunk", F.floor((F.col("secs") - F.col("first_s")) / F.col("width"))
-                          .cast("long")))
+    chunk = F.floor((F.col("secs") - F.col("first_s")) / F.col("width")).cast("long")
     per_chunk = materialize(
-        events.groupBy("state", "chunk", "party").agg(F.count(F.lit(1)).alias("k")))
+        per_second.join(bounded_broadcast(spans), "state").withColumn("chunk", chunk)
+        .groupBy("state", "chunk", "party").agg(F.sum("k").alias("k")))
+    events = events.join(bounded_broadcast(spans), "state").withColumn("chunk", chunk)
     # Parties of each state with their preference position (ascending, NULL last).
     positions = (per_chunk.select("state", "party").distinct()
                  .withColumn("pos", F.row_number().over(
