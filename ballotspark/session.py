@@ -70,20 +70,18 @@ def ship_package(spark: SparkSession) -> None:
     """Make ``ballotspark`` importable in Python workers (pandas functions run
     there) by adding a zip of the package to the session, once per context.
 
-    The zip is written under the shared output root, so every executor can
-    fetch it.
+    The zip is written on the driver; Spark sends it to every executor, so no
+    shared folder is involved.
     """
     import os
+    import tempfile
     import zipfile
 
     app = spark.sparkContext.applicationId
     if app in _SHIPPED:
         return
     pkg_dir = os.path.dirname(os.path.abspath(__file__))
-    target = fresh_folder(spark, "pylib")
-    local = target[len("file:"):] if target.startswith("file:") else target
-    os.makedirs(local, exist_ok=True)
-    archive = os.path.join(local, "ballotspark.zip")
+    archive = os.path.join(os.path.realpath(tempfile.mkdtemp(prefix="ballotspark-")), "ballotspark.zip")
     with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
         for base, _, files in os.walk(pkg_dir):
             for name in files:
