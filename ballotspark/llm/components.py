@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from ballotspark.llm.storage import cut
 
 
+BROADCAST_EDGES = 500_000
+
+
 def _swap(edges: DataFrame) -> DataFrame:
     return edges.select(F.col("b").alias("a"), F.col("a").alias("b"))
 
@@ -28,12 +31,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
                                              F.least("a", "b").alias("b")).distinct())
     state = _state(edges)
     while True:
+        # There are at most two nodes to an edge; minima of that many are small enough to send.
+        send = F.broadcast if state[0] <= BROADCAST_EDGES else lambda minima: minima
         both = edges.union(_swap(edges))
         least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
-        up = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
-        up = up.where("a <> b").distinct()
+        up = both.where("b > a").join(send(least), "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
         low = up.groupBy("a").agg(F.min("b").alias("m"))
-        down = up.join(low, "a").where("b <> m").select(F.col("b").alias("a"), F.col("m").alias("b"))
+        down = up.join(send(low), "a").where("b <> m").select(F.col("b").alias("a"), F.col("m").alias("b"))
         edges = cut(down.union(low.select("a", F.col("m").alias("b"))).distinct())
         now = _state(edges)
         if now == state:

@@ -35,7 +35,7 @@ _LOG = np.log(SPACING)
 _rng = np.random.default_rng(23)
 _SCALE = _rng.integers(0, 2**31, REGISTERS, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 _SHIFT = _rng.integers(0, 2**32, REGISTERS, dtype=np.uint32)
-_BAND = _rng.integers(0, 2**62, ROWS, dtype=np.int64) * 2 + 1
+_BAND = _rng.integers(0, 2**62, (BANDS, ROWS), dtype=np.int64) * 2 + 1      # keys of different bands differ
 
 
 def registers(items: np.ndarray) -> np.ndarray:
@@ -116,11 +116,10 @@ def digest(items: np.ndarray) -> int:
 def _candidates(sketches: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Links between nodes of one band, each to the band's smallest node, and how many
     nodes each node meets in its bands."""
-    members = sketches.where("digest is not null").select(
-        "digest", F.posexplode("bands").alias("band", "key")).distinct()
-    shared = (members.groupBy("band", "key").agg(F.min("digest").alias("lead"), F.count("*").alias("n"))
-              .where("n > 1"))
-    met = cut(members.join(shared, ["band", "key"]).groupBy("digest", "lead").agg(F.sum("n").alias("n")))
+    members = (sketches.where("digest is not null").select("digest", "bands").dropDuplicates(["digest"])
+               .select("digest", F.explode("bands").alias("key")))
+    shared = members.groupBy("key").agg(F.min("digest").alias("lead"), F.count("*").alias("n")).where("n > 1")
+    met = cut(members.join(shared, "key").groupBy("digest", "lead").agg(F.sum("n").alias("n")))
     return (met.select(F.col("digest").alias("a"), F.col("lead").alias("b")),
             met.groupBy("digest").agg(F.sum("n").alias("met")))
 
