@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ballotspark.llm.storage import text_column
+from ballotspark.llm.storage import cut, text_column
 from ballotspark.llm.training import bounded_sample
 
 # Kind, pattern, group to measure and its least length.
@@ -168,7 +168,7 @@ def fit_formats(docs: DataFrame, texts: int = SAMPLE_TEXTS, strings: int = SAMPL
                 found += [(len(PATTERNS), m.group()[:LONGEST]) for m in other_candidates(text, base)]
             yield pd.DataFrame(found, columns=["kind", "value"]).drop_duplicates()
 
-    found = bounded_sample(text_column(docs), texts).mapInPandas(examples, "kind int, value string").distinct()
+    found = cut(bounded_sample(text_column(docs), texts).mapInPandas(examples, "kind int, value string").distinct())
     by_kind = [sorted(r.value for r in found.where(F.col("kind") == k).orderBy(F.xxhash64("value"), "value")
                       .limit(strings).collect()) for k in range(len(KINDS))]
     formats = [Automaton(values) for values in by_kind[:-1] if values]
