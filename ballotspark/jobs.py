@@ -18,6 +18,7 @@ from ballotspark.plans import demographics, electoral, publish, quality, results
 from ballotspark.plans import estimates
 from ballotspark.plans import feed as feed_plans
 from ballotspark.plans import generate as gen
+from ballotspark.operators.reuse import materialize
 from ballotspark.session import fresh_folder
 from ballotspark.sources.sinks import append_table, overwrite_table
 from ballotspark.sources.tables import read_ballots, read_feed, read_table
@@ -325,7 +326,7 @@ def results_map_data(spark: SparkSession, root: str, out: str | None = None) ->
 def attach_state_codes(spark: SparkSession, root: str, on_unknown: str = "error") -> DataFrame:
     """Winners with postal codes; with ``on_unknown="error"`` an unknown state
     name fails the job before anything is returned or written."""
-    winners = results.state_winners(read_ballots(spark, root))
+    winners = materialize(results.state_winners(read_ballots(spark, root)))
     codes = _state_codes(spark, root)
     if on_unknown == "error":
         unknown = publish.unknown_states(winners, codes).limit(1).collect()
@@ -345,7 +346,8 @@ def electoral_college_report(spark: SparkSession, root: str, out: str | None = N
     totals = overwrite_table(electoral.electoral_totals(winners, _electors(spark, root)),
                              folder + "/election_results_out")
     bulletin = overwrite_table(publish.results_bulletin(totals, template), folder + "/results_bulletin")
-    overwrite_table(publish.notification_outbox(bulletin, read_table(spark, root, "recipients"), sender),
+    overwrite_table(publish.notification_outbox(bulletin, read_table(spark, root, "recipients"), sender,
+                                                with_phone_only=False),
                     folder + "/notification_outbox")
     return totals
 
@@ -512,3 +514,8 @@ def raked_vote_shares(spark: SparkSession, root: str) -> DataFrame:
 def vote_choice_model(spark: SparkSession, root: str) -> DataFrame:
     """Logistic model of Democrat choice from state, gender and age."""
     return estimates.vote_choice_model(read_ballots(spark, root))
+
+
+def turnout_by_state(spark: SparkSession, root: str) -> DataFrame:
+    """Valid ballots as a share of registered voters."""
+    return results.turnout_by_state(read_ballots(spark, root), read_table(spark, root, "registered_voters"))

@@ -217,7 +217,9 @@ def uniform_swing_scenarios(ballots: DataFrame, electors: DataFrame,
                F.count(F.when(party == "Democrat", 1)).alias("d")))
     states = two.join(bounded_broadcast(electors.select("state", "electors")), "state") \
                 .where((F.col("r") + F.col("d")) > 0)
-    swings = states.withColumn("swing", F.explode(F.sequence(F.lit(low), F.lit(high))))
+    # Every swing has a row, also when no state takes part.
+    swings = (ballots.sparkSession.range(low, high + 1).withColumnRenamed("id", "swing")
+              .join(states, F.lit(True), "left"))
     lhs = F.col("r") * 100 + F.col("swing") * (F.col("r") + F.col("d"))
     rhs = (F.col("r") + F.col("d")) * 50
     e = F.col("electors")

@@ -29,21 +29,21 @@ def approx_distinct_voters(ballots: DataFrame, rsd: float = 0.01) -> DataFrame:
 
 
 def sample_flag(seed: int, fraction: float) -> F.Column:
-    """Repeatable Bernoulli draw per ballot: a hash of (seed, document id).
-
-    The same seed gives the same sample under any partitioning; copies of one
-    document enter or leave the sample together.
-    """
+    """Repeatable Bernoulli draw per row: a hash of the seed, the document id and the
+    number ``copy`` that tells copies of one document apart."""
     scale = 1 << 30
-    return F.pmod(F.xxhash64(F.lit(seed), F.col("_id")), F.lit(scale)) < F.lit(int(fraction * scale))
+    return F.pmod(F.xxhash64(F.lit(seed), F.col("_id"), F.col("copy")), F.lit(scale)) < F.lit(int(fraction * scale))
 
 
 def sampled_state_shares(ballots: DataFrame, seed: int = 7, fraction: float = 0.01) -> DataFrame:
     """Democrat share per state from a repeatable ``fraction`` sample of valid ballots."""
-    sample = ballots.where(is_valid() & F.col(STATE).isNotNull() & sample_flag(seed, fraction))
-    counts = sample.groupBy(F.col(STATE).alias("state")).agg(
+    rows = (ballots.where(is_valid() & F.col(STATE).isNotNull())
+            .groupBy("_id", F.col(STATE).alias("state"), F.col(PARTY).alias("party"))
+            .agg(F.count(F.lit(1)).alias("copies"))
+            .withColumn("copy", F.explode(F.sequence(F.lit(1).cast("long"), "copies"))))
+    counts = rows.where(sample_flag(seed, fraction)).groupBy("state").agg(
         F.count(F.lit(1)).alias("sampled"),
-        F.count(F.when(F.col(PARTY) == "Democrat", 1)).alias("dem"))
+        F.count(F.when(F.col("party") == "Democrat", 1)).alias("dem"))
     share = F.col("dem") / F.col("sampled")
     return counts.select("state", "sampled", share.alias("dem_share"),
                          F.sqrt(share * (1 - share) / F.col("sampled")).alias("std_error"))
@@ -105,23 +105,30 @@ def outlier_polling_places(ballots: DataFrame, min_ballots: int = 30,
 
 
 # ------------------------------------------------------------------ raking
-RAKE_ITERATIONS = 25
+RAKE_TOLERANCE = 1e-9       # largest relative change of a weight in the last round
+RAKE_ROUNDS = 100_000       # more than that means that the fit doesn't settle
 
 
-def _rake(pdf: pd.DataFrame, gender_target: dict, band_target: dict,
-          iterations: int = RAKE_ITERATIONS) -> pd.DataFrame:
-    """Iterative proportional fitting of one state's (gender, band) cells."""
+def _rake(pdf: pd.DataFrame, gender_target: dict, band_target: dict) -> pd.DataFrame:
+    """Iterative proportional fitting of one state's (gender, band) cells, until no
+    weight changes any more."""
     cells = pdf.groupby(["g", "band"], as_index=False)["k"].sum()
-    cells["w"] = 1.0
-    total = cells["k"].sum()
-    for _ in range(iterations):
-        before = cells["w"].to_numpy().copy()
-        for col, target in (("g", gender_target), ("band", band_target)):
-            mass = (cells["w"] * cells["k"]).groupby(cells[col]).transform("sum")
-            goal = cells[col].map(target).fillna(0.0) * total
-            cells["w"] = np.where(mass > 0, cells["w"] * goal / mass.where(mass > 0, 1.0), 0.0)
-        if np.allclose(before, cells["w"].to_numpy(), rtol=1e-10, atol=1e-12):
+    k = cells["k"].to_numpy(float)
+    margins = []
+    for col, target in (("g", gender_target), ("band", band_target)):
+        codes, names = pd.factorize(cells[col])
+        margins.append((codes, np.array([target.get(n, 0.0) for n in names]) * k.sum()))
+    w = np.ones(len(cells))
+    for _ in range(RAKE_ROUNDS):
+        before = w
+        for codes, goal in margins:
+            mass = np.bincount(codes, w * k)
+            w = w * np.where(mass > 0, goal / np.where(mass > 0, mass, 1.0), 0.0)[codes]
+        if np.allclose(before, w, rtol=RAKE_TOLERANCE, atol=1e-12):
             break
+    else:
+        raise RuntimeError(f"raking doesn't settle in state {pdf['state'].iloc[0]!r}")
+    cells["w"] = w
     out = pdf.merge(cells[["g", "band", "w"]], on=["g", "band"])
     out["weighted"] = out["w"] * out["k"]
     res = out.groupby("party", dropna=False, as_index=False).agg(

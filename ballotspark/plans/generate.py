@@ -33,6 +33,7 @@ ELECTION_YEAR = "2023"
 VOTING_DATE = "2023-06-06"
 ID_MULTIPLIER = 387420489  # 3**18, coprime to 10**9: ids are distinct below 10**9 rows
 ID_SPACE = 1_000_000_000
+BATCH_IDS = 100_000     # voter numbers set aside for each batch
 _HASH_RANGE = 1 << 31
 
 
@@ -47,9 +48,9 @@ def draw_category(seed: int, field: str, n: Column, values: list[str]) -> Column
     return F.element_at(arr, (F.pmod(_u(seed, field, n), F.lit(len(values))) + 1).cast("int"))
 
 
-def unique_voter_id(n: Column, id_offset: int = 0) -> Column:
-    """Distinct decimal voter number of at most 9 digits for row ``n``."""
-    return F.pmod((n + F.lit(id_offset)) * F.lit(ID_MULTIPLIER), F.lit(ID_SPACE)).cast("string")
+def unique_voter_id(n: Column) -> Column:
+    """Distinct decimal voter number of at most 9 digits for row ``n`` of all batches."""
+    return F.pmod(n * F.lit(ID_MULTIPLIER), F.lit(ID_SPACE)).cast("string")
 
 
 def draw_birth_date(seed: int, n: Column, on_date: Column) -> Column:
@@ -98,15 +99,20 @@ def _voting_time(seed: int, n: Column, on_date: Column) -> Column:
 
 def generate_ballots(states: DataFrame, per_state: int = 60, seed: int = 42,
                      id_offset: int = 0, odds: DataFrame | None = None,
-                     voting_date: str = VOTING_DATE) -> DataFrame:
+                     voting_date: str = VOTING_DATE, batch_ids: int = BATCH_IDS) -> DataFrame:
     """``per_state`` ballots for every state in ``states`` (a ``state`` column),
     flattened without ``_id``.
 
-    ``id_offset`` should be the number of ballots generated in earlier
-    batches, so appended batches never share a voter number.
+    Batches with different ``id_offset`` share no voter number: each has ``batch_ids``
+    numbers of its own.  A batch with more ballots than that, or beyond the nine
+    digits of a voter number, raises an error before anything is made; pass a
+    larger ``batch_ids``, the same for all batches, to make larger ones.
     """
+    wanted = per_state * states.where("state is not null").select("state").distinct().count()
+    if id_offset < 0 or wanted > batch_ids or (id_offset + 1) * batch_ids > ID_SPACE:
+        raise ValueError(f"batch {id_offset} of {wanted} ballots doesn't fit {batch_ids} of {ID_SPACE} voter numbers")
     rows = expand_states(states, per_state)
-    n = F.col("n")
+    n = F.col("n") + F.lit(id_offset * batch_ids)
     p_rep = F.lit(0.5)
     if odds is not None:
         rows = rows.join(bounded_broadcast(odds.select("state", "p_republican")), "state", "left")
@@ -125,7 +131,7 @@ def generate_ballots(states: DataFrame, per_state: int = 60, seed: int = 42,
         draw_category(seed, "place_city", n, CITY_PARTS), F.lit("ton"))
     party = draw_weighted_party(seed, n, p_rep)
     return rows.select(
-        unique_voter_id(n, id_offset).alias("voter_id"),
+        unique_voter_id(n).alias("voter_id"),
         _voting_time(seed, n, day).alias("voting_time"),
         draw_category(seed, "first", n, FIRST_NAMES).alias("first_name"),
         draw_category(seed, "last", n, LAST_NAMES).alias("last_name"),
@@ -136,7 +142,7 @@ def generate_ballots(states: DataFrame, per_state: int = 60, seed: int = 42,
         F.lit(ELECTION_TYPE).alias("election_type"), F.lit(ELECTION_YEAR).alias("election_year"),
         F.lit("Yes").alias("vote_valid"), party.alias("party"),
         # Store document id: 24 hex digits from the batch-wide row number.
-        F.lpad(F.hex(n + F.lit(id_offset)), 24, "0").alias("_id"))
+        F.lpad(F.hex(n), 24, "0").alias("_id"))
 
 
 def nest_generated(flat: DataFrame) -> DataFrame:

@@ -218,7 +218,24 @@ def ballot_count_rollup(ballots: DataFrame) -> DataFrame:
                       F.col(PARTY).alias("party"))
               .agg(F.count(F.lit(1)).alias("ballots"), F.grouping_id().alias("gid")))
     level = (F.lit(3) - F.bit_count(F.col("gid"))).cast("int")
-    return rolled.select(level.alias("level"), "state", "gender", "party", "ballots")
+    levels = rolled.select(level.alias("level"), "state", "gender", "party", "ballots")
+    # A rollup of no rows has no total; the overall count is then 0.
+    total = ballots.sparkSession.range(1).select(F.lit(0).alias("level"))
+    return (total.join(levels.where("level = 0").drop("level"), F.lit(True), "left")
+            .select("level", "state", "gender", "party", F.coalesce("ballots", F.lit(0)).alias("ballots"))
+            .union(levels.where("level > 0")))
+
+
+def turnout_by_state(ballots: DataFrame, registered: DataFrame) -> DataFrame:
+    """Valid ballots of each registered state as a percentage of its voters on the roll;
+    a state without ballots has 0, one without voters NULL."""
+    counts = (ballots.where(is_valid()).groupBy(F.col(STATE).alias("state"))
+              .agg(F.count(F.lit(1)).alias("valid_ballots")))
+    cast = F.coalesce("valid_ballots", F.lit(0))
+    return (registered.select("state", "registered").join(counts, "state", "left")
+            .select("state", cast.alias("valid_ballots"), "registered",
+                    F.try_divide(cast.cast("double"), F.col("registered").cast("double")).alias("share"))
+            .select("state", "valid_ballots", "registered", (F.col("share") * 100).alias("turnout")))
 
 
 # Reference SQL (DuckDB) over the same tables, used by the tests.
@@ -235,6 +252,13 @@ SELECT state, party, votes::BIGINT AS votes, total_votes::BIGINT AS total_votes,
 FROM r WHERE rn = 1
 """
 
+TURNOUT_BY_STATE_SQL = """
+SELECT r.state, count(b._id)::BIGINT AS valid_ballots, r.registered,
+       count(b._id)::DOUBLE / nullif(r.registered, 0) * 100 AS turnout
+FROM registered_voters r LEFT JOIN ballots b ON b.voter.address.state = r.state AND b.vote.vote_valid = 'Yes'
+GROUP BY r.state, r.registered
+"""
+
 VOTE_TALLY_SQL = """
 SELECT voter.address.state AS state, vote.voting_choice.party AS party, count(*)::BIGINT AS votes
 FROM ballots WHERE vote.vote_valid = 'Yes' GROUP BY ALL

@@ -36,18 +36,12 @@ def scan_documents(spark: SparkSession, location: str, fmt: str = "parquet",
                    schema: StructType | None = BALLOT_SCHEMA, **options) -> DataFrame:
     """Full scan of a nested ballot document collection.
 
-    With the declared schema, Parquet scans read only the leaves a query uses.
+    With the declared schema, Parquet scans read only the leaves a query uses, stored
+    fields that it lacks are ignored, and fields that a file lacks are NULL.
     ``schema=None`` lets Spark infer it (JSON only; slow on large inputs).
     """
     reader = spark.read.format(fmt).options(**options)
-    if schema is not None and fmt != "parquet":
-        reader = reader.schema(schema)
-    df = reader.load(location)
-    if schema is not None and fmt == "parquet":
-        # Parquet carries its own schema; select the declared columns so that
-        # extra stored fields never leak into results.
-        df = df.select([c.name for c in schema.fields])
-    return df
+    return (reader if schema is None else reader.schema(schema)).load(location)
 
 
 def read_ballots(spark: SparkSession, root: str) -> DataFrame:

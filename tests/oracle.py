@@ -5,7 +5,8 @@ from __future__ import annotations
 import math
 import os
 
-TABLES = ["ballots", "ballot_feed", "electors", "state_codes", "party_odds", "recipients"]
+TABLES = ["ballots", "ballot_feed", "electors", "state_codes", "party_odds", "recipients",
+          "registered_voters"]
 
 
 def duck(root: str):

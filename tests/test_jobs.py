@@ -66,5 +66,5 @@ def test_electoral_college_report_writes_all_outputs(spark, scratch):
     assert sum(r.electors for r in totals.collect()) <= 538
     outbox = spark.read.parquet(scratch + "/notification_outbox")
     bulletin = spark.read.parquet(scratch + "/results_bulletin").first()
-    assert outbox.count() == 13
+    assert outbox.count() == 14
     assert {r.body for r in outbox.collect()} == {bulletin.body}
