@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from ballotspark.functions.ballot import is_valid
 from ballotspark.functions.dates import age_band, voter_age
 from ballotspark.operators.lookup import bounded_broadcast
+from ballotspark.operators.reuse import materialize
 from ballotspark.schema import GENDER, LOCATION, PARTY, STATE, VOTER_ID
 
 
@@ -180,61 +181,48 @@ def model_frame(ballots: DataFrame) -> DataFrame:
             .select("_id",
                     F.coalesce(F.col(STATE), F.lit("∅")).alias("state_f"),
                     F.coalesce(F.col(GENDER), F.lit("∅")).alias("gender_f"),
-                    age_band(voter_age()).alias("band_f"),
+                    F.coalesce(voter_age(), F.lit(-1)).cast("int").alias("age_f"),
                     (party == "Democrat").cast("double").alias("label"))
             .dropDuplicates(["_id"])
             .withColumn("holdout", holdout_flag()))
 
 
-def _log_loss(p: F.Column, y: F.Column) -> F.Column:
-    eps = 1e-12
-    q = F.least(F.greatest(p, F.lit(eps)), F.lit(1 - eps))
-    return -(y * F.log(q) + (1 - y) * F.log(1 - q))
+STATE_PRIOR = 50.0      # ballots at the national rate that every state starts with
 
 
-def vote_choice_model(ballots: DataFrame, reg: float = 0.01) -> DataFrame:
-    """P(Democrat) for every two-party ballot from state, gender and age band.
+def vote_choice_model(ballots: DataFrame, reg: float = 1e-3) -> DataFrame:
+    """P(Democrat) for every two-party ballot from state, gender and age.
 
-    A logistic regression (Spark MLlib) is fit on the training ballots; on a
-    validation slice of the training data it must beat the state-only model
-    (each state's training Democrat fraction), otherwise the state-only model
-    is used.  Held-out ballots (id ending in 0 or 1) are scored, never trained on.
+    A logistic regression (Spark MLlib) on the state's log-odds, gender and age.  The
+    log-odds are drawn towards the national ones by ``STATE_PRIOR`` ballots, so rare
+    spellings of a state don't mislead.  Ballots that agree in all three features are
+    counted first and the model is fitted on those counts.  Held-out ballots (id ending
+    in 0 or 1) are scored, never trained on.  Without training ballots all score 0.5.
     """
-    from pyspark.ml import Pipeline
     from pyspark.ml.classification import LogisticRegression
-    from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+    from pyspark.ml.feature import VectorAssembler
     from pyspark.ml.functions import vector_to_array
 
+    keys = ["state_f", "gender_f", "age_f"]
     data = model_frame(ballots)
-    train = data.where(~F.col("holdout"))
-    state_rate = train.groupBy("state_f").agg(F.avg("label").alias("state_p"))
-    overall = train.agg(F.avg("label")).scalar()
-    baseline = (data.join(state_rate, "state_f", "left")
-                .withColumn("state_p", F.coalesce("state_p", overall, F.lit(0.5))))
-
-    fit_part = train.where(F.pmod(F.xxhash64("_id"), F.lit(10)) != 0)
-    check_part = train.where(F.pmod(F.xxhash64("_id"), F.lit(10)) == 0)
-    cats = ["state_f", "gender_f", "band_f"]
-    stages = [StringIndexer(inputCol=c, outputCol=c + "_i", handleInvalid="keep") for c in cats]
-    stages.append(OneHotEncoder(inputCols=[c + "_i" for c in cats],
-                                outputCols=[c + "_v" for c in cats], handleInvalid="keep"))
-    stages.append(VectorAssembler(inputCols=[c + "_v" for c in cats], outputCol="features"))
-    stages.append(LogisticRegression(featuresCol="features", labelCol="label",
-                                     regParam=reg, elasticNetParam=0.0, maxIter=50))
-    model = Pipeline(stages=stages).fit(fit_part)
-
-    def scored(df: DataFrame) -> DataFrame:
-        return model.transform(df).withColumn("p_model", vector_to_array("probability")[1])
-
-    fit_rate = fit_part.groupBy("state_f").agg(F.avg("label").alias("fit_p"))
-    check = scored(check_part).join(fit_rate, "state_f", "left").withColumn(
-        "fit_p", F.coalesce("fit_p", F.lit(overall)))
-    losses = check.agg(F.avg(_log_loss(F.col("p_model"), F.col("label"))).alias("m"),
-                       F.avg(_log_loss(F.col("fit_p"), F.col("label"))).alias("b")).first()
-    use_model = losses is not None and losses["m"] is not None and losses["m"] < losses["b"]
-    if use_model:
-        return scored(baseline).select("_id", F.col("p_model").alias("p_democrat"))
-    return baseline.select("_id", F.col("state_p").alias("p_democrat"))
+    train = F.when(~F.col("holdout"), 1)
+    cells = materialize(data.groupBy(*keys).agg(F.count(train).alias("n"),
+                                                F.coalesce(F.sum(train * F.col("label")), F.lit(0.0)).alias("dem")))
+    n, dem = cells.agg(F.sum("n"), F.sum("dem")).first()
+    if not n:
+        return data.select("_id", F.lit(0.5).alias("p_democrat"))
+    state, rate = Window.partitionBy("state_f"), (dem + 0.5) / (n + 1)
+    won = F.sum("dem").over(state) + STATE_PRIOR * rate
+    lost = F.sum(F.col("n") - F.col("dem")).over(state) + STATE_PRIOR * (1 - rate)
+    features = {"state_odds": F.log(won / lost), "female": (F.col("gender_f") == "Female").cast("double"),
+                "male": (F.col("gender_f") == "Male").cast("double"), "no_age": (F.col("age_f") < 0).cast("double"),
+                "age": F.when(F.col("age_f").between(0, 120), F.col("age_f") / 100).otherwise(0.0)}
+    cells = VectorAssembler(inputCols=list(features), outputCol="features").transform(cells.withColumns(features))
+    votes = cells.select("features", F.lit(1.0).alias("label"), F.col("dem").alias("weight")).union(
+        cells.select("features", F.lit(0.0), F.col("n") - F.col("dem"))).where("weight > 0")
+    model = LogisticRegression(weightCol="weight", regParam=reg).fit(votes)
+    scores = model.transform(cells).select(*keys, vector_to_array("probability")[1].alias("p_democrat"))
+    return data.join(bounded_broadcast(scores), keys).select("_id", "p_democrat")
 
 
 # Reference SQL (DuckDB).
