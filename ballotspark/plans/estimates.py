@@ -93,10 +93,8 @@ def outlier_polling_places(ballots: DataFrame, min_ballots: int = 30,
     places = (ballots.where(is_valid() & F.col(STATE).isNotNull() & F.col(LOCATION).isNotNull())
               .groupBy(F.col(STATE).alias("state"), F.col(LOCATION).alias("voting_location"))
               .agg(F.count(F.lit(1)).alias("ballots"), F.sum(dem).alias("dem")))
-    w = Window.partitionBy("state")
-    p = F.sum("dem").over(w) / F.sum("ballots").over(w)
-    scored = (places.withColumn("state_dem_share", p)
-              .where(F.col("ballots") >= min_ballots)
+    states = places.groupBy("state").agg((F.sum("dem") / F.sum("ballots")).alias("state_dem_share"))
+    scored = (places.where(F.col("ballots") >= min_ballots).join(states, "state")
               .withColumn("dem_share", F.col("dem") / F.col("ballots")))
     sp = F.col("state_dem_share")
     z = F.when((sp > 0) & (sp < 1), (F.col("dem_share") - sp)

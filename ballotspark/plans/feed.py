@@ -49,18 +49,21 @@ def feed_source_health(feed: DataFrame, threshold: int = LATE_SECONDS) -> DataFr
               .withColumn("delay", F.when(F.col("usable"), (
                   F.unix_micros(F.col("received_at"))
                   - utc_micros(parse_payload("payload")["voting_time"])) / F.lit(1e6))))
-    # First delivery of each payload: an aggregation keyed by the payload.
-    first = (feed.where(F.col("payload").isNotNull()).groupBy("payload")
-             .agg(F.min("feed_offset").alias("first_offset")))
-    marked = parsed.join(first, "payload", "left")
-    redelivered = F.col("first_offset").isNotNull() & (F.col("feed_offset") > F.col("first_offset"))
-    return marked.groupBy("source_system").agg(
+    totals = parsed.groupBy("source_system").agg(
         F.count(F.lit(1)).alias("records"),
         F.count(F.when(~F.col("usable"), 1)).alias("unusable"),
-        F.count(F.when(redelivered, 1)).alias("redelivered"),
+        F.count("payload").alias("payloads"),
         F.count(F.when(F.col("delay") > threshold, 1)).alias("late"),
         F.min("received_at").alias("first_received"),
         F.max("received_at").alias("last_received"))
+    # Every delivery that isn't its payload's first is a re-delivery.
+    first = (feed.where(F.col("payload").isNotNull()).groupBy("payload")
+             .agg(F.min_by(F.struct("source_system"), F.col("feed_offset")).alias("first"))
+             .groupBy(F.col("first.source_system").alias("first_source")).agg(F.count(F.lit(1)).alias("firsts")))
+    return (totals.join(first, F.col("source_system").eqNullSafe(F.col("first_source")), "left")
+            .select("source_system", "records", "unusable",
+                    (F.col("payloads") - F.coalesce("firsts", F.lit(0))).alias("redelivered"),
+                    "late", "first_received", "last_received"))
 
 
 def stored_documents(ballots: DataFrame) -> DataFrame:

@@ -33,11 +33,12 @@ def dedup_ballots(ballots: DataFrame) -> DataFrame:
 def duplicate_documents(ballots: DataFrame) -> DataFrame:
     """Document ids stored more than once, their copy count and whether all
     copies are equal in every column (NULLs equal)."""
+    # The ids alone are counted first, so only repeated documents are read whole.
+    repeated = (ballots.groupBy(F.col("_id").alias("repeated_id")).agg(F.count(F.lit(1)).alias("copies"))
+                .where(F.col("copies") >= 2))
     doc = F.to_json(F.struct(*ballots.columns), {"ignoreNullFields": "false"})
-    return (ballots.groupBy("_id").agg(
-        F.count(F.lit(1)).alias("copies"),
-        (F.min(doc) == F.max(doc)).alias("identical"))
-        .where(F.col("copies") >= 2))
+    return (ballots.join(bounded_broadcast(repeated, 1_000_000), F.col("_id").eqNullSafe(F.col("repeated_id")))
+            .groupBy("_id", "copies").agg((F.min(doc) == F.max(doc)).alias("identical")))
 
 
 def _documents(ballots: DataFrame, fields: dict[str, str]) -> DataFrame:
@@ -165,7 +166,7 @@ def electors_check(electors: DataFrame, state_codes: DataFrame) -> DataFrame:
     per_state = electors.groupBy("state").agg(F.count(F.lit(1)).alias("n"))
     repeated = per_state.agg(F.coalesce(F.sum(F.when(F.col("n") > 1, F.col("n"))), F.lit(0))).scalar()
     names = state_codes.select(F.col("state").alias("_code_state")).dropDuplicates()
-    unknown = electors.join(F.broadcast(names), F.col("state") == F.col("_code_state"), "left_anti") \
+    unknown = electors.join(bounded_broadcast(names), F.col("state") == F.col("_code_state"), "left_anti") \
                       .agg(F.count(F.lit(1))).scalar()
     summary = electors.agg(
         F.count(F.lit(1)).alias("rows"),
