@@ -59,7 +59,8 @@ def prototypes(counts: np.ndarray, seed: int = 5) -> np.ndarray:
     shares = np.sqrt(counts / np.maximum(counts.sum(axis=1, keepdims=True), 1))
     bundles = [np.einsum("pc,pd,cd->d", s.reshape(-1, LETTERS), pairs, letters, optimize=True) for s in shares]
     bundles = [b / max(np.linalg.norm(b), 1e-9) for b in bundles]
-    return np.stack([((pairs * b) @ letters.T).reshape(-1) for b in bundles], axis=1).astype(np.float32) / np.float32(DIMENSIONS ** 0.5)
+    table = np.stack([((pairs * b) @ letters.T).reshape(-1) for b in bundles], axis=1)
+    return table.astype(np.float32) / np.float32(DIMENSIONS ** 0.5)
 
 
 def fit_languages(docs: DataFrame, most: int = SAMPLE_ROWS) -> tuple[list[str], np.ndarray]:

@@ -27,7 +27,7 @@ TOKEN = re.compile(r"\w+")
 STEM = 4                # letters that words share a prior by
 PRIOR = 8.0             # documents that the prior counts as
 DRIFT = 0.7             # taken off each token, so that neutral text falls
-SCHEMA = ("score double, passages array<struct<start:int, end:int, score:double>>")
+SCHEMA = "score double, passages array<struct<start:int, end:int, score:double>>"
 
 
 def maximal_segments(values: np.ndarray) -> list[tuple[int, int, float]]:
@@ -97,7 +97,10 @@ def _token_scores(texts: DataFrame) -> tuple[dict[str, float], dict[str, float],
     words = counts.toPandas()
     words["stem"] = words.word.str[:STEM]
     stems = words.groupby("stem")[["toxic", "all"]].sum()
-    odds = lambda share: np.log(share / (1 - share)) - math.log(base / (1 - base))     # noqa: E731
+
+    def odds(share):
+        return np.log(share / (1 - share)) - math.log(base / (1 - base))
+
     share = (stems.toxic + PRIOR * base) / (stems["all"] + PRIOR)
     stem_scores = odds(share)
     prior = share.loc[words.stem].to_numpy()

@@ -161,7 +161,8 @@ def visible_text(page: str | None) -> str:
 
 
 def page_texts(pages: DataFrame) -> DataFrame:
-    """``page_id``, ``url`` and ``text`` per page.  ``pages`` needs ``page_id``, ``url`` and ``html``; other columns are ignored."""
+    """``page_id``, ``url`` and ``text`` per page.  ``pages`` needs ``page_id``, ``url`` and ``html``; other
+    columns are ignored."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
             yield pd.DataFrame({"page_id": rows.page_id, "url": rows.url, "text": [visible_text(h) for h in rows.html]})
