@@ -14,14 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ballotspark.operators import flatten
-from ballotspark.plans import demographics, electoral, publish, quality, results, storage, timeline
+from ballotspark.plans import ballot_store, demographics, electoral, publish, quality, results, storage, timeline
 from ballotspark.plans import estimates
 from ballotspark.plans import feed as feed_plans
 from ballotspark.plans import generate as gen
 from ballotspark.operators.reuse import materialize
 from ballotspark.session import fresh_folder
 from ballotspark.sources.sinks import append_table, overwrite_table
-from ballotspark.sources.tables import read_ballots, read_feed, read_table
+from ballotspark.sources.tables import read_ballots, read_feed, read_if_written, read_table
 
 
 def _out(spark: SparkSession, out: str | None, kind: str) -> str:
@@ -466,21 +466,39 @@ def feed_correction_audit(spark: SparkSession, root: str) -> DataFrame:
 
 
 def upsert_feed_corrections(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Merge the feed into the ballot store by document id; writes the merged
-    store (flat) and returns it."""
-    merged = feed_plans.upsert_feed_corrections(read_ballots(spark, root), read_feed(spark, root))
-    return overwrite_table(merged, _out(spark, out, "upsert") + "/ballots_merged")
+    """Merge the feed into the updatable ballot store by document id and return the
+    store, flattened.  The first run creates the store from the ballots; later runs
+    replace only the parts that the feed touches."""
+    path = _out(spark, out, "upsert") + "/ballot_store"
+    if ballot_store.read_store(spark, path).isEmpty():
+        ballot_store.create_store(read_ballots(spark, root), path)
+    ballot_store.merge_documents(ballot_store.latest_documents(read_feed(spark, root)), path)
+    return flatten.flatten_all(ballot_store.read_store(spark, path))
 
 
 def merge_feed_into_tally(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Keep a stored tally current: write the tally of the store once, then
-    apply only the feed's changes to it and write the updated version."""
-    folder = _out(spark, out, "tally")
+    """Keep the stored table ``vote_tally`` current from the feed.
+
+    The first run counts the ballots.  The table notes the last feed offset it
+    includes, so each run applies only later records and a rerun changes nothing.
+    """
+    path = _out(spark, out, "tally") + "/vote_tally"
     ballots, feed = read_ballots(spark, root), read_feed(spark, root)
-    base = overwrite_table(feed_plans.tally_documents(feed_plans.stored_documents(ballots)),
-                           folder + "/tally_v0")
-    return overwrite_table(feed_plans.merge_feed_into_tally(ballots, feed, base),
-                           folder + "/tally_v1")
+    stored = read_if_written(spark, path, "state string, party string, votes long, through_offset long")
+    known = stored.agg(F.max("through_offset")).first()[0]
+    if known is None:
+        known, tally = -1, feed_plans.tally_documents(feed_plans.stored_documents(ballots))
+    else:
+        tally = stored.select("state", "party", "votes")
+    newest = feed.agg(F.max("feed_offset")).first()[0]
+    if known == -1 or (newest is not None and newest > known):
+        # Records that arrive while this runs are left to the next run.
+        changes = feed_plans.tally_changes(ballots, feed.where(F.col("feed_offset") <= F.lit(newest)), known)
+        updated = feed_plans.apply_tally_changes(tally, changes)
+        # Computed in full before the table it is read from is replaced.
+        stored = overwrite_table(materialize(updated.withColumn(
+            "through_offset", F.lit(newest if newest is not None else known).cast("long"))), path)
+    return stored.where(F.col("votes") > 0).select("state", "party", "votes")
 
 
 # -------------------------------------------------------------- estimates

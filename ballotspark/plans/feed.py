@@ -10,6 +10,7 @@ store and the feed, so no join has to fit a hot document on one side.
 from __future__ import annotations
 
 import json
+from collections import Counter
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -21,7 +22,8 @@ from ballotspark.operators.feed import (
     is_json_object, latest_versions, object_records, parsed_records, parse_payload,
 )
 from ballotspark.operators.flatten import flatten_all
-from ballotspark.schema import FLAT_FIELDS
+from ballotspark.operators.lookup import bounded_broadcast
+from ballotspark.schema import FLAT_FIELDS, PARTY, STATE, VALIDITY
 
 FLAT = list(FLAT_FIELDS)
 LATE_SECONDS = 3600
@@ -85,11 +87,6 @@ def current_documents(ballots: DataFrame, feed: DataFrame, strict: bool = True)
     return merged.select("_id", *[F.col(f"r.{c}").alias(c) for c in rest])
 
 
-def upsert_feed_corrections(ballots: DataFrame, feed: DataFrame) -> DataFrame:
-    """The ballot store with feed corrections applied and new ballots added."""
-    return current_documents(ballots, feed)
-
-
 def feed_correction_audit(ballots: DataFrame, feed: DataFrame) -> DataFrame:
     """Stored ballots whose validity or party the latest feed record changed."""
     latest = latest_versions(object_records(feed)).select(
@@ -104,37 +101,40 @@ def feed_correction_audit(ballots: DataFrame, feed: DataFrame) -> DataFrame:
                                         "stored_party", "new_party")
 
 
-def tally_documents(docs: DataFrame, sign: int = 1) -> DataFrame:
-    """Valid flat documents counted per (state, party), times ``sign``."""
+def tally_documents(docs: DataFrame) -> DataFrame:
+    """Valid flat documents counted per (state, party)."""
     return (docs.where(is_valid(F.col("vote_valid")))
-            .groupBy("state", "party").agg((F.count(F.lit(1)) * sign).alias("votes")))
-
+            .groupBy("state", "party").agg(F.count(F.lit(1)).alias("votes")))
 
-def tally_changes(ballots: DataFrame, feed: DataFrame) -> DataFrame:
-    """The change to the stored valid-vote tally caused by the feed: for each
-    fed document, minus its stored version (if any) plus its latest version."""
-    latest = latest_versions(object_records(feed)).select(*FLAT)
-    stored = stored_documents(ballots)
-    replaced = stored.join(latest.select("_id"), "_id", "left_semi")
-    return tally_documents(replaced, -1).unionByName(tally_documents(latest, 1)) \
-        .groupBy("state", "party").agg(F.sum("votes").alias("votes"))
 
+def tally_changes(ballots: DataFrame, feed: DataFrame, through: int = -1) -> DataFrame:
+    """What the feed records after offset ``through`` change in the valid-vote tally.
 
-def apply_tally_changes(tally: DataFrame, changes: DataFrame) -> DataFrame:
-    """Add changes to a (state, party, votes) tally; keep pairs with votes > 0."""
-    return (tally.unionByName(changes).groupBy("state", "party")
-            .agg(F.sum("votes").alias("votes")).where(F.col("votes") > 0))
-
+    For each document they touch, its latest version counts 1 and the version it
+    replaces -1: the latest earlier feed record, else the stored ballot.
+    """
+    version = F.struct("state", "party", "vote_valid")
+    touched = (object_records(feed).where(F.col("_id").isNotNull()).groupBy("_id").agg(
+        F.max("feed_offset").alias("newest"),
+        F.max_by(version, F.col("feed_offset")).alias("new"),
+        F.max_by(version, F.when(F.col("feed_offset") <= through, F.col("feed_offset"))).alias("old"))
+        .where(F.col("newest") > through))
+    fed = touched.select(F.explode(F.array(
+        F.struct(F.lit(1).alias("sign"), F.col("new").alias("doc")),
+        F.struct(F.lit(-1).alias("sign"), F.col("old").alias("doc")))).alias("c")).select("c.sign", "c.doc.*")
+    # Only the stored ballots that the feed touches are looked up, then freed of copies.
+    ids = bounded_broadcast(touched.where(F.col("old").isNull()).select("_id"))
+    stored = (ballots.select("_id", F.col(STATE).alias("state"), F.col(PARTY).alias("party"),
+                             F.col(VALIDITY).alias("vote_valid"))
+              .join(ids, "_id", "left_semi").dropDuplicates(["_id"]))
+    both = fed.unionByName(stored.select(F.lit(-1).alias("sign"), "state", "party", "vote_valid"))
+    return (both.where(is_valid("vote_valid")).groupBy("state", "party")
+            .agg(F.sum("sign").alias("votes")))
 
-def merge_feed_into_tally(ballots: DataFrame, feed: DataFrame,
-                          tally: DataFrame | None = None) -> DataFrame:
-    """The valid-vote tally of the merged store, updated incrementally.
 
-    ``tally`` is the stored tally of the de-duplicated store (computed when not
-    given); only the documents the feed touches are recounted.
-    """
-    base = tally if tally is not None else tally_documents(stored_documents(ballots))
-    return apply_tally_changes(base, tally_changes(ballots, feed))
+def apply_tally_changes(tally: DataFrame, changes: DataFrame) -> DataFrame:
+    """Add changes to a (state, party, votes) tally.  Pairs that fall to 0 votes stay."""
+    return tally.unionByName(changes).groupBy("state", "party").agg(F.sum("votes").alias("votes"))
 
 
 _KINDS = ("null", "string", "number", "boolean", "object", "array")
@@ -167,35 +167,30 @@ def _walk(obj: dict, prefix: str, out: dict) -> None:
 
 
 def _payload_paths(batches):
-    """Per valid JSON-object payload, one (path, kind) row per key path."""
+    """Per Arrow batch, how many valid JSON-object payloads hold each (path, kind)."""
     for pdf in batches:
-        paths, kinds = [], []
-        for text in pdf["payload"]:
-            if text is None:
-                continue
+        counts: Counter = Counter()
+        for text in pdf["payload"].dropna():
             try:
                 doc = json.loads(text, parse_constant=_reject_constant)
             except ValueError:
                 continue
-            if not isinstance(doc, dict):
-                continue
-            found: dict[str, str] = {}
-            _walk(doc, "", found)
-            paths.extend(found.keys())
-            kinds.extend(found.values())
-        if paths:
-            yield pd.DataFrame({"path": pd.Series(paths, dtype=object),
-                                "kind": pd.Series(kinds, dtype=object)})
+            if isinstance(doc, dict):
+                found: dict[str, str] = {}
+                _walk(doc, "", found)
+                counts.update(found.items())
+        yield pd.DataFrame([(path, kind, k) for (path, kind), k in counts.items()],
+                           columns=["path", "kind", "k"])
 
 
 def feed_payload_profile(feed: DataFrame) -> DataFrame:
     """Every key path of the payload objects and how often each JSON kind
-    occurs there.  Payloads are walked in Arrow batches (a schema-free walk
-    Spark's JSON functions cannot express); the counting is a Spark aggregation."""
-    pairs = feed.select("payload").mapInPandas(_payload_paths, "path string, kind string")
+    occurs there.  Payloads of any depth are walked in Arrow batches, which send
+    back counts rather than keys; Spark adds the counts up."""
+    pairs = feed.select("payload").mapInPandas(_payload_paths, "path string, kind string, k long")
     return pairs.groupBy("path").agg(
-        F.count(F.lit(1)).alias("present"),
-        *[F.count(F.when(F.col("kind") == k, 1)).alias(f"kind_{k}") for k in _KINDS])
+        F.sum("k").alias("present"),
+        *[F.coalesce(F.sum(F.when(F.col("kind") == k, F.col("k"))), F.lit(0)).alias(f"kind_{k}") for k in _KINDS])
 
 
 # Reference SQL (DuckDB).  A payload parses when it is a JSON object whose

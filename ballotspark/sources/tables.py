@@ -9,6 +9,10 @@ the classpath; only Parquet and JSON Lines are exercised by the tests.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from dataclasses import dataclass, field
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -27,9 +31,31 @@ def read_table(spark: SparkSession, root: str, name: str, fmt: str = "parquet")
     return spark.read.format(fmt).load(f"{root.rstrip('/')}/{name}")
 
 
-def scan_results(spark: SparkSession, root: str, name: str, fmt: str = "parquet") -> DataFrame:
-    """Read an earlier job's result table; this is how jobs chain."""
-    return read_table(spark, root, name, fmt)
+@dataclass(frozen=True)
+class StoredTable:
+    """Where a table is kept and how: any format Spark can read and write, with its options."""
+
+    location: str
+    fmt: str = "parquet"
+    options: Mapping[str, str] = field(default_factory=dict)
+
+    def read(self, spark: SparkSession, schema: StructType) -> DataFrame:
+        return scan_documents(spark, self.location, self.fmt, schema, **self.options)
+
+    def overwrite(self, rows: DataFrame) -> DataFrame:
+        """Replace the table with ``rows`` and read it back."""
+        rows.write.format(self.fmt).options(**self.options).mode("overwrite").save(self.location)
+        return self.read(rows.sparkSession, rows.schema)
+
+
+def read_if_written(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The Parquet table at ``path``; empty when nothing was written there yet."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as exc:
+        if exc.getCondition() == "PATH_NOT_FOUND":
+            return spark.createDataFrame([], schema)
+        raise
 
 
 def scan_documents(spark: SparkSession, location: str, fmt: str = "parquet",

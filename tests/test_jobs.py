@@ -8,9 +8,11 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from ballotspark import jobs
+from ballotspark.plans import ballot_store
 from ballotspark.plans import feed as feed_plans
 from ballotspark.sources.tables import read_ballots, read_feed
 from tests.conftest import data_dir
+from tests.fixtures import ballots_from
 
 
 def _content(spark, path):
@@ -40,24 +42,45 @@ def test_validation_partitions_the_input(spark, scratch):
     assert accepted.columns == read_ballots(spark, root).columns
 
 
-def test_incremental_tally_equals_recount(spark, scratch):
-    root = data_dir("odd")
-    incremental = jobs.merge_feed_into_tally(spark, root, scratch)
-    merged = feed_plans.current_documents(read_ballots(spark, root), read_feed(spark, root), strict=False)
-    recount = feed_plans.tally_documents(merged).where(F.col("votes") > 0)
-    assert Counter(tuple(r) for r in incremental.collect()) == Counter(tuple(r) for r in recount.collect())
+def _rows(df):
+    return Counter(tuple(r) for r in df.collect())
 
 
-def test_upsert_is_idempotent(spark, scratch):
-    root = data_dir("odd")
-    ballots, feed = read_ballots(spark, root), read_feed(spark, root)
-    once = feed_plans.upsert_feed_corrections(ballots, feed)
-    from ballotspark.operators.flatten import nest_ballots
-    twice = feed_plans.upsert_feed_corrections(nest_ballots(once), feed)
-    assert Counter(tuple(r) for r in once.collect()) == Counter(tuple(r) for r in twice.collect())
-    distinct_ids = ballots.select("_id").union(
-        feed_plans.parsed_records(feed).where(F.col("_id").isNotNull()).select("_id")).distinct().count()
-    assert once.count() == distinct_ids
+def _split_delivery(spark, root, scratch):
+    """Two table folders with the same ballots: one with half of the feed, one with all of it."""
+    feed = read_feed(spark, root)
+    middle = feed.agg(F.percentile_approx("feed_offset", 0.5)).first()[0]
+    for name, part in [("early", feed.where(F.col("feed_offset") <= middle)), ("full", feed)]:
+        part.write.parquet(f"{scratch}/{name}/ballot_feed.parquet")
+        read_ballots(spark, root).write.parquet(f"{scratch}/{name}/ballots.parquet")
+    return f"{scratch}/early", f"{scratch}/full"
+
+
+def test_tally_is_updated_in_place(spark, scratch):
+    early, full = _split_delivery(spark, data_dir("odd"), scratch)
+    for root in (early, full, full):
+        got = _rows(jobs.merge_feed_into_tally(spark, root, scratch))
+        merged = feed_plans.current_documents(read_ballots(spark, root), read_feed(spark, root), strict=False)
+        assert got == _rows(feed_plans.tally_documents(merged))
+
+
+def test_store_is_updated_in_place(spark, scratch):
+    early, full = _split_delivery(spark, data_dir("odd"), scratch)
+    for root in (early, full, full):
+        got = jobs.upsert_feed_corrections(spark, root, scratch)
+        assert _rows(got) == _rows(feed_plans.current_documents(read_ballots(spark, root), read_feed(spark, root)))
+
+
+def test_merge_leaves_other_parts_alone(spark, scratch):
+    path = scratch + "/store"
+    docs = ballots_from(spark, [(i, "Texas", "Democrat", "Yes", "Male", "1980-01-01") for i in range(200)])
+    ballot_store.create_store(docs, path, parts=8)
+    before = set(spark.read.parquet(path).inputFiles())
+    ballot_store.merge_documents(docs.limit(1).withColumn("voting_time", F.lit("changed")), path)
+    after = set(spark.read.parquet(path).inputFiles())
+    assert len({f.split("part=")[1].split("/")[0] for f in before - after}) == 1
+    assert ballot_store.read_store(spark, path).where("voting_time = 'changed'").count() == 1
+    assert ballot_store.read_store(spark, path).count() == 200
 
 
 def test_electoral_college_report_writes_all_outputs(spark, scratch):
