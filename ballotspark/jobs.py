@@ -13,15 +13,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ballotspark.functions.ballot import is_valid
 from ballotspark.operators import flatten
-from ballotspark.plans import ballot_store, demographics, electoral, publish, quality, results, storage, timeline
+from ballotspark.plans import ballot_store, certification, demographics, electoral, publish, quality, results, storage, timeline
 from ballotspark.plans import estimates
 from ballotspark.plans import feed as feed_plans
 from ballotspark.plans import generate as gen
 from ballotspark.operators.reuse import materialize
+from ballotspark.schema import BALLOT_SCHEMA, ELECTORS_SCHEMA, RESULTS_SCHEMA
 from ballotspark.session import fresh_folder
 from ballotspark.sources.sinks import append_table, overwrite_table
-from ballotspark.sources.tables import read_ballots, read_feed, read_if_written, read_table
+from ballotspark.sources.tables import (
+    StoredTable, read_ballots, read_feed, read_if_written, read_table, table_path,
+)
 
 
 def _out(spark: SparkSession, out: str | None, kind: str) -> str:
@@ -335,16 +339,34 @@ def attach_state_codes(spark: SparkSession, root: str, on_unknown: str = "error"
     return publish.attach_state_codes(winners, codes, on_unknown)
 
 
+def publish_results(spark: SparkSession, ballots: StoredTable, election_results: StoredTable) -> DataFrame:
+    """The results job: count the ballot store and replace the stored state results."""
+    return election_results.overwrite(results.state_winners(ballots.read(spark, BALLOT_SCHEMA)))
+
+
+def publish_elector_totals(spark: SparkSession, election_results: StoredTable, electors: StoredTable,
+                           elector_totals: StoredTable) -> DataFrame:
+    """The elector job: elector totals per party from the stored state results alone."""
+    winners = election_results.read(spark, RESULTS_SCHEMA)
+    return elector_totals.overwrite(electoral.electoral_totals(winners, electors.read(spark, ELECTORS_SCHEMA)))
+
+
 def electoral_college_report(spark: SparkSession, root: str, out: str | None = None,
                              template: str = publish.DEFAULT_TEMPLATE,
                              sender: str = publish.DEFAULT_SENDER) -> DataFrame:
     """State results -> elector totals (``election_results_out``) -> bulletin
     -> one outbox message per recipient.  Returns the elector totals."""
     folder = _out(spark, out, "electoral-college")
-    winners = overwrite_table(results.state_winners(read_ballots(spark, root)),
-                              folder + "/election_results")
-    totals = overwrite_table(electoral.electoral_totals(winners, _electors(spark, root)),
-                             folder + "/election_results_out")
+    ballots = StoredTable(table_path(root, "ballots"))
+    publish_results(spark, ballots, StoredTable(folder + "/election_results"))
+    return _elector_tables(spark, root, folder, template, sender)
+
+
+def _elector_tables(spark, root, folder, template=publish.DEFAULT_TEMPLATE, sender=publish.DEFAULT_SENDER):
+    """Totals, bulletin and outbox from the state results stored in ``folder``."""
+    totals = publish_elector_totals(
+        spark, StoredTable(folder + "/election_results"), StoredTable(table_path(root, "electors")),
+        StoredTable(folder + "/election_results_out"))
     bulletin = overwrite_table(publish.results_bulletin(totals, template), folder + "/results_bulletin")
     overwrite_table(publish.notification_outbox(bulletin, read_table(spark, root, "recipients"), sender,
                                                 with_phone_only=False),
@@ -354,15 +376,16 @@ def electoral_college_report(spark: SparkSession, root: str, out: str | None = N
 
 # ---------------------------------------------------------------- reports
 def voter_age_report(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Writes the three age tables; returns the per-(state, party) table.
+    """Writes the three age tables; returns the per-(state, party) table."""
+    return _age_tables(materialize(demographics.ballot_cells(read_ballots(spark, root))),
+                       _out(spark, out, "age-report"))
 
-    The national mean is computed once and the all-voters table reuses it.
-    """
-    folder = _out(spark, out, "age-report")
-    ballots = read_ballots(spark, root)
-    by_party = overwrite_table(demographics.avg_age_by_state_party(ballots),
+
+def _age_tables(cells: DataFrame, folder: str) -> DataFrame:
+    by_party = overwrite_table(demographics.mean_age_of_cells(cells, ["state", "party"], "average_age"),
                                folder + "/avg_age_by_state_and_party")
-    national = overwrite_table(demographics.national_avg_age(ballots), folder + "/national_avg_age")
+    national = overwrite_table(demographics.mean_age_of_cells(cells, [], "national_average_age"),
+                               folder + "/national_avg_age")
     overwrite_table(national.withColumnRenamed("national_average_age", "average_age_all_voters"),
                     folder + "/avg_age_all_voters")
     return by_party
@@ -370,23 +393,31 @@ def voter_age_report(spark: SparkSession, root: str, out: str | None = None) ->
 
 def gender_share_report(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Writes the two gender tables; returns the per-state table."""
-    folder = _out(spark, out, "gender-report")
-    ballots = read_ballots(spark, root)
-    by_state = overwrite_table(demographics.gender_share_by_state(ballots),
-                               folder + "/gender_percentages_by_state")
-    overwrite_table(demographics.gender_share_total(ballots), folder + "/gender_percentages_total")
+    return _gender_tables(materialize(demographics.ballot_cells(read_ballots(spark, root))),
+                          _out(spark, out, "gender-report"))
+
+
+def _gender_tables(cells: DataFrame, folder: str) -> DataFrame:
+    counts = demographics.gender_counts_of_cells(cells.where(F.col("state").isNotNull()), ["state"])
+    by_state = overwrite_table(demographics.gender_shares(counts), folder + "/gender_percentages_by_state")
+    overwrite_table(demographics.national_gender_shares(demographics.gender_counts_of_cells(cells, [])),
+                    folder + "/gender_percentages_total")
     return by_state
 
 
 def election_night_refresh(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Rebuild every result table under ``out``, replacing earlier contents;
-    returns one row per table with its row count after the run."""
+    returns one row per table with its row count after the run.  The ballots are
+    read once."""
     folder = _out(spark, out, "refresh")
-    state_winners(spark, root, folder)
-    voter_age_report(spark, root, folder)
-    gender_share_report(spark, root, folder)
-    electoral_college_report(spark, root, folder)
-    results_map_data(spark, root, folder)
+    cells = materialize(demographics.ballot_cells(read_ballots(spark, root)))
+    tally = (cells.where(is_valid("vote_valid") & F.col("state").isNotNull())
+             .groupBy("state", "party").agg(F.sum("n").alias("votes")))
+    winners = overwrite_table(results.winners_from_counts(tally), folder + "/election_results")
+    _age_tables(cells, folder)
+    _gender_tables(cells, folder)
+    _elector_tables(spark, root, folder)
+    overwrite_table(publish.results_map_data(winners, _state_codes(spark, root)), folder + "/results_map")
     tables = ["election_results", "avg_age_by_state_and_party", "national_avg_age",
               "avg_age_all_voters", "gender_percentages_by_state", "gender_percentages_total",
               "election_results_out", "results_bulletin", "notification_outbox", "results_map"]
@@ -394,6 +425,51 @@ def election_night_refresh(spark: SparkSession, root: str, out: str | None = Non
     return spark.createDataFrame(counts, "table_name string, rows bigint")
 
 
+# ----------------------------------------------------------- certification
+def results_update_report(spark: SparkSession, root: str, election_results: StoredTable) -> DataFrame:
+    """Count the ballots with the feed's corrections, replace the stored state results and
+    return what changed in each state since they were last published."""
+    old = election_results.read(spark, RESULTS_SCHEMA)
+    docs = feed_plans.current_documents(read_ballots(spark, root), read_feed(spark, root))
+    tally = feed_plans.tally_documents(docs.where(F.col("state").isNotNull()))
+    new = materialize(results.winners_from_counts(tally))
+    report = materialize(results.compare_results(old, new))     # read before it is replaced
+    election_results.overwrite(new)
+    return report
+
+
+def certified_results(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Certify the corrected ballots: writes ``certified_results``, ``certified_electors`` per
+    party and ``rejected_documents`` with their reasons; returns the first."""
+    folder = _out(spark, out, "certified")
+    docs = feed_plans.current_documents(read_ballots(spark, root), read_feed(spark, root))
+    classified = overwrite_table(certification.classify_documents(docs, _state_codes(spark, root)),
+                                 folder + "/classified_documents")
+    checked = overwrite_table(certification.reject_repeat_voters(classified), folder + "/checked_documents")
+    overwrite_table(checked.where(F.col("reason").isNotNull()).select("_id", "reason"),
+                    folder + "/rejected_documents")
+    certified = overwrite_table(certification.certify(checked.where(F.col("reason").isNull()),
+                                                      _electors(spark, root)), folder + "/certified_results")
+    overwrite_table(electoral.sum_electors(certified, "party"), folder + "/certified_electors")
+    return certified
+
+
+def race_call_times(spark: SparkSession, root: str) -> DataFrame:
+    """When each state, and with it the election, was decided as ballots were cast."""
+    return certification.race_call_times(read_ballots(spark, root), _electors(spark, root))
+
+
+def audit_ballot_draw(spark: SparkSession, root: str, seed: int = 2023) -> DataFrame:
+    """The random ballots to check by hand in each state."""
+    return certification.audit_ballot_draw(read_ballots(spark, root), seed)
+
+
+def anonymous_vote_release(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Votes in groups that hide every single vote, written as ``anonymous_votes``."""
+    return overwrite_table(certification.anonymous_vote_release(read_ballots(spark, root)),
+                           _out(spark, out, "release") + "/anonymous_votes")
+
+
 # ---------------------------------------------------------------- storage
 def ingest_ballot_documents(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Append the delivered ballot documents to a ballot store; return the

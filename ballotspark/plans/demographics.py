@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ballotspark.functions.ballot import is_valid, percentage
 from ballotspark.functions.dates import age_band, age_years, strict_date, voter_age
-from ballotspark.schema import BIRTH_DATE, GENDER, PARTY, STATE, VOTING_DATE
+from ballotspark.schema import BIRTH_DATE, GENDER, PARTY, STATE, VALIDITY, VOTING_DATE
 
 
 def voter_ages(ballots: DataFrame) -> DataFrame:
@@ -28,6 +28,20 @@ def with_age(ballots: DataFrame) -> DataFrame:
     return ballots.withColumn("age", voter_age())
 
 
+def ballot_cells(ballots: DataFrame) -> DataFrame:
+    """Ballots (``n``) per state, party, gender, validity flag and age: all that the result
+    tables need, so a refresh reads the ballots once."""
+    return ballots.groupBy(
+        F.col(STATE).alias("state"), F.col(PARTY).alias("party"), F.col(GENDER).alias("gender"),
+        F.col(VALIDITY).alias("vote_valid"), voter_age().alias("age")).agg(F.count(F.lit(1)).alias("n"))
+
+
+def mean_age_of_cells(cells: DataFrame, keys: list[str], name: str) -> DataFrame:
+    """Mean age over the ballots behind ``cells``, per ``keys`` or overall (one row)."""
+    known = F.sum(F.when(F.col("age").isNotNull(), F.col("n")))
+    return cells.groupBy(*keys).agg((F.sum(F.col("age") * F.col("n")) / known).alias(name))
+
+
 def mean_by_group(df: DataFrame, keys: list, value, name: str) -> DataFrame:
     """Grouped mean that skips NULLs; a group with only NULLs gives NULL."""
     return df.groupBy(*keys).agg(F.avg(value).alias(name))
@@ -82,22 +96,36 @@ def join_gender_totals(counts: DataFrame, totals: DataFrame) -> DataFrame:
     return counts.join(totals, "state")
 
 
-def gender_share_by_state(ballots: DataFrame) -> DataFrame:
-    """Count and share of each gender within each state (NULL gender counted 0)."""
-    counts = gender_counts_by_state(ballots.where(F.col(STATE).isNotNull()))
+def gender_shares(counts: DataFrame) -> DataFrame:
+    """Add each state's total and the gender's share of it to (state, gender, count) rows."""
     total = F.sum("count").over(Window.partitionBy("state"))
     return (counts.withColumn("total", total)
             .withColumn("percentage", percentage("count", "total")))
 
 
-def gender_share_total(ballots: DataFrame) -> DataFrame:
-    """Count and share of each gender over all ballots."""
-    counts = gender_counts(ballots)
-    # Window over the per-gender aggregate (one row per gender value).
+def national_gender_shares(counts: DataFrame) -> DataFrame:
+    """Add the gender's share of all ballots to (gender, count) rows."""
+    # A window over one row per gender value.
     total = F.sum("count").over(Window.partitionBy())
     return counts.withColumn("percentage", percentage(F.col("count"), total))
 
 
+def gender_counts_of_cells(cells: DataFrame, keys: list[str]) -> DataFrame:
+    """Ballots per ``keys`` and gender behind ``cells``; the NULL gender counts 0."""
+    known = F.when(F.col("gender").isNotNull(), F.col("n")).otherwise(0)
+    return cells.groupBy(*keys, "gender").agg(F.sum(known).alias("count"))
+
+
+def gender_share_by_state(ballots: DataFrame) -> DataFrame:
+    """Count and share of each gender within each state (NULL gender counted 0)."""
+    return gender_shares(gender_counts_by_state(ballots.where(F.col(STATE).isNotNull())))
+
+
+def gender_share_total(ballots: DataFrame) -> DataFrame:
+    """Count and share of each gender over all ballots."""
+    return national_gender_shares(gender_counts(ballots))
+
+
 def age_band_party_share(ballots: DataFrame) -> DataFrame:
     """Valid votes and share per party within each national age band."""
     counts = (ballots.where(is_valid())

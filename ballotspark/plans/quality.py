@@ -87,7 +87,7 @@ def state_winners_deduplicated(ballots: DataFrame) -> DataFrame:
     return winners_from_counts(counts)
 
 
-def _state_keys(state_codes: DataFrame) -> DataFrame:
+def state_keys(state_codes: DataFrame) -> DataFrame:
     names = state_codes.select(F.lower("state").alias("key"), F.col("state").alias("canonical"))
     codes = state_codes.select(F.lower("state_code").alias("key"), F.col("state").alias("canonical"))
     return names.unionByName(codes).dropDuplicates(["key"])
@@ -99,7 +99,7 @@ def normalize_state_names(ballots: DataFrame, state_codes: DataFrame) -> DataFra
     raw = ballots.groupBy(F.col(STATE).alias("raw_state")).agg(F.count(F.lit(1)).alias("ballots"))
     key = F.lower(F.regexp_replace("raw_state", EDGE_SPACE, ""))
     keyed = raw.withColumn("key", key)
-    joined = keyed.join(bounded_broadcast(_state_keys(state_codes)), "key", "left")
+    joined = keyed.join(bounded_broadcast(state_keys(state_codes)), "key", "left")
     return joined.select("raw_state", F.col("canonical").alias("state"), "ballots")
 
 

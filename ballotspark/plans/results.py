@@ -105,6 +105,19 @@ def state_winners(ballots: DataFrame) -> DataFrame:
     return winners_from_counts(state_party_counts(ballots))
 
 
+def compare_results(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Winner, votes and total of each state in two results tables side by side, and whether
+    the winner ``changed``; a side without the state is NULL and counts as a change."""
+    def side(table, name):
+        return table.select(F.col("state").alias(f"_{name}"), F.col("party").alias(f"{name}_party"),
+                            F.col("votes").alias(f"{name}_votes"), F.col("total_votes").alias(f"{name}_total"))
+    both = side(old, "old").join(side(new, "new"), F.col("_old") == F.col("_new"), "full")
+    changed = (F.col("_old").isNull() | F.col("_new").isNull()
+               | ~F.col("old_party").eqNullSafe(F.col("new_party")))
+    return both.select(F.coalesce("_old", "_new").alias("state"), "old_party", "old_votes", "old_total",
+                       "new_party", "new_votes", "new_total", changed.alias("changed"))
+
+
 def state_party_ranking(ballots: DataFrame) -> DataFrame:
     """Every party in every state with its position by votes (1 = winner)."""
     return rank_within(state_party_counts(ballots), ["state"], top_order(), "position")

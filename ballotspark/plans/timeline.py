@@ -108,6 +108,8 @@ def _replay_chunk(key: tuple, pdf: pd.DataFrame, start_pdf: pd.DataFrame) -> pd.
                          "changes": [changes], "last_leader": [last]})
 
 
+# Slices for each chunk of average size: a slice 64 times as busy as the mean fills one chunk.
+SLICES_PER_CHUNK = 64
 _CHUNK_SCHEMA = ("state string, chunk long, n long, changes long, last_leader string")
 
 
@@ -115,9 +117,9 @@ def lead_changes(ballots: DataFrame, rows_per_chunk: int = 200_000) -> DataFrame
     """Per state: ballots replayed in time order (ties by ``_id``), how many
     ballots changed the leading party, and the final leader.
 
-    Each state's time span is cut into equal-width chunks sized so that a chunk
-    holds about ``rows_per_chunk`` ballots on average (one chunk for a small
-    state), so both the number of pandas groups and their size stay bounded.
+    Each state's time span is cut into narrow slices of equal width, and slices are
+    joined into chunks of about ``rows_per_chunk`` ballots by their running count (one
+    chunk for a small state), so busy hours are spread over many pandas groups.
     """
     ts = voting_timestamp(F.col("voting_time"))
     epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
@@ -134,13 +136,19 @@ def lead_changes(ballots: DataFrame, rows_per_chunk: int = 200_000) -> DataFrame
     spans = per_second.groupBy("state").agg(
         F.sum("k").alias("n"), F.min("secs").alias("first_s"), F.max("secs").alias("last_s"))
     width = F.greatest(F.lit(1), F.ceil(
-        (F.col("last_s") - F.col("first_s") + 1) * F.lit(rows_per_chunk) / F.col("n")))
+        (F.col("last_s") - F.col("first_s") + 1) * F.lit(rows_per_chunk) / F.col("n") / SLICES_PER_CHUNK))
     spans = materialize(spans.select("state", "first_s", width.cast("long").alias("width")))
-    chunk = F.floor((F.col("secs") - F.col("first_s")) / F.col("width")).cast("long")
-    per_chunk = materialize(
-        per_second.join(bounded_broadcast(spans), "state").withColumn("chunk", chunk)
-        .groupBy("state", "chunk", "party").agg(F.sum("k").alias("k")))
-    events = events.join(bounded_broadcast(spans), "state").withColumn("chunk", chunk)
+    slice_ = F.floor((F.col("secs") - F.col("first_s")) / F.col("width")).cast("long")
+    per_slice = materialize(
+        per_second.join(bounded_broadcast(spans), "state").withColumn("slice", slice_)
+        .groupBy("state", "slice", "party").agg(F.sum("k").alias("k")))
+    earlier = F.sum("n").over(Window.partitionBy("state").orderBy("slice")) - F.col("n")
+    chunks = materialize(per_slice.groupBy("state", "slice").agg(F.sum("k").alias("n"))
+                         .select("state", "slice", F.floor(earlier / rows_per_chunk).alias("chunk")))
+    per_chunk = materialize(per_slice.join(bounded_broadcast(chunks), ["state", "slice"])
+                            .groupBy("state", "chunk", "party").agg(F.sum("k").alias("k")))
+    events = (events.join(bounded_broadcast(spans), "state").withColumn("slice", slice_)
+              .join(bounded_broadcast(chunks), ["state", "slice"]))
     # Parties of each state with their preference position (ascending, NULL last).
     positions = (per_chunk.select("state", "party").distinct()
                  .withColumn("pos", F.row_number().over(

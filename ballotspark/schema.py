@@ -80,3 +80,5 @@ FEED_SCHEMA = T.StructType([
 
 ELECTORS_SCHEMA = _struct(("state", _S), ("electors", T.LongType()))
 STATE_CODES_SCHEMA = _struct(("state", _S), ("state_code", _S))
+RESULTS_SCHEMA = _struct(("state", _S), ("party", _S), ("votes", T.LongType()),
+                         ("total_votes", T.LongType()), ("percentage", T.DoubleType()))
