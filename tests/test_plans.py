@@ -3,9 +3,11 @@ reach the Parquet scan."""
 
 from __future__ import annotations
 
-from ballotspark.plans import demographics, results
+from ballotspark.operators.reuse import materialize
+from ballotspark.plans import demographics, results, timeline
 from ballotspark.sources.tables import read_ballots
 from tests.conftest import data_dir
+from tests.fixtures import ballots_from
 
 
 def _plan(df) -> str:
@@ -45,3 +47,18 @@ def test_time_queries_ignore_the_session_time_zone(spark):
         assert runs[0] == runs[1] == runs[2]
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_busy_hours_are_spread_over_replay_chunks(spark, monkeypatch):
+    """Nine in ten ballots fall into one hour of ten."""
+    rows = [(i, "Ohio", ("Democrat", "Republican")[i % 2], "Yes", "Male", "1980-01-01", "2023-06-06",
+             f"2023-06-06 {8 + (i // 10 % 10 if i % 10 == 0 else 4):02d}:{i % 60:02d}:{i // 60 % 60:02d}") for i in range(2000)]
+    sizes = []
+
+    def store(df):
+        if {"chunk", "k"} <= set(df.columns):
+            sizes.extend(r["sum(k)"] for r in df.groupBy("state", "chunk").sum("k").collect())
+        return materialize(df)
+    monkeypatch.setattr(timeline, "materialize", store)
+    timeline.lead_changes(ballots_from(spark, rows), rows_per_chunk=100)
+    assert sum(sizes) == 2000 and max(sizes) <= 200
