@@ -8,11 +8,12 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from ballotspark import jobs
-from ballotspark.plans import ballot_store
+from ballotspark.plans import ballot_store, demographics
 from ballotspark.plans import feed as feed_plans
 from ballotspark.sources.tables import read_ballots, read_feed
 from tests.conftest import data_dir
 from tests.fixtures import ballots_from
+from tests.oracle import assert_same, duck
 
 
 def _content(spark, path):
@@ -91,3 +92,11 @@ def test_electoral_college_report_writes_all_outputs(spark, scratch):
     bulletin = spark.read.parquet(scratch + "/results_bulletin").first()
     assert outbox.count() == 14
     assert {r.body for r in outbox.collect()} == {bulletin.body}
+
+
+def test_reports_match_their_reference_sql(spark, scratch):
+    con = duck(data_dir("odd"))
+    assert_same(jobs.voter_age_report(spark, data_dir("odd"), scratch), con, demographics.AVG_AGE_BY_STATE_PARTY_SQL)
+    assert_same(jobs.gender_share_report(spark, data_dir("odd"), scratch), con, demographics.GENDER_SHARE_BY_STATE_SQL)
+    assert_same(spark.read.parquet(scratch + "/national_avg_age"), con, demographics.NATIONAL_AVG_AGE_SQL)
+    assert_same(spark.read.parquet(scratch + "/gender_percentages_total"), con, demographics.GENDER_SHARE_TOTAL_SQL)
