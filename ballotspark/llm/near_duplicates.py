@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ballotspark.llm.components import connected_components
-from ballotspark.llm.storage import cut, row_key, text_column
+from ballotspark.llm.storage import cut, row_key
 from ballotspark.llm.words import shingle_sets
 
 BANDS, ROWS = 32, 6
@@ -177,11 +177,12 @@ def _compare(rows: pa.Table, width: int, percent: int) -> pa.RecordBatch:
 
 def _by_block(rows: DataFrame, width: int, percent: int) -> DataFrame:
     """Compare the rows of every (cluster, part, other) block; blocks arrive one after
-    another, so a task holds one at a time."""
+    another, so a task holds one at a time, and of equal sets one text."""
     keys = ["cluster", "part", "other"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kept: list[pa.RecordBatch] = []
+        seen: set[int] = set()
         key = None
         for batch in batches:
             columns = np.stack([batch.column(c).to_numpy(zero_copy_only=False) for c in keys])
@@ -193,13 +194,22 @@ def _by_block(rows: DataFrame, width: int, percent: int) -> DataFrame:
                 if now != key and kept:
                     yield _compare(pa.Table.from_batches(kept), width, percent)
                     kept = []
+                if now != key:
+                    seen = set()
                 key = now
-                kept.append(batch.slice(i, j - i))
+                block = batch.slice(i, j - i)
+                fresh = []
+                for k, node in enumerate(block["digest"].to_pylist()):
+                    if node not in seen:
+                        seen.add(node)
+                        fresh.append(k)
+                if fresh:
+                    kept.append(block if len(fresh) == len(block) else block.take(pa.array(fresh)))
         if kept:
             yield _compare(pa.Table.from_batches(kept), width, percent)
 
     return (rows.select(*keys, "digest", "side", "hub", "registers", "text")
-            .repartition(*keys).sortWithinPartitions(*keys)
+            .repartition(*keys).sortWithinPartitions(*keys, F.desc("hub"))
             .mapInArrow(run, "a long, b long, settled boolean"))
 
 
@@ -208,12 +218,12 @@ def _verified(docs: DataFrame, sketches: DataFrame, width: int, percent: int) ->
     edges, met = _candidates(sketches)
     clusters = connected_components(edges).select(F.col("node").alias("digest"), F.col("component").alias("cluster"))
     size = clusters.groupBy("cluster").agg(F.count("*").alias("size"))
-    nodes = (sketches.select("digest", "doc_id", "registers").join(clusters, "digest")
-             .groupBy("digest", "cluster").agg(F.min("doc_id").alias("doc_id"), F.first("registers").alias("registers"))
+    nodes = (sketches.select("digest", "hashed", "registers").join(clusters, "digest")
+             .groupBy("digest", "cluster").agg(F.min("hashed").alias("hashed"), F.first("registers").alias("registers"))
              .join(met, "digest").join(size, "cluster")
              .withColumn("parts", F.ceil(F.col("size") / BLOCK).cast("int"))
              .withColumn("part", F.pmod(F.xxhash64("digest"), "parts").cast("int")))
-    nodes = cut(nodes.join(text_column(docs), "doc_id").drop("doc_id"))
+    nodes = cut(nodes.join(docs.select(row_key().alias("hashed"), "text"), "hashed").drop("hashed"))
     hubs = (nodes.where("parts > 1").groupBy("cluster")
             .agg(F.max(F.struct("met", "digest")).alias("top")).select("cluster", F.col("top.digest").alias("digest")))
     hubs = nodes.join(hubs, ["cluster", "digest"]).select(
@@ -241,9 +251,10 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
 
     ``docs`` needs ``doc_id`` and ``text``; other columns are ignored.  Returns per row
     ``doc_id``, ``n_shingles``, ``component_id`` (the smallest doc_id of its group),
-    ``kept`` (it is that smallest one) and ``hashed``, its row key.  A text with fewer than ``width`` words is one
+    ``kept`` (it is that smallest one), ``hashed``, its row key, and ``linked``, a number that the
+    rows of a group share.  A text with fewer than ``width`` words is one
     shingle.  A null or empty text has none, links with nothing and is kept.  A row
-    without a doc_id is never kept if its group has another.  Repeated rows all count.
+    without a doc_id links others, but is never kept if its group has another.  Repeated rows all count.
     """
     sketches = cut(sketch(docs, width))
     links = connected_components(_verified(docs, sketches, width, percent))
@@ -251,14 +262,17 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
                .join(links.withColumnRenamed("node", "digest"), "digest", "left")
                .select("digest", "least", F.coalesce("component", "digest").alias("component")))
     smallest = per_set.groupBy("component").agg(F.min("least").alias("component_id"))
-    groups = per_set.join(smallest, "component").select("digest", "component_id")
+    groups = per_set.join(smallest, "component").select("digest", "component_id", F.col("component").alias("linked"))
     return (sketches.select("doc_id", "hashed", "n_shingles", "digest").join(groups, "digest", "left")
-            .select("doc_id", "hashed", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+            .select("doc_id", "hashed", "linked", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
             .withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.col("component_id").isNull())))
 
 
 def without_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
-    """``docs`` with one document of each group; of equal rows one stays."""
-    kept = near_duplicates(docs, width, percent).where("kept").select("hashed").distinct()
+    """``docs`` with one document of each group, also where several share a doc_id or have
+    none; of equal rows one stays."""
+    alone = F.when(F.col("linked").isNull(), F.col("hashed"))
+    kept = (near_duplicates(docs, width, percent).where("kept").groupBy("linked", alone.alias("alone"))
+            .agg(F.min("hashed").alias("hashed")).select("hashed"))
     return (docs.select(F.struct("*").alias("doc"), row_key().alias("hashed")).join(kept, "hashed")
             .dropDuplicates(["hashed"]).select("doc.*"))

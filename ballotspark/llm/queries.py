@@ -53,7 +53,7 @@ def found_credentials(spark: SparkSession, root: str) -> DataFrame:
 
 def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
     """Groups of documents that share four fifths of their four-word shingles."""
-    return near_duplicates.near_duplicates(table(spark, root, "documents"), width=4).drop("hashed")
+    return near_duplicates.near_duplicates(table(spark, root, "documents"), width=4).drop("hashed", "linked")
 
 
 def document_languages(spark: SparkSession, root: str) -> DataFrame:
