@@ -20,7 +20,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ballotspark.llm.storage import text_column
+from ballotspark.llm.storage import cut, text_column
 from ballotspark.llm.training import SAMPLE_ROWS, labelled_texts
 
 TOKEN = re.compile(r"\w+")
@@ -30,6 +30,11 @@ DRIFT = 0.7             # taken off each token, so that neutral text falls
 SCHEMA = "score double, passages array<struct<start:int, end:int, score:double>>"
 
 
+def _tokens(text: str | None) -> list[str]:
+    """Words in lower case; found first, since some letters grow when lower-cased."""
+    return [t.lower() for t in TOKEN.findall(text or "")]
+
+
 def maximal_segments(values: np.ndarray) -> list[tuple[int, int, float]]:
     """``(start, end, total)`` of all maximal-scoring segments, by one pass over the
     positive values.  Each candidate remembers the nearest earlier one that starts lower."""
@@ -76,12 +81,12 @@ class ToxicityModel:
         return (sum(x[2] for x in significant) if significant else max((x[2] for x in rare), default=-least)), significant
 
     def score(self, text: str | None) -> dict:
-        tokens = TOKEN.findall((text or "").lower())
+        tokens = _tokens(text)
         evidence, segments = self.evidence(tokens)
         score = 1 / (1 + math.exp(min(50, max(-50, -(evidence - self.cutoff) / self.width))))
         passages = []
         if score >= 0.5 and segments:
-            at = [m.span() for m in TOKEN.finditer(text.lower())]
+            at = [m.span() for m in TOKEN.finditer(text)]
             passages = [{"start": at[s][0], "end": at[e - 1][1], "score": v} for s, e, v in segments]
         return {"score": score, "passages": passages}
 
@@ -128,7 +133,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, most: int = SAMPLE_ROWS) ->
     Half of them give token scores; the other half, which those scores haven't seen, sets the
     evidence that best parts toxic from clean.  Without both labels nothing is toxic.
     """
-    texts = labelled_texts(docs, labels.select("doc_id", "toxic"), "toxic", most)
+    texts = cut(labelled_texts(docs, labels.select("doc_id", "toxic"), "toxic", most))
     half = F.pmod(F.xxhash64("text"), F.lit(2))
     model = ToxicityModel()
     model.words, model.stems, values, weights = _token_scores(texts.where(half == 0))
@@ -136,7 +141,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, most: int = SAMPLE_ROWS) ->
 
     def weigh(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
-            found = [model.evidence(TOKEN.findall((t or "").lower()))[0] for t in rows.text]
+            found = [model.evidence(_tokens(t))[0] for t in rows.text]
             yield pd.DataFrame({"label": rows.label, "evidence": found})
 
     seen = texts.where(half == 1).select("text", "label").mapInPandas(weigh, "label int, evidence double").toPandas()

@@ -23,7 +23,9 @@ def bounded_sample(rows: DataFrame, most: int = SAMPLE_ROWS) -> DataFrame:
 
 def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, most: int = SAMPLE_ROWS) -> DataFrame:
     """``doc_id, text, label`` of about ``most`` labelled documents outside the held-out
-    fifth.  Of several labels for one document the largest counts; null ones don't."""
+    fifth.  Of several labels for one document the largest counts; null ones don't.  Of
+    several texts with one doc_id the first in order counts."""
     picked = bounded_sample(labels.where(F.col(label).isNotNull() & F.col("doc_id").isNotNull() & ~held_out())
                             .groupBy("doc_id").agg(F.max(label).cast("int").alias("label")), most)
-    return docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id")
+    return (docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id")
+            .groupBy("doc_id").agg(F.min("text").alias("text"), F.max("label").alias("label")))
