@@ -119,7 +119,8 @@ def lead_changes(ballots: DataFrame, rows_per_chunk: int = 200_000) -> DataFrame
 
     Each state's time span is cut into narrow slices of equal width, and slices are
     joined into chunks of about ``rows_per_chunk`` ballots by their running count (one
-    chunk for a small state), so busy hours are spread over many pandas groups.
+    chunk for a small state), so busy hours are spread over many pandas groups.  Only
+    chunks in which a rival can catch up with the leader are replayed ballot by ballot.
     """
     ts = voting_timestamp(F.col("voting_time"))
     epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
@@ -147,8 +148,6 @@ def lead_changes(ballots: DataFrame, rows_per_chunk: int = 200_000) -> DataFrame
                          .select("state", "slice", F.floor(earlier / rows_per_chunk).alias("chunk")))
     per_chunk = materialize(per_slice.join(bounded_broadcast(chunks), ["state", "slice"])
                             .groupBy("state", "chunk", "party").agg(F.sum("k").alias("k")))
-    events = (events.join(bounded_broadcast(spans), "state").withColumn("slice", slice_)
-              .join(bounded_broadcast(chunks), ["state", "slice"]))
     # Parties of each state with their preference position (ascending, NULL last).
     positions = (per_chunk.select("state", "party").distinct()
                  .withColumn("pos", F.row_number().over(
@@ -167,10 +166,21 @@ def lead_changes(ballots: DataFrame, rows_per_chunk: int = 200_000) -> DataFrame
     w = Window.partitionBy("state", "pos").orderBy("chunk").rowsBetween(
         Window.unboundedPreceding, -1)
     dense = dense.withColumn("before", F.coalesce(F.sum(F.coalesce("k", F.lit(0))).over(w), F.lit(0)))
-    starts = materialize(dense.groupBy("state", "chunk")
-              .agg(F.array_sort(F.collect_list(F.struct("pos", "before"))).alias("v"))
-              .select("state", "chunk", F.transform("v", lambda x: x["before"]).alias("start"))
-              .join(names, "state"))
+    starts = (dense.withColumn("k", F.coalesce("k", F.lit(0))).groupBy("state", "chunk")
+              .agg(F.array_sort(F.collect_list(F.struct("pos", "before", "k"))).alias("v"),
+                   F.max("before").alias("lead"), F.sum("k").alias("n")))
+    # The leader keeps at least its votes from before; who can't reach them in this chunk can't lead.
+    contenders = F.filter("v", lambda x: x["before"] + x["k"] >= F.col("lead"))
+    starts = materialize(starts.join(names, "state").select(
+        "state", "chunk", "n", F.transform("v", lambda x: x["before"]).alias("start"), "parties",
+        (F.size(contenders) == 1).alias("settled"),
+        F.get("parties", F.get(contenders, F.lit(0))["pos"] - 1).alias("leader")))
+    settled = starts.where("settled").select(
+        "state", "chunk", "n", F.lit(0).cast("long").alias("changes"), F.col("leader").alias("last_leader"))
+    starts = starts.where("NOT settled").select("state", "chunk", "parties", "start")
+    replayed = chunks.join(starts.select("state", "chunk"), ["state", "chunk"])
+    events = (events.join(bounded_broadcast(spans), "state").withColumn("slice", slice_)
+              .join(bounded_broadcast(replayed), ["state", "slice"]))
     pos_lookup = bounded_broadcast(positions.select(
         F.col("state").alias("s3"), F.col("party").alias("p3"), "pos"))
     located = events.join(pos_lookup, (F.col("state") == F.col("s3"))
@@ -183,7 +193,7 @@ def lead_changes(ballots: DataFrame, rows_per_chunk: int = 200_000) -> DataFrame
     # Fresh column identities: ``starts`` derives from the same ballots.
     starts = starts.select(*[F.col(c).alias(c) for c in starts.columns])
     per = chunk_events.cogroup(starts.groupBy("state", "chunk")).applyInPandas(
-        _replay_chunk, _CHUNK_SCHEMA)
+        _replay_chunk, _CHUNK_SCHEMA).unionByName(settled)
     last = Window.partitionBy("state").orderBy(F.col("chunk").desc())
     return (per.withColumn("_r", F.row_number().over(last))
             .groupBy("state").agg(

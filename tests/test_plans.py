@@ -62,3 +62,19 @@ def test_busy_hours_are_spread_over_replay_chunks(spark, monkeypatch):
     monkeypatch.setattr(timeline, "materialize", store)
     timeline.lead_changes(ballots_from(spark, rows), rows_per_chunk=100)
     assert sum(sizes) == 2000 and max(sizes) <= 200
+
+
+def test_only_open_chunks_are_replayed(spark, monkeypatch):
+    """One party takes the lead early and is never caught; made-up ballots, one a second."""
+    rows = [(i, "Ohio", "Republican" if i % 2 and i < 100 else "Democrat", "Yes", "Male", "1980-01-01", "2023-06-06",
+             f"2023-06-06 08:{i // 60:02d}:{i % 60:02d}") for i in range(2000)]
+    seen = spark.sparkContext.accumulator(0)
+    replay = timeline._replay_chunk
+
+    def count(key, pdf, start):
+        seen.add(len(pdf))
+        return replay(key, pdf, start)
+    monkeypatch.setattr(timeline, "_replay_chunk", count)
+    found = timeline.lead_changes(ballots_from(spark, rows), rows_per_chunk=100).collect()
+    assert [tuple(r) for r in found] == [("Ohio", 2000, 0, "Democrat")]
+    assert 0 < seen.value <= 300
