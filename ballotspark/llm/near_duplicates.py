@@ -218,11 +218,12 @@ def _verified(docs: DataFrame, sketches: DataFrame, width: int, percent: int) ->
     edges, met = _candidates(sketches)
     clusters = connected_components(edges).select(F.col("node").alias("digest"), F.col("component").alias("cluster"))
     size = clusters.groupBy("cluster").agg(F.count("*").alias("size"))
-    nodes = (sketches.select("digest", "hashed", "registers").join(clusters, "digest")
-             .groupBy("digest", "cluster").agg(F.min("hashed").alias("hashed"), F.first("registers").alias("registers"))
-             .join(met, "digest").join(size, "cluster")
+    # Copies are reduced to one row before any join, so that many of them never meet in one task.
+    nodes = (sketches.where("digest is not null").groupBy("digest").agg(F.min("hashed").alias("hashed"))
+             .join(clusters, "digest").join(met, "digest").join(size, "cluster")
              .withColumn("parts", F.ceil(F.col("size") / BLOCK).cast("int"))
              .withColumn("part", F.pmod(F.xxhash64("digest"), "parts").cast("int")))
+    nodes = nodes.join(sketches.select("hashed", "registers"), "hashed").dropDuplicates(["hashed"])
     nodes = cut(nodes.join(docs.select(row_key().alias("hashed"), "text"), "hashed").drop("hashed"))
     hubs = (nodes.where("parts > 1").groupBy("cluster")
             .agg(F.max(F.struct("met", "digest")).alias("top")).select("cluster", F.col("top.digest").alias("digest")))
