@@ -19,7 +19,9 @@ from pyspark.sql import DataFrame
 PIECE = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>?|<(/?)([A-Za-z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>?|[^<]+|<", re.S)
 ATTRIBUTE = re.compile(r"([^\s=/\"'>]+)(?:\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]*))?")
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
-RAW = {"script", "style", "textarea", "title", "noscript", "iframe"}
+# What ends the elements whose content holds no tags.
+RAW = {tag: re.compile(rf"</{tag}(?=[\s/>])", re.I) for tag in ("script", "style", "textarea", "title", "noscript", "iframe")}
+SCRIPT = re.compile(r"<!--|-->|<(/?)script(?=[\s/>])", re.I)
 UNSEEN = {"head", "script", "style", "template", "noscript", "iframe", "object", "svg", "math", "select", "textarea",
           "title", "audio", "video", "canvas", "datalist"}
 SPACED = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "ul", "ol", "dl", "table", "pre", "blockquote", "figure"}
@@ -112,17 +114,35 @@ def _close(stack: list[_Element]) -> None:
         outer.parts += own.parts
 
 
+def _raw_end(page: str, tag: str, at: int) -> int:
+    """Where the end tag of a raw element stands whose content begins at ``at``.  A script that opens inside
+    a comment of a script has an end tag of its own, which doesn't end the outer one."""
+    if tag != "script":
+        end = RAW[tag].search(page, at)
+        return end.start() if end else len(page)
+    comment = inner = False
+    while found := SCRIPT.search(page, at):
+        at = found.end()
+        if found[0] == "<!--":
+            comment, at = True, at - 2      # its dashes may end it as well
+        elif found[0] == "-->":
+            comment = inner = False
+        elif not found[1]:
+            inner = comment
+        elif inner:
+            inner = False
+        else:
+            return found.start()
+    return len(page)
+
+
 def visible_text(page: str | None) -> str:
     """All text of a page that a reader sees; empty for null."""
     stack = [_Element("", False)]
-    pieces = PIECE.finditer(page or "")
-    raw = ""
-    for piece in pieces:
+    page, at_piece = page or "", 0
+    while piece := PIECE.match(page, at_piece):
+        at_piece = piece.end()
         text, tag = piece[0], (piece[2] or "").lower()
-        if raw:
-            if not (piece[1] and tag == raw):
-                continue
-            raw = ""
         if not tag:
             if stack[-1].hidden or text.startswith(("<!", "<?")):
                 continue
@@ -154,7 +174,8 @@ def visible_text(page: str | None) -> str:
                 if table is not None:
                     table.rows.append([])
             stack.append(_Element(tag, stack[-1].hidden or _hidden(tag, piece[3] or "")))
-            raw = tag if tag in RAW else ""
+            if tag in RAW:
+                at_piece = _raw_end(page, tag, at_piece)
     while len(stack) > 1:
         _close(stack)
     return _laid_out(stack[0].parts).replace(GAP, "\n\n").replace(LINE, "\n").replace(KEPT, " ")
