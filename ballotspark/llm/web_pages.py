@@ -24,6 +24,7 @@ RAW = {tag: re.compile(rf"</{tag}(?=[\s/>])", re.I) for tag in ("script", "style
 SCRIPT = re.compile(r"<!--|-->|<(/?)script(?=[\s/>])", re.I)
 UNSEEN = {"head", "script", "style", "template", "noscript", "iframe", "object", "svg", "math", "select", "textarea",
           "title", "audio", "video", "canvas", "datalist"}
+IN_HEAD = {"base", "link", "meta", "noscript", "script", "style", "template", "title"}     # anything else ends an open head
 SPACED = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "ul", "ol", "dl", "table", "pre", "blockquote", "figure"}
 BLOCKS = SPACED | {"address", "article", "aside", "body", "caption", "dd", "details", "div", "dt", "fieldset", "figcaption",
                    "footer", "form", "header", "html", "legend", "li", "main", "nav", "section", "summary", "tr",
@@ -143,8 +144,12 @@ def visible_text(page: str | None) -> str:
     while piece := PIECE.match(page, at_piece):
         at_piece = piece.end()
         text, tag = piece[0], (piece[2] or "").lower()
+        if not tag and text.startswith(("<!", "<?")):
+            continue
+        if stack[-1].tag == "head" and not piece[1] and (tag not in IN_HEAD if tag else text.strip(" \t\n\r\f")):
+            _close(stack)
         if not tag:
-            if stack[-1].hidden or text.startswith(("<!", "<?")):
+            if stack[-1].hidden:
                 continue
             text = html.unescape(text).translate({1: None, 2: None, 3: None})
             if any(e.tag == "pre" for e in stack):
