@@ -22,20 +22,24 @@ VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "met
 # What ends the elements whose content holds no tags.
 RAW = {tag: re.compile(rf"</{tag}(?=[\s/>])", re.I) for tag in ("script", "style", "textarea", "title", "noscript", "iframe")}
 SCRIPT = re.compile(r"<!--|-->|<(/?)script(?=[\s/>])", re.I)
-UNSEEN = {"head", "script", "style", "template", "noscript", "iframe", "object", "svg", "math", "select", "textarea",
-          "title", "audio", "video", "canvas", "datalist"}
+UNSEEN = {"head", "script", "style", "template", "noscript", "iframe", "object", "title", "audio", "video", "canvas",
+          "datalist"}
+# Within drawings and formulas.  Definitions stay, since a drawing may show them elsewhere.
+UNSEEN_FOREIGN = {"desc", "metadata", "annotation", "annotation-xml"}
+APART = {"text", "mtr", "mtd", "select", "textarea"}      # stand in the line, with room around them
+PLACED = re.compile(r"\s(?:x|y|dy)\s*=", re.I)            # a part of a label with a place of its own
 IN_HEAD = {"base", "link", "meta", "noscript", "script", "style", "template", "title"}     # anything else ends an open head
 SPACED = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "ul", "ol", "dl", "table", "pre", "blockquote", "figure"}
 BLOCKS = SPACED | {"address", "article", "aside", "body", "caption", "dd", "details", "div", "dt", "fieldset", "figcaption",
                    "footer", "form", "header", "html", "legend", "li", "main", "nav", "section", "summary", "tr",
-                   "tbody", "thead", "tfoot", "td", "th"}
+                   "tbody", "thead", "tfoot", "td", "th", "option"}
 # What a start tag closes, if open, and the elements that such closing stops at.
 IMPLIED = {"li": ({"li"}, {"ul", "ol"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
            "option": ({"option"}, {"select"}), "tr": ({"tr", "td", "th"}, {"table"}),
            "td": ({"td", "th"}, {"tr", "table"}), "th": ({"td", "th"}, {"tr", "table"}),
            **{t: ({"tbody", "thead", "tfoot", "tr", "td", "th"}, {"table"}) for t in ("tbody", "thead", "tfoot")},
            "body": ({"head"}, {"html"})}
-CLOSES_P = BLOCKS - {"td", "th", "tr", "li", "body", "html"}
+CLOSES_P = BLOCKS - {"td", "th", "tr", "li", "body", "html", "option"}
 HIDDEN = re.compile(r"display\s*:\s*none|visibility\s*:\s*(?:hidden|collapse)", re.I)
 LINE, GAP, KEPT = "\x01", "\x02", "\x03"       # a line end, a blank line, a space that stays
 MARKS = re.compile(rf"[ {LINE}{GAP}]*[{LINE}{GAP}][ {LINE}{GAP}]*")
@@ -47,7 +51,7 @@ def _hidden(tag: str, attributes: str) -> bool:
     if not attributes or attributes.isspace():
         return False
     found = {k.lower(): v.strip("\"'") for k, v in ATTRIBUTE.findall(attributes)}
-    return "hidden" in found or found.get("aria-hidden") == "true" or HIDDEN.search(found.get("style", "")) is not None
+    return "hidden" in found or HIDDEN.search(found.get("style", "")) is not None
 
 
 def _laid_out(parts: list[str]) -> str:
@@ -61,10 +65,10 @@ def _width(text: str) -> int:
 
 
 class _Element:
-    __slots__ = ("tag", "hidden", "parts", "rows", "items")
+    __slots__ = ("tag", "hidden", "foreign", "parts", "rows", "items")
 
-    def __init__(self, tag: str, hidden: bool):
-        self.tag, self.hidden = tag, hidden
+    def __init__(self, tag: str, hidden: bool, foreign: bool = False):
+        self.tag, self.hidden, self.foreign = tag, hidden, foreign      # foreign: of a drawing or formula
         self.parts: list[str] = []
         self.rows: list[list[str]] = []     # of a table
         self.items = 0                      # of a list
@@ -111,10 +115,20 @@ def _close(stack: list[_Element]) -> None:
     elif tag in BLOCKS:
         edge = GAP if tag in SPACED and not any(e.tag == "li" for e in stack) else LINE
         outer.parts += [edge, *own.parts, edge]
+    elif tag in APART:
+        outer.parts += [" ", *own.parts, " "]
     else:
         outer.parts += own.parts
 
 
+def _shown(text: str, kept: bool) -> str:
+    """Text without entities; its blanks and line ends stay if ``kept``."""
+    text = html.unescape(text).translate({1: None, 2: None, 3: None})
+    if kept:
+        text = text.replace("\t", "    ").replace(" ", KEPT).replace("\r\n", "\n").replace("\n", LINE)
+    return re.sub(r"[ \t\n\r\f]+", " ", text)
+
+
 def _raw_end(page: str, tag: str, at: int) -> int:
     """Where the end tag of a raw element stands whose content begins at ``at``.  A script that opens inside
     a comment of a script has an end tag of its own, which doesn't end the outer one."""
@@ -151,10 +165,7 @@ def visible_text(page: str | None) -> str:
         if not tag:
             if stack[-1].hidden:
                 continue
-            text = html.unescape(text).translate({1: None, 2: None, 3: None})
-            if any(e.tag == "pre" for e in stack):
-                text = text.replace("\t", "    ").replace(" ", KEPT).replace("\r\n", "\n").replace("\n", LINE)
-            stack[-1].parts.append(re.sub(r"[ \t\n\r\f]+", " ", text))
+            stack[-1].parts.append(_shown(text, any(e.tag == "pre" for e in stack)))
         elif piece[1]:
             at = next((i for i in range(len(stack) - 1, 0, -1) if stack[i].tag == tag), 0)
             if at and not (tag not in ("table", "body", "html") and any(e.tag == "table" for e in stack[at + 1:])):
@@ -178,9 +189,18 @@ def visible_text(page: str | None) -> str:
                 table = next((e for e in reversed(stack) if e.tag == "table"), None)
                 if table is not None:
                     table.rows.append([])
-            stack.append(_Element(tag, stack[-1].hidden or _hidden(tag, piece[3] or "")))
+            attributes, outer = piece[3] or "", stack[-1]
+            inside = outer.foreign and outer.tag != "foreignobject"
+            foreign = inside or tag in ("svg", "math")
+            if foreign and attributes.endswith("/"):
+                continue
+            if inside and tag == "tspan" and PLACED.search(attributes):
+                outer.parts.append(" ")
+            stack.append(_Element(tag, outer.hidden or inside and tag in UNSEEN_FOREIGN or _hidden(tag, attributes), foreign))
             if tag in RAW:
-                at_piece = _raw_end(page, tag, at_piece)
+                start, at_piece = at_piece, _raw_end(page, tag, at_piece)
+                if tag == "textarea" and not stack[-1].hidden:
+                    stack[-1].parts.append(_shown(page[start:at_piece].removeprefix("\n"), True))
     while len(stack) > 1:
         _close(stack)
     return _laid_out(stack[0].parts).replace(GAP, "\n\n").replace(LINE, "\n").replace(KEPT, " ")
