@@ -3,7 +3,8 @@
 Three patterns find assignments, access keys and long hexadecimal numbers.  The strings they
 find in a sample train one automaton per kind: a prefix tree whose states are merged
 wherever their continuations are statistically alike.  Every other long token of every text is
-then scored by how much likelier the formats make it than ordinary long tokens are.
+then scored by how much likelier a format makes it than ordinary tokens do, and counts as a
+credential if it scores like the known ones that the format was not trained on.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ import re
 from collections import deque
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import islice
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -32,7 +34,9 @@ PATTERNS = [
 ]
 KINDS = [kind for kind, *_ in PATTERNS] + ["format"]
 CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{16,}")
-SAMPLE_TEXTS, SAMPLE_STRINGS = 50_000, 2_000
+WORD = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{6,15}(?![A-Za-z0-9+/_=-])")
+SAMPLE_TEXTS, SAMPLE_STRINGS, WORDS_PER_TEXT = 50_000, 2_000, 8
+FOUND = 0.95                # share of known credentials that a cutoff lets through
 LONGEST = 64                # code points of a string that trains an automaton
 UNSEEN = 1e-4
 # Characters that an automaton doesn't tell apart.
@@ -137,11 +141,22 @@ def other_candidates(text: str, base: list[tuple[int, int, int, str]]) -> list[r
 @dataclass
 class FormatModel:
     formats: list[Automaton]
-    ordinary: Automaton | None
-    cutoff: float
+    ordinary: list[Automaton]
+    cutoffs: list[float]        # one per format
 
-    def excess(self, token: str) -> float:
-        return max(f.log_likelihood(token) for f in self.formats) - self.ordinary.log_likelihood(token)
+    def excesses(self, token: str) -> list[float]:
+        """How much likelier each format makes a token than what explains it best among ordinary ones."""
+        usual = max(o.log_likelihood(token) for o in self.ordinary)
+        return [f.log_likelihood(token) - usual for f in self.formats]
+
+    def like_credentials(self, token: str) -> bool:
+        return any(x > 0 and x >= cut for x, cut in zip(self.excesses(token), self.cutoffs, strict=True))
+
+    def calibrate(self, known: list[list[str]]) -> None:
+        """Set each format's cutoff to what a further credential of its kind reaches with probability
+        ``FOUND`` at least; too few known ones leave it open."""
+        self.cutoffs = [([-math.inf] + sorted(self.excesses(v)[i] for v in values))[int((1 - FOUND) * (len(values) + 1))]
+                        for i, values in enumerate(known)]
 
     def spans(self, text: str | None) -> list[tuple[int, int, int]]:
         text = text or ""
@@ -149,15 +164,17 @@ class FormatModel:
         found = [(s, k, e) for s, k, e, _ in base]
         if self.formats and self.ordinary:
             found += [(m.start(), len(PATTERNS), m.end()) for m in other_candidates(text, base)
-                      if self.excess(m.group()) > self.cutoff]
+                      if self.like_credentials(m.group())]
         return sorted(found)
 
 
 def fit_formats(docs: DataFrame, texts: int = SAMPLE_TEXTS, strings: int = SAMPLE_STRINGS) -> FormatModel:
     """Learn from at most ``strings`` strings of each kind, found in about ``texts`` documents.
 
-    The cutoff lies above all but a thousandth of ordinary long tokens.  Without examples of
-    either sort only the patterns find anything.
+    Half of the known credentials sets the cutoffs and trains nothing.  The other long tokens may be
+    credentials too.  So ordinary text is learned from words too short for one first, then also from those
+    long tokens that don't look like credentials beside such words.  Without examples of either sort
+    only the patterns find anything.
     """
     def examples(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
@@ -166,16 +183,23 @@ def fit_formats(docs: DataFrame, texts: int = SAMPLE_TEXTS, strings: int = SAMPL
                 base = base_spans(text)
                 found += [(k, value[:LONGEST]) for _, k, _, value in base]
                 found += [(len(PATTERNS), m.group()[:LONGEST]) for m in other_candidates(text, base)]
+                found += [(len(KINDS), m.group()) for m in islice(WORD.finditer(text), WORDS_PER_TEXT)]
             yield pd.DataFrame(found, columns=["kind", "value"]).drop_duplicates()
 
     found = cut(bounded_sample(text_column(docs), texts).mapInPandas(examples, "kind int, value string").distinct())
     by_kind = [sorted(r.value for r in found.where(F.col("kind") == k).orderBy(F.xxhash64("value"), "value")
-                      .limit(strings).collect()) for k in range(len(KINDS))]
-    formats = [Automaton(values) for values in by_kind[:-1] if values]
-    model = FormatModel(formats, Automaton(by_kind[-1]) if by_kind[-1] else None, math.inf)
-    if formats and model.ordinary:
-        scores = sorted(map(model.excess, by_kind[-1]))
-        model.cutoff = max(0.1, scores[-1 - len(scores) // 1000])
+                      .limit(strings).collect()) for k in range(len(KINDS) + 1)]
+    *known, long, short = by_kind
+    known = [values for values in known if len(values) > 1]
+    model = FormatModel([Automaton(v for i, v in enumerate(values) if i % 2) for values in known],
+                        [Automaton(short or long)] if short or long else [], [])
+    if model.formats and model.ordinary:
+        tests = [values[::2] for values in known]
+        model.calibrate(tests)
+        usual = [token for token in long if not model.like_credentials(token)]
+        if usual:
+            model.ordinary.append(Automaton(usual))
+            model.calibrate(tests)
     return model
 
 
