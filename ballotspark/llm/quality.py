@@ -11,7 +11,8 @@ from __future__ import annotations
 
 import math
 import re
-from collections import Counter
+from bisect import bisect_left
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from functools import reduce
 
@@ -20,8 +21,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ballotspark.llm.storage import text_column
-from ballotspark.llm.training import SAMPLE_ROWS, labelled_texts
+from ballotspark.llm.storage import cut
+from ballotspark.llm.training import held_out
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SYMBOLS = re.compile(r"[#*$%&|<>]")
@@ -59,13 +60,15 @@ def text_counts(text: str | None) -> tuple[int, int, int, int, int]:
     return len(words), sum(map(len, words)), len(SYMBOLS.findall(text)), repeated_lines, covered
 
 
-def measured(docs: DataFrame) -> DataFrame:
-    """``doc_id`` and the five counts per row; a null text counts as empty."""
+def measured(docs: DataFrame, *more: str) -> DataFrame:
+    """``doc_id``, the whole numbers in the columns ``more``, and the five counts per row; a null text
+    counts as empty."""
+    keys = ["doc_id", *more]
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
-            yield pd.DataFrame({"doc_id": rows.doc_id, **pd.DataFrame([text_counts(t) for t in rows.text],
-                                                                     columns=COUNTS)})
-    return text_column(docs).mapInPandas(run, "doc_id long, " + ", ".join(f"{c} long" for c in COUNTS))
+            yield pd.DataFrame({**rows[keys], **pd.DataFrame([text_counts(t) for t in rows.text], columns=COUNTS)})
+    return docs.select(*keys, "text").mapInPandas(run, ", ".join(f"{c} long" for c in keys + COUNTS))
 
 
 def _stratum() -> Column:
@@ -76,35 +79,62 @@ def risk_bound(rejected: int, n: int, error: float) -> float:
     """Largest rejection rate that still makes ``rejected`` or fewer of ``n`` as likely as ``error``."""
     if rejected >= n:
         return 1.0
-    choose = [math.lgamma(n + 1) - math.lgamma(i + 1) - math.lgamma(n - i + 1) for i in range(rejected + 1)]
+    i = np.arange(rejected + 1)
+    choose = np.concatenate([[0.0], np.cumsum(np.log((n - i[1:] + 1) / i[1:]))])
     low, high = rejected / n, 1.0
     for _ in range(50):
         p = (low + high) / 2
-        tail = sum(math.exp(c + i * math.log(p) + (n - i) * math.log1p(-p)) for i, c in enumerate(choose))
+        tail = np.exp(choose + i * math.log(p) + (n - i) * math.log1p(-p)).sum()
         low, high = (p, high) if tail > error else (low, p)
     return high
 
 
-def certified_cutoff(good: np.ndarray, risk: float, error: float) -> float:
-    """The lowest value such that rejecting what exceeds it is certified; infinite if none is."""
-    good = np.sort(good)
-    best = math.inf
-    for rejected in range(len(good)):
-        if risk_bound(rejected, len(good), error) > risk:
-            break
-        best = float(good[len(good) - 1 - rejected])
-    return best
-
-
-def fit_cutoffs(docs: DataFrame, labels: DataFrame, risk: float = RISK, error: float = ERROR,
-                most: int = SAMPLE_ROWS) -> dict[tuple[int, str], float]:
-    """A cutoff per stratum and rule, from about ``most`` labelled documents."""
-    good = measured(labelled_texts(docs, labels.select("doc_id", "quality"), "quality", most)
-                    .where("label = 1").dropDuplicates(["text"]))
-    values = good.select(_stratum().alias("stratum"), *(F.expr(e).alias(k) for k, e in RULES.items())).toPandas()
+def certified_cutoff(good: np.ndarray, risk: float, error: float, times: np.ndarray | None = None) -> float:
+    """The lowest value such that rejecting what exceeds it is certified; infinite if none is.
+    ``times`` tells how many good documents have each value, one if missing."""
+    times = np.ones(len(good), np.int64) if times is None else times
+    n = int(times.sum())
+    passed = bisect_left(range(min(n, int(n * risk) + 1)), True, key=lambda r: risk_bound(r, n, error) > risk)
+    if not passed:
+        return math.inf
+    order = np.argsort(good)[::-1]
+    return float(good[order][np.searchsorted(np.cumsum(times[order]), passed)])
+
+
+def fit_cutoffs(docs: DataFrame, labels: DataFrame, risk: float = RISK, error: float = ERROR) -> dict[tuple[int, str], float]:
+    """A cutoff per stratum and rule, from all good documents outside the held-out fifth.
+
+    Of several labels for one document the largest counts, and equal texts count once.  Documents are
+    counted by value.  Narrow ranges of values show first where a cutoff lies, so that only the
+    values in that range are collected.
+    """
+    marks = (labels.where(F.col("quality").isNotNull() & F.col("doc_id").isNotNull() & ~held_out())
+             .groupBy("doc_id").agg(F.max("quality").alias("label")).where("label = 1").select("doc_id"))
+    good = (measured(docs.select("doc_id", "text", F.xxhash64("text").alias("hashed")), "hashed").join(marks, "doc_id")
+            .groupBy("doc_id").agg(F.min(F.struct("hashed", *COUNTS)).alias("own")).select("own.*").distinct())
+    pairs = ", ".join(f"'{rule}', {value}" for rule, value in RULES.items())
+    counts = cut(good.select(_stratum().alias("stratum"), F.expr(f"stack({len(RULES)}, {pairs}) as (rule, value)"))
+                 .groupBy("stratum", "rule", "value").agg(F.count("*").alias("n"))
+                 .withColumn("cell", F.floor(256 * F.log2(F.col("value") + 1e-6))))
     share = error / (len(RULES) * (len(STRATA) + 1))
-    return {(s, rule): certified_cutoff(values[rule][values.stratum == s].to_numpy(float), risk, share)
-            for s in range(len(STRATA) + 1) for rule in RULES}
+
+    cells = defaultdict(dict)
+    for r in counts.groupBy("stratum", "rule", "cell").agg(F.sum("n").alias("n")).collect():
+        cells[r.stratum, r.rule][r.cell] = r.n
+    within = {key: certified_cutoff(np.array([*own], float), risk, share, np.array([*own.values()]))
+              for key, own in cells.items()}
+    within = {key: int(cell) for key, cell in within.items() if cell < math.inf}
+    there = reduce(Column.__or__, ((F.col("stratum") == s) & (F.col("rule") == rule) & (F.col("cell") == cell)
+                                   for (s, rule), cell in within.items()), F.lit(False))
+    values = defaultdict(dict)
+    for r in counts.where(there).collect():
+        values[r.stratum, r.rule][r.value] = r.n
+    cutoffs = {(s, rule): math.inf for s in range(len(STRATA) + 1) for rule in RULES}
+    for key, own in values.items():
+        above, below = (sum(n for cell, n in cells[key].items() if sign * cell > sign * within[key]) for sign in (1, -1))
+        cutoffs[key] = certified_cutoff(np.array([math.inf, *own, -math.inf]), risk, share,
+                                        np.array([above, *own.values(), below]))
+    return cutoffs
 
 
 def quality_verdicts(docs: DataFrame, cutoffs: dict[tuple[int, str], float]) -> DataFrame:
