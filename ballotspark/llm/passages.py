@@ -1,9 +1,9 @@
-"""Passages that several documents share, found by content-defined chunks.
+"""Passages that stand in the texts more than once, found by content-defined chunks.
 
 A gear hash rolls over each text's bytes and ends a chunk wherever its top bits are zero.
 Whether a position is an end depends on the last sixteen bytes alone, so texts that share a
 passage share the chunks inside it wherever it stands.  Chunks are grouped by digest; runs of
-neighbouring chunks that other documents hold as well make up a repeated passage.
+neighbouring chunks that stand elsewhere as well, in the same text or another, make up a repeated passage.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ballotspark.llm.storage import row_key
+from ballotspark.llm.storage import cut
 from ballotspark.llm.words import mix, rolling_digests, text_bytes
 
 MEAN_BITS = 5           # a chunk ends after 32 bytes on average
@@ -59,27 +59,27 @@ def chunks(docs: DataFrame) -> DataFrame:
                      pa.array(begins.astype(np.int32)), pa.array(ends.astype(np.int32)),
                      pa.array(words.astype(np.int32)), pa.array(mix(digest.astype(np.uint64)).view(np.int64))],
                     names=["row", "doc_id", "nth", "start", "end", "words", "digest"])
-    return docs.select(row_key().alias("row"), "doc_id", "text").mapInArrow(
+    return docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text").mapInArrow(
         run, "row long, doc_id long, nth int, start int, end int, words int, digest long")
 
 
 def repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
-    """Passages that another document holds too.
+    """Passages that stand elsewhere too, in the same document or another.
 
     ``docs`` needs ``doc_id`` and ``text``.  Returns ``doc_id``, ``start`` and ``end`` (UTF-8 bytes; whole chunks, so up to
     a chunk short on either side), ``n_words``, ``first_doc_id`` (the smallest doc_id with one of
-    its chunks) and ``removable``: each chunk stands in a document with a smaller doc_id, so
-    the passage can go without losing its only copy.  Null and empty texts have no passages.  Repeats within one
-    document, and rows without a doc_id, don't count.
+    its chunks) and ``removable``: each chunk has an earlier occurrence, by doc_id and then by place, so
+    the passage can go without losing its only copy.  Null and empty texts have no passages.  Rows without
+    a doc_id don't count.
     """
-    pieces = chunks(docs.where("doc_id is not null"))
-    shared = (pieces.groupBy("digest").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-              .where("first < last").select("digest", "first"))
-    found = pieces.join(shared, "digest")
-    run = F.col("nth") - F.row_number().over(Window.partitionBy("row").orderBy("nth"))
-    return (found.dropDuplicates(["row", "nth"]).withColumn("run", run).groupBy("row", "doc_id", "run")
+    pieces = cut(chunks(docs.where("doc_id is not null")))      # rows are numbered once
+    shared = (pieces.groupBy("digest").agg(F.min(F.struct("doc_id", "row", "nth")).alias("first"), F.count("*").alias("n"))
+              .where("n > 1").select("digest", "first"))
+    found = (pieces.join(shared, "digest")
+             .withColumn("removable", F.struct("doc_id", "row", "nth") > F.col("first")))
+    run = F.col("nth") - F.row_number().over(Window.partitionBy("row", "removable").orderBy("nth"))
+    return (found.withColumn("run", run).groupBy("row", "doc_id", "removable", "run")
             .agg(F.min("start").alias("start"), F.max("end").alias("end"), F.sum("words").alias("n_words"),
-                 F.min("first").alias("first_doc_id"), F.max(F.col("first")).alias("latest"))
+                 F.min("first.doc_id").alias("first_doc_id"))
             .where(F.col("n_words") >= least_words)
-            .select("doc_id", "start", "end", "n_words", "first_doc_id",
-                    (F.col("latest") < F.col("doc_id")).alias("removable")))
+            .select("doc_id", "start", "end", "n_words", "first_doc_id", "removable"))
