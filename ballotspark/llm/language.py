@@ -22,11 +22,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ballotspark.llm.storage import text_column
-from ballotspark.llm.training import SAMPLE_ROWS, bounded_sample, held_out
+from ballotspark.llm.training import SAMPLE_ROWS, held_out
 
 LETTERS = 64            # 0 stands for anything but a letter
 DIMENSIONS = 4096
 CODES = LETTERS ** 3
+LEAST_TEXTS = 50        # about so many train a language that has them, however many languages there are
 
 
 @cache
@@ -63,9 +64,19 @@ def prototypes(counts: np.ndarray, seed: int = 5) -> np.ndarray:
     return table.astype(np.float32) / np.float32(DIMENSIONS ** 0.5)
 
 
+def language_sample(known: DataFrame, most: int) -> DataFrame:
+    """About ``most`` rows, the same number of each language; all rows of one that has fewer."""
+    sizes = known.groupBy("lang").count().collect()
+    each = max(most / max(len(sizes), 1), LEAST_TEXTS)
+    shares = known.sparkSession.createDataFrame([(r["lang"], int(min(1, each / r["count"]) * (1 << 20))) for r in sizes],
+                                                "lang string, share long")
+    return (known.join(F.broadcast(shares), "lang")
+            .where(F.pmod(F.xxhash64("doc_id", "text", F.lit(17)), F.lit(1 << 20)) < F.col("share")).drop("share"))
+
+
 def fit_languages(docs: DataFrame, most: int = SAMPLE_ROWS) -> tuple[list[str], np.ndarray]:
     """Languages and their table, learned from about ``most`` documents with a language and
-    outside the held-out fifth."""
+    outside the held-out fifth.  Rare languages are learned as well as frequent ones."""
     known = docs.select("doc_id", "text", "lang").where(F.col("lang").isNotNull() & ~held_out())
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -78,7 +89,7 @@ def fit_languages(docs: DataFrame, most: int = SAMPLE_ROWS) -> tuple[list[str],
             at = np.flatnonzero(n)
             yield pd.DataFrame({"lang": lang, "code": at, "n": n[at]})
 
-    found = (bounded_sample(known, most).select("text", "lang").mapInPandas(count, "lang string, code int, n long")
+    found = (language_sample(known, most).select("text", "lang").mapInPandas(count, "lang string, code int, n long")
              .groupBy("lang", "code").agg(F.sum("n").alias("n")).toPandas())
     names = sorted(found.lang.unique())
     counts = np.zeros((len(names), CODES))
