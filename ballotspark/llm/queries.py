@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ballotspark.llm import (
-    credentials, decontamination, language, mixing, near_duplicates, passages, quality, sharding, toxicity, web_pages,
+    credentials, decontamination, language, lexical_search, mixing, near_duplicates, passages, quality, sharding,
+    toxicity, web_pages,
 )
 from ballotspark.llm.storage import table
 from ballotspark.llm.training import held_out
@@ -66,3 +67,8 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
     """Defect counts of every document and whether it stays in the corpus."""
     docs = table(spark, root, "documents")
     return quality.quality_verdicts(docs, quality.fit_cutoffs(docs, table(spark, root, "labels")))
+
+
+def best_benchmark_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The ten documents that fit every benchmark item best."""
+    return lexical_search.best_documents(table(spark, root, "documents"), table(spark, root, "benchmark"))
