@@ -339,6 +339,11 @@ def attach_state_codes(spark: SparkSession, root: str, on_unknown: str = "error"
     return publish.attach_state_codes(winners, codes, on_unknown)
 
 
+def known_state_codes(spark: SparkSession, root: str) -> DataFrame:
+    """Winners with postal codes; those whose state is spelt in a way the codes lack have none."""
+    return attach_state_codes(spark, root, on_unknown="keep")
+
+
 def publish_results(spark: SparkSession, ballots: StoredTable, election_results: StoredTable) -> DataFrame:
     """The results job: count the ballot store and replace the stored state results."""
     return election_results.overwrite(results.state_winners(ballots.read(spark, BALLOT_SCHEMA)))
