@@ -168,8 +168,8 @@ def _revisits(records: DataFrame, prefer: Column, least_bytes: int) -> DataFrame
             .withColumn("first", F.struct(prefer.alias("prefer"), "record_id", "uri", "date")))
     shared = cut(fits.groupBy("payload_key").agg(F.max("first").alias("original"), F.count("*").alias("n"))
                  .where("n > 1").drop("n"))
-    return (fits.join(bounded_broadcast(shared), "payload_key")
-            .where(F.col("original.record_id") != F.col("record_id")).select("record_id", "original"))
+    return cut(fits.join(bounded_broadcast(shared), "payload_key")
+               .where(F.col("original.record_id") != F.col("record_id")).select("record_id", "original"))
 
 
 def _field(name: str, value: Column) -> Column:
@@ -200,7 +200,7 @@ def _warc_text(record_type: Column) -> Column:
 
 
 def convert_archives(spark: SparkSession, source: str, target: str, prefer: Column | None = None,
-                     least_bytes: int = 0) -> None:
+                     least_bytes: int = 0, compression: str = "none") -> None:
     """Write the ARC archives below ``source`` as WARC archives to the new folder ``target``.
 
     Version blocks become ``warcinfo`` records, HTTP answers ``response`` and other documents
@@ -209,11 +209,13 @@ def convert_archives(spark: SparkSession, source: str, target: str, prefer: Colu
     on the columns of :func:`read_arc` but its payload, else the earliest.  Record ids follow from file and
     offset, so a rerun writes the same records.  A record cut short by the end of its file is marked as
     truncated; lines between records that are no header are left out; an empty archive gives no record.
+    With ``compression="gzip"`` each archive is packed as a whole rather than record by record.
     """
     if prefer is None:
         prefer = -F.unix_timestamp(F.to_timestamp("date"))
     revisits = _revisits(read_arc(spark, source, with_payload=False), prefer, least_bytes)
-    records = read_arc(spark, source).join(revisits, "record_id", "left")
+    records = read_arc(spark, source).join(bounded_broadcast(revisits), "record_id", "left")
     kind = F.when(F.col("original").isNotNull(), F.lit("revisit")).otherwise(F.col("type"))
     # Every record is followed by two line ends, which the text format writes as its separator.
-    records.select(_warc_text(kind).alias("value")).write.option("lineSep", "\r\n\r\n").text(target)
+    (records.select(_warc_text(kind).alias("value")).write.option("lineSep", "\r\n\r\n")
+     .option("compression", compression).text(target))
