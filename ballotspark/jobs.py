@@ -502,22 +502,22 @@ def nest_ballots(spark: SparkSession, root: str) -> DataFrame:
 
 # --------------------------------------------------------------- generate
 def generate_ballots(spark: SparkSession, root: str, per_state: int = 60, seed: int = 42,
-                     id_offset: int = 0, out: str | None = None) -> DataFrame:
+                     id_offset: int = 0, out: str | None = None, batch_ids: int | None = None) -> DataFrame:
     """Synthetic ballots for every elector state (even odds), appended to a
     ballot store; returns the generated rows read back, flattened."""
-    return _generate(spark, root, per_state, seed, id_offset, out, weighted=False)
+    return _generate(spark, root, per_state, seed, id_offset, out, batch_ids, weighted=False)
 
 
 def generate_weighted_ballots(spark: SparkSession, root: str, per_state: int = 60,
                               seed: int = 42, id_offset: int = 0,
-                              out: str | None = None) -> DataFrame:
+                              out: str | None = None, batch_ids: int | None = None) -> DataFrame:
     """Synthetic ballots whose party follows each state's odds table."""
-    return _generate(spark, root, per_state, seed, id_offset, out, weighted=True)
+    return _generate(spark, root, per_state, seed, id_offset, out, batch_ids, weighted=True)
 
 
-def _generate(spark, root, per_state, seed, id_offset, out, weighted) -> DataFrame:
+def _generate(spark, root, per_state, seed, id_offset, out, batch_ids, weighted) -> DataFrame:
     odds = read_table(spark, root, "party_odds") if weighted else None
-    flat = gen.generate_ballots(_electors(spark, root), per_state, seed, id_offset, odds)
+    flat = gen.generate_ballots(_electors(spark, root), per_state, seed, id_offset, odds, batch_ids=batch_ids)
     store = _out(spark, out, "generated") + "/ballots"
     stored = append_table(gen.nest_generated(flat), store)
     return flatten.flatten_all(stored, with_id=False).select(*gen.GENERATED_COLUMNS)
@@ -551,9 +551,11 @@ def upsert_feed_corrections(spark: SparkSession, root: str, out: str | None = No
     store, flattened.  The first run creates the store from the ballots; later runs
     replace only the parts that the feed touches."""
     path = _out(spark, out, "upsert") + "/ballot_store"
+    latest = ballot_store.latest_documents(read_feed(spark, root))
     if ballot_store.read_store(spark, path).isEmpty():
-        ballot_store.create_store(read_ballots(spark, root), path)
-    ballot_store.merge_documents(ballot_store.latest_documents(read_feed(spark, root)), path)
+        ballot_store.create_store(read_ballots(spark, root), path, latest)
+    else:
+        ballot_store.merge_documents(latest, path)
     return flatten.flatten_all(ballot_store.read_store(spark, path))
 
 

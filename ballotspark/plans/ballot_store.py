@@ -33,9 +33,19 @@ def _write(docs: DataFrame, path: str, parts: int) -> None:
      .partitionBy("parts", "part").parquet(path))
 
 
-def create_store(ballots: DataFrame, path: str, parts: int = 32) -> None:
-    """Write the store from ``ballots``, keeping one of the copies of each document."""
-    _write(ballots.select(*FIELDS).dropDuplicates(["_id"]), path, parts)
+def create_store(ballots: DataFrame, path: str, newer: DataFrame | None = None, parts: int = 32) -> None:
+    """Write the store from ``ballots``, keeping one of the copies of each document.  Documents in
+    ``newer`` (one per ``_id``) take the place of those with the same id."""
+    docs = ballots.select(*FIELDS).dropDuplicates(["_id"])
+    if newer is not None:
+        newer = newer.persist(StorageLevel.MEMORY_AND_DISK)
+        docs = docs.join(bounded_broadcast(newer.select("_id")), "_id", "left_anti").select(*FIELDS)
+        docs = docs.unionByName(newer.select(*FIELDS))
+    try:
+        _write(docs, path, parts)
+    finally:
+        if newer is not None:
+            newer.unpersist()
 
 
 def read_store(spark: SparkSession, path: str) -> DataFrame:

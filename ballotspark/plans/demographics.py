@@ -16,16 +16,16 @@ from ballotspark.functions.dates import age_band, age_years, strict_date, voter_
 from ballotspark.schema import BIRTH_DATE, GENDER, PARTY, STATE, VALIDITY, VOTING_DATE
 
 
-def voter_ages(ballots: DataFrame) -> DataFrame:
-    """Each ballot with its parsed voting date, birth date and age in years."""
-    vd, bd = strict_date(F.col(VOTING_DATE)), strict_date(F.col(BIRTH_DATE))
-    return ballots.select(F.col("_id"), vd.alias("voting_date"), bd.alias("birth_date"),
-                          age_years(vd, bd).alias("age"))
+def with_voter_age(ballots: DataFrame) -> DataFrame:
+    """Keep the ballot columns and add the parsed ``voting_date`` and ``birth_date`` and the
+    ``age`` in years between them."""
+    return (ballots.withColumns({"voting_date": strict_date(F.col(VOTING_DATE)), "birth_date": strict_date(F.col(BIRTH_DATE))})
+            .withColumn("age", age_years(F.col("voting_date"), F.col("birth_date"))))
 
 
-def with_age(ballots: DataFrame) -> DataFrame:
-    """Keep the ballot columns and add top-level ``age``."""
-    return ballots.withColumn("age", voter_age())
+def voter_ages(ballots: DataFrame) -> DataFrame:
+    """Each ballot with its parsed voting date, birth date and age in years."""
+    return with_voter_age(ballots).select("_id", "voting_date", "birth_date", "age")
 
 
 def ballot_cells(ballots: DataFrame) -> DataFrame:

@@ -104,29 +104,30 @@ def outlier_polling_places(ballots: DataFrame, min_ballots: int = 30,
 
 
 # ------------------------------------------------------------------ raking
-RAKE_TOLERANCE = 1e-9       # largest relative change of a weight in the last round
-RAKE_ROUNDS = 100_000       # more than that means that the fit doesn't settle
+RAKE_TOLERANCE = 1e-9       # largest distance of a margin from its target, as a share of all ballots
+RAKE_ROUNDS = 10_000        # more than that means that the state can't meet the targets
 
 
 def _rake(pdf: pd.DataFrame, gender_target: dict, band_target: dict) -> pd.DataFrame:
-    """Iterative proportional fitting of one state's (gender, band) cells, until no
-    weight changes any more."""
+    """Iterative proportional fitting of one state's (gender, band) cells, until its margins
+    meet the targets.  Targets of groups that the state lacks are shared among the others.  A state
+    that can't meet the targets gets no raked shares."""
     cells = pdf.groupby(["g", "band"], as_index=False)["k"].sum()
     k = cells["k"].to_numpy(float)
     margins = []
     for col, target in (("g", gender_target), ("band", band_target)):
         codes, names = pd.factorize(cells[col])
-        margins.append((codes, np.array([target.get(n, 0.0) for n in names]) * k.sum()))
+        goal = np.array([target.get(n, 0.0) for n in names])
+        margins.append((codes, goal / (goal.sum() or 1.0) * k.sum()))
     w = np.ones(len(cells))
     for _ in range(RAKE_ROUNDS):
-        before = w
         for codes, goal in margins:
             mass = np.bincount(codes, w * k)
             w = w * np.where(mass > 0, goal / np.where(mass > 0, mass, 1.0), 0.0)[codes]
-        if np.allclose(before, w, rtol=RAKE_TOLERANCE, atol=1e-12):
+        if all(np.abs(np.bincount(codes, w * k) - goal).max() <= RAKE_TOLERANCE * k.sum() for codes, goal in margins):
             break
     else:
-        raise RuntimeError(f"raking doesn't settle in state {pdf['state'].iloc[0]!r}")
+        w = np.zeros(len(cells))
     cells["w"] = w
     out = pdf.merge(cells[["g", "band", "w"]], on=["g", "band"])
     out["weighted"] = out["w"] * out["k"]

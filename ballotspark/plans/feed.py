@@ -144,26 +144,21 @@ def _reject_constant(name: str):
     raise ValueError(name)
 
 
-def _kind(v) -> str:
-    if v is None:
-        return "null"
-    if isinstance(v, bool):
-        return "boolean"
-    if isinstance(v, (int, float)):
-        return "number"
-    if isinstance(v, str):
-        return "string"
-    if isinstance(v, dict):
-        return "object"
-    return "array"
-
-
-def _walk(obj: dict, prefix: str, out: dict) -> None:
-    for k, v in obj.items():
-        path = f"{prefix}.{k}" if prefix else k
-        out[path] = _kind(v)
-        if isinstance(v, dict):
-            _walk(v, path, out)
+_KIND_OF = {type(None): "null", bool: "boolean", int: "number", str: "string", dict: "object", list: "array"}
+
+
+def _paths(doc: dict) -> dict[str, str]:
+    """Every key path of a JSON object and its value's kind.  Half of a surrogate pair, which
+    JSON may hold in a key but text can't, reads as a question mark."""
+    found, todo = {}, [("", doc)]
+    while todo:
+        prefix, obj = todo.pop()
+        for key, value in obj.items():
+            path = prefix + key.encode("utf-8", "replace").decode()
+            found[path] = _KIND_OF[type(value)]
+            if isinstance(value, dict):
+                todo.append((path + ".", value))
+    return found
 
 
 def _payload_paths(batches):
@@ -172,21 +167,20 @@ def _payload_paths(batches):
         counts: Counter = Counter()
         for text in pdf["payload"].dropna():
             try:
-                doc = json.loads(text, parse_constant=_reject_constant)
-            except ValueError:
+                # A number's digits don't matter, and some have too many to convert.
+                doc = json.loads(text, parse_constant=_reject_constant, parse_int=len, parse_float=len)
+            except (ValueError, RecursionError):
                 continue
             if isinstance(doc, dict):
-                found: dict[str, str] = {}
-                _walk(doc, "", found)
-                counts.update(found.items())
+                counts.update(_paths(doc).items())
         yield pd.DataFrame([(path, kind, k) for (path, kind), k in counts.items()],
                            columns=["path", "kind", "k"])
 
 
 def feed_payload_profile(feed: DataFrame) -> DataFrame:
     """Every key path of the payload objects and how often each JSON kind
-    occurs there.  Payloads of any depth are walked in Arrow batches, which send
-    back counts rather than keys; Spark adds the counts up."""
+    occurs there.  Payloads are walked in Arrow batches, which send back counts rather than
+    keys; Spark adds the counts up.  Payloads nested thousands of levels deep are skipped."""
     pairs = feed.select("payload").mapInPandas(_payload_paths, "path string, kind string, k long")
     return pairs.groupBy("path").agg(
         F.sum("k").alias("present"),

@@ -99,16 +99,18 @@ def _voting_time(seed: int, n: Column, on_date: Column) -> Column:
 
 def generate_ballots(states: DataFrame, per_state: int = 60, seed: int = 42,
                      id_offset: int = 0, odds: DataFrame | None = None,
-                     voting_date: str = VOTING_DATE, batch_ids: int = BATCH_IDS) -> DataFrame:
+                     voting_date: str = VOTING_DATE, batch_ids: int | None = None) -> DataFrame:
     """``per_state`` ballots for every state in ``states`` (a ``state`` column),
     flattened without ``_id``.
 
     Batches with different ``id_offset`` share no voter number: each has ``batch_ids``
-    numbers of its own.  A batch with more ballots than that, or beyond the nine
-    digits of a voter number, raises an error before anything is made; pass a
-    larger ``batch_ids``, the same for all batches, to make larger ones.
+    numbers of its own, by default ``BATCH_IDS`` or the next power of ten that holds the
+    batch.  Pass the same number for all batches if their sizes differ.  A batch that doesn't
+    fit, or goes beyond the nine digits of a voter number, raises an error before anything is made.
     """
     wanted = per_state * states.where("state is not null").select("state").distinct().count()
+    if batch_ids is None:
+        batch_ids = max(BATCH_IDS, 10 ** len(str(max(wanted - 1, 0))))
     if id_offset < 0 or wanted > batch_ids or (id_offset + 1) * batch_ids > ID_SPACE:
         raise ValueError(f"batch {id_offset} of {wanted} ballots doesn't fit {batch_ids} of {ID_SPACE} voter numbers")
     rows = expand_states(states, per_state)

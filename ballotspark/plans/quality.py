@@ -15,6 +15,7 @@ from ballotspark.functions.ballot import is_valid
 from ballotspark.functions.dates import strict_date
 from ballotspark.operators.flatten import flatten_all
 from ballotspark.operators.lookup import bounded_broadcast
+from ballotspark.operators.reuse import materialize
 from ballotspark.plans.results import winners_from_counts
 from ballotspark.schema import FLAT_FIELDS, GENDER, PARTY, STATE, VALIDITY, VOTER_ID, VOTING_DATE, BIRTH_DATE
 
@@ -34,8 +35,8 @@ def duplicate_documents(ballots: DataFrame) -> DataFrame:
     """Document ids stored more than once, their copy count and whether all
     copies are equal in every column (NULLs equal)."""
     # The ids alone are counted first, so only repeated documents are read whole.
-    repeated = (ballots.groupBy(F.col("_id").alias("repeated_id")).agg(F.count(F.lit(1)).alias("copies"))
-                .where(F.col("copies") >= 2))
+    repeated = materialize(ballots.groupBy(F.col("_id").alias("repeated_id")).agg(F.count(F.lit(1)).alias("copies"))
+                           .where(F.col("copies") >= 2))
     doc = F.to_json(F.struct(*ballots.columns), {"ignoreNullFields": "false"})
     return (ballots.join(bounded_broadcast(repeated, 1_000_000), F.col("_id").eqNullSafe(F.col("repeated_id")))
             .groupBy("_id", "copies").agg((F.min(doc) == F.max(doc)).alias("identical")))

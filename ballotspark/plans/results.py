@@ -232,11 +232,11 @@ def ballot_count_rollup(ballots: DataFrame) -> DataFrame:
               .agg(F.count(F.lit(1)).alias("ballots"), F.grouping_id().alias("gid")))
     level = (F.lit(3) - F.bit_count(F.col("gid"))).cast("int")
     levels = rolled.select(level.alias("level"), "state", "gender", "party", "ballots")
-    # A rollup of no rows has no total; the overall count is then 0.
-    total = ballots.sparkSession.range(1).select(F.lit(0).alias("level"))
-    return (total.join(levels.where("level = 0").drop("level"), F.lit(True), "left")
-            .select("level", "state", "gender", "party", F.coalesce("ballots", F.lit(0)).alias("ballots"))
-            .union(levels.where("level > 0")))
+    # A rollup of no rows has no total; one more row of 0 ballots gives it.
+    none = F.lit(None).cast("string")
+    zero = ballots.sparkSession.range(1).select(F.lit(0).alias("level"), *(none.alias(c) for c in ("state", "gender", "party")),
+                                                F.lit(0).cast("long").alias("ballots"))
+    return (levels.union(zero).groupBy("level", "state", "gender", "party").agg(F.sum("ballots").alias("ballots")))
 
 
 def turnout_by_state(ballots: DataFrame, registered: DataFrame) -> DataFrame:

@@ -52,10 +52,10 @@ def test_scan_results_reads_a_written_table(spark, scratch):
     assert _bag(scan_results(spark, scratch, "election_results")) == _bag(winners)
 
 
-def test_with_age_keeps_columns_and_top_per_group(spark):
+def test_with_voter_age_keeps_columns_and_top_per_group(spark):
     ballots = edge_ballots(spark)
-    aged = demographics.with_age(ballots)
-    assert aged.columns == ballots.columns + ["age"]
+    aged = demographics.with_voter_age(ballots)
+    assert aged.columns == ballots.columns + ["voting_date", "birth_date", "age"]
     top = top_per_group(results.state_party_counts(ballots), ["state"],
                         [F.col("votes").desc(), F.col("party").asc_nulls_last()], n=1)
     assert {r.state: r.party for r in top.collect()} == {

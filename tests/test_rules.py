@@ -22,7 +22,13 @@ def test_too_large_a_batch_fails_at_once(spark):
     with pytest.raises(ValueError):
         generate.generate_ballots(states, 10**9 + 1, batch_ids=2 * 10**9)
     with pytest.raises(ValueError):
-        generate.generate_ballots(states, 200_000)
+        generate.generate_ballots(states, 200_000, batch_ids=100_000)
+
+
+def test_large_batches_get_more_numbers(spark):
+    states = spark.createDataFrame([("Ohio",), ("Utah",)], "state string")
+    first, second = (generate.generate_ballots(states, 60_000, id_offset=o).select("voter_id") for o in (0, 1))
+    assert first.union(second).distinct().count() == 240_000
 
 
 @pytest.mark.parametrize("payload,good", [
