@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 
 from ballotspark.functions.ballot import is_valid
 from ballotspark.operators import flatten
-from ballotspark.plans import ballot_store, certification, demographics, electoral, publish, quality, results, storage, timeline
+from ballotspark.plans import (
+    ballot_store, certification, demographics, double_voters, electoral, history, publish, quality, results, storage, timeline,
+)
 from ballotspark.plans import estimates
 from ballotspark.plans import feed as feed_plans
 from ballotspark.plans import generate as gen
@@ -247,6 +249,11 @@ def state_winners_deduplicated(spark: SparkSession, root: str) -> DataFrame:
     return quality.state_winners_deduplicated(read_ballots(spark, root))
 
 
+def misspelt_double_voters(spark: SparkSession, root: str) -> DataFrame:
+    """Voter numbers that seem to belong to one person, whose name may be misspelt."""
+    return double_voters.misspelt_double_voters(read_ballots(spark, root))
+
+
 def normalize_state_names(spark: SparkSession, root: str) -> DataFrame:
     """Raw state spellings mapped to canonical names."""
     return quality.normalize_state_names(read_ballots(spark, root), _state_codes(spark, root))
@@ -559,6 +566,14 @@ def upsert_feed_corrections(spark: SparkSession, root: str, out: str | None = No
     return flatten.flatten_all(ballot_store.read_store(spark, path))
 
 
+def ballot_history(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Every version of every ballot with the time it was in force, kept as ``ballot_history``.
+    Later runs add only what the feed has brought since."""
+    path = _out(spark, out, "history") + "/ballot_history"
+    history.update_history(spark, path, read_feed(spark, root), read_ballots(spark, root))
+    return history.read_history(spark, path)
+
+
 def merge_feed_into_tally(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Keep the stored table ``vote_tally`` current from the feed.
 

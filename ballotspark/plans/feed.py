@@ -208,7 +208,7 @@ _VT_UTC = """epoch_us(CASE WHEN regexp_full_match(voting_time,
   '[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\\.[0-9]{1,6})?')
   THEN try_strptime(replace(voting_time, 'T', ' '), ['%Y-%m-%d %H:%M:%S.%f', '%Y-%m-%d %H:%M:%S']) END)"""
 _FLAT_NAMES = ", ".join(FLAT_FIELDS)
-_STORED = "stored AS (SELECT DISTINCT ON (_id) " + ", ".join(
+STORED_SQL = "stored AS (SELECT DISTINCT ON (_id) " + ", ".join(
     f"{p.replace('election.type', 'election.\"type\"').replace('election.year', 'election.\"year\"')} AS {n}"
     for n, p in FLAT_FIELDS.items()) + " FROM ballots)"
 
@@ -228,17 +228,17 @@ SELECT b.source_system, count(*)::BIGINT AS records,
 FROM ballot_feed b LEFT JOIN parsed p ON b.feed_offset = p.feed_offset
 LEFT JOIN f ON b.payload = f.payload GROUP BY ALL"""
 
-UPSERT_FEED_CORRECTIONS_SQL = ("WITH " + PARSED_FEED_SQL + ", " + LATEST_FEED_SQL + ", " + _STORED
+UPSERT_FEED_CORRECTIONS_SQL = ("WITH " + PARSED_FEED_SQL + ", " + LATEST_FEED_SQL + ", " + STORED_SQL
     + " SELECT " + _FLAT_NAMES + " FROM latest UNION ALL SELECT " + _FLAT_NAMES
     + " FROM stored WHERE _id NOT IN (SELECT _id FROM latest)")
 
-FEED_CORRECTION_AUDIT_SQL = ("WITH " + OBJECT_FEED_SQL + ", " + LATEST_FEED_SQL + ", " + _STORED + """
+FEED_CORRECTION_AUDIT_SQL = ("WITH " + OBJECT_FEED_SQL + ", " + LATEST_FEED_SQL + ", " + STORED_SQL + """
 SELECT s._id, l.feed_offset, s.vote_valid AS stored_valid, l.vote_valid AS new_valid,
        s.party AS stored_party, l.party AS new_party
 FROM stored s JOIN latest l USING (_id)
 WHERE s.vote_valid IS DISTINCT FROM l.vote_valid OR s.party IS DISTINCT FROM l.party""")
 
-MERGE_FEED_INTO_TALLY_SQL = ("WITH " + OBJECT_FEED_SQL + ", " + LATEST_FEED_SQL + ", " + _STORED + """,
+MERGE_FEED_INTO_TALLY_SQL = ("WITH " + OBJECT_FEED_SQL + ", " + LATEST_FEED_SQL + ", " + STORED_SQL + """,
 cur AS (SELECT state, party, vote_valid FROM latest
         UNION ALL SELECT state, party, vote_valid FROM stored WHERE _id NOT IN (SELECT _id FROM latest))
 SELECT state, party, count(*)::BIGINT AS votes FROM cur WHERE vote_valid = 'Yes' GROUP BY ALL""")
