@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from ballotspark.functions.ballot import is_valid
 from ballotspark.operators import flatten
 from ballotspark.plans import (
-    ballot_store, certification, demographics, double_voters, electoral, history, publish, quality, results, storage, timeline,
+    ballot_store, certification, demographics, double_voters, electoral, history, publish, quality, results, storage,
+    store_comparison, timeline,
 )
 from ballotspark.plans import estimates
 from ballotspark.plans import feed as feed_plans
@@ -574,6 +575,14 @@ def ballot_history(spark: SparkSession, root: str, out: str | None = None) -> Da
     return history.read_history(spark, path)
 
 
+def compare_ballot_stores(first: DataFrame, second: DataFrame, summaries: str) -> DataFrame:
+    """Ballots that two stores don't hold alike, by way of the summaries kept under ``summaries``.
+    A later run rereads only the parts of a store that have changed since."""
+    for name, store in (("first", first), ("second", second)):
+        store_comparison.summarise_store(store, f"{summaries}/{name}")
+    return store_comparison.compare_summaries(first.sparkSession, f"{summaries}/first", f"{summaries}/second")
+
+
 def merge_feed_into_tally(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Keep the stored table ``vote_tally`` current from the feed.
 

@@ -53,6 +53,11 @@ def read_store(spark: SparkSession, path: str) -> DataFrame:
     return read_if_written(spark, path, STORE_SCHEMA).select(*FIELDS)
 
 
+def read_parts(spark: SparkSession, path: str) -> DataFrame:
+    """The stored documents with the part that each lies in."""
+    return read_if_written(spark, path, STORE_SCHEMA)
+
+
 def latest_documents(feed: DataFrame) -> DataFrame:
     """Per ``_id``, the document of the parsed feed record with the highest offset."""
     rest = [F.col(f"doc.{name}") for name in FIELDS if name != "_id"]

@@ -267,3 +267,13 @@ SELECT arg_min(feed_offset, feed_offset) AS feed_offset, arg_min(received_at, fe
 FROM ballot_feed WHERE payload IS NOT NULL GROUP BY payload"""
 
 INGEST_BALLOT_FEED_SQL = "WITH " + PARSED_FEED_SQL + " SELECT * FROM parsed"
+
+TABULATOR_OUTAGES_SQL = """
+WITH m AS (SELECT *, coalesce(received_at > lag(received_at) OVER w + INTERVAL 1 HOUR, true) AS fresh
+           FROM ballot_feed WINDOW w AS (PARTITION BY source_system ORDER BY received_at)),
+n AS (SELECT *, count(*) FILTER (WHERE fresh) OVER (PARTITION BY source_system ORDER BY received_at) AS nth FROM m),
+s AS (SELECT source_system, min(received_at) AS started, max(received_at) AS ended, count(*)::BIGINT AS records
+      FROM n GROUP BY source_system, nth),
+r AS (SELECT *, lead(started) OVER (PARTITION BY source_system ORDER BY started) AS resumed FROM s)
+SELECT r.*, (SELECT count(*) FROM ballot_feed b WHERE b.received_at > r.ended
+             AND (r.resumed IS NULL OR b.received_at < r.resumed))::BIGINT AS others FROM r"""
