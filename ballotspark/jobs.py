@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from ballotspark.functions.ballot import is_valid
 from ballotspark.operators import flatten
 from ballotspark.plans import (
-    ballot_store, certification, demographics, double_voters, electoral, history, publish, quality, results, storage,
-    store_comparison, timeline,
+    apportionment, ballot_store, bursts, certification, demographics, double_voters, electoral, forecast, history, publish,
+    quality, results, secret_ballot, storage, store_comparison, timeline,
 )
 from ballotspark.plans import estimates
 from ballotspark.plans import feed as feed_plans
@@ -438,6 +438,37 @@ def election_night_refresh(spark: SparkSession, root: str, out: str | None = Non
     return spark.createDataFrame(counts, "table_name string, rows bigint")
 
 
+def election_night_forecast(spark: SparkSession, root: str, cutoff: str = forecast.CUTOFF, out: str | None = None) -> DataFrame:
+    """Each main party's chance of winning any number of electors, from the ballots cast up to ``cutoff``;
+    the chances in each state are written as ``state_chances``."""
+    standings = forecast.state_standings(read_ballots(spark, root), _electors(spark, root), cutoff)
+    chances = overwrite_table(forecast.state_chances(standings), _out(spark, out, "forecast") + "/state_chances")
+    return forecast.elector_distribution(chances, _electors(spark, root))
+
+
+def reapportioned_electors(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Electors per state by the voters on the roll, written as ``new_electors``, and what each party
+    would have won with them, written as ``new_elector_totals``."""
+    folder = _out(spark, out, "apportionment")
+    states = apportionment.reapportion(_electors(spark, root), read_table(spark, root, "registered_voters"))
+    decided = overwrite_table(apportionment.with_winners(states, results.state_winners(read_ballots(spark, root))),
+                              folder + "/new_electors")
+    overwrite_table(apportionment.elector_totals(decided), folder + "/new_elector_totals")
+    return decided
+
+
+def secret_ballot_split(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Split the ballots into ``voter_register`` and ``ballot_box``, which nothing links; returns the second."""
+    folder = _out(spark, out, "secret-ballot")
+    overwrite_table(secret_ballot.voter_register(read_ballots(spark, root)), folder + "/voter_register")
+    return secret_ballot.ballot_box(read_ballots(spark, root), folder + "/ballot_box")
+
+
+def polling_place_bursts(spark: SparkSession, root: str) -> DataFrame:
+    """The busiest ten minutes of every polling place and how likely they are by chance."""
+    return bursts.polling_place_bursts(read_ballots(spark, root))
+
+
 # ----------------------------------------------------------- certification
 def results_update_report(spark: SparkSession, root: str, election_results: StoredTable) -> DataFrame:
     """Count the ballots with the feed's corrections, replace the stored state results and

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ballotspark.functions.ballot import is_valid
 from ballotspark.functions.dates import strict_date
+from ballotspark.operators.reuse import materialize
 from ballotspark.plans.quality import EDGE_SPACE
 from ballotspark.schema import BIRTH_DATE, VOTER_ID
 
@@ -68,9 +69,10 @@ def similar_names(names: DataFrame, edits: int = MAX_EDITS) -> DataFrame:
 def misspelt_double_voters(ballots: DataFrame, edits: int = MAX_EDITS) -> DataFrame:
     """Pairs of voter numbers with valid ballots of the same birth date and names at most ``edits``
     characters apart, with the smallest such distance."""
-    people = (ballots.where(is_valid() & F.col(VOTER_ID).isNotNull())
-              .select(F.col(VOTER_ID).alias("voter_id"), strict_date(F.col(BIRTH_DATE)).alias("birth"), full_name().alias("name"))
-              .where(F.col("birth").isNotNull() & F.col("name").isNotNull()).distinct())
+    people = materialize(
+        ballots.where(is_valid() & F.col(VOTER_ID).isNotNull())
+        .select(F.col(VOTER_ID).alias("voter_id"), strict_date(F.col(BIRTH_DATE)).alias("birth"), full_name().alias("name"))
+        .where(F.col("birth").isNotNull() & F.col("name").isNotNull()).distinct())
     names = people.groupBy("birth", "name").agg((F.count("*") > 1).alias("shared"))
     pairs = similar_names(names.select("birth", "name"), edits).union(
         names.where("shared").select("birth", "name", F.col("name").alias("other"), F.lit(0)))

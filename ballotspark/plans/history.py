@@ -7,11 +7,13 @@ force, and adds the ones it closes as new folders; older history is neither read
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ballotspark.operators.feed import parsed_records
+from ballotspark.operators.lookup import bounded_broadcast
 from ballotspark.plans.feed import PARSED_FEED_SQL, STORED_SQL, stored_documents
 from ballotspark.schema import FLAT_FIELDS, FLAT_SCHEMA
 from ballotspark.sources.tables import read_if_written
@@ -28,14 +30,18 @@ STORED_SCHEMA = T.StructType(FLAT_SCHEMA.fields + [
 OPEN = 0        # ``closed_in`` of versions in force; updates count from 1
 
 
-def extend_history(open_versions: DataFrame, feed: DataFrame) -> DataFrame:
-    """The versions in force and all that follow from ``feed``, in the columns of the stored history.
+def version_records(feed: DataFrame) -> DataFrame:
+    """The feed records that may make a new version."""
+    return parsed_records(feed).where(F.col("_id").isNotNull()).select(
+        "_id", *FIELDS, F.col("feed_offset").alias("last_offset"), F.col("received_at").alias("last_received"))
+
+
+def extend_history(open_versions: DataFrame, records: DataFrame) -> DataFrame:
+    """The versions in force and all that follow from ``records``, in the columns of the stored history.
 
     A record that repeats the version before it makes no new one.  Records that the document has
     already seen, by their offset, change nothing.
     """
-    records = parsed_records(feed).where(F.col("_id").isNotNull()).select(
-        "_id", *FIELDS, F.col("feed_offset").alias("last_offset"), F.col("received_at").alias("last_received"))
     both = open_versions.select("_id", *FIELDS, "version", "valid_from", "last_offset", "last_received").unionByName(
         records, allowMissingColumns=True)
     whole = Window.partitionBy("_id")
@@ -75,11 +81,19 @@ def update_history(spark: SparkSession, path: str, feed: DataFrame, ballots: Dat
         current, run = first_versions(ballots), 1
     else:
         current, run, parts = stored.where(F.col("closed_in") == OPEN), known[0] + 1, known[1]
-    rows = extend_history(current, feed).withColumns({
-        "parts": F.lit(parts), "part": F.pmod(F.xxhash64("_id"), F.lit(parts)).cast("int"),
-        "closed_in": F.when(F.col("last"), OPEN).otherwise(run)}).drop("last")
-    (rows.hint("rebalance", F.col("part")).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("parts", "part", "closed_in").parquet(path))
+    records = version_records(feed).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        # Documents without new records stay as they are and needn't be put in order.
+        ids = bounded_broadcast(records.select("_id").distinct())
+        moved = extend_history(current.join(ids, "_id", "left_semi"), records)
+        same = current.join(ids, "_id", "left_anti").withColumns({"valid_to": F.lit(None).cast("timestamp"), "last": F.lit(True)})
+        rows = moved.unionByName(same.select(*moved.columns)).withColumns({
+            "parts": F.lit(parts), "part": F.pmod(F.xxhash64("_id"), F.lit(parts)).cast("int"),
+            "closed_in": F.when(F.col("last"), OPEN).otherwise(run)}).drop("last")
+        (rows.hint("rebalance", F.col("part")).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("parts", "part", "closed_in").parquet(path))
+    finally:
+        records.unpersist()
 
 
 def read_history(spark: SparkSession, path: str) -> DataFrame:
