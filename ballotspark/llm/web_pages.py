@@ -1,22 +1,27 @@
 """The visible text of web pages, laid out as a reader sees it.
 
 Tags open and close elements on a stack, with the end tags that HTML lets authors leave out.
-Elements that no browser shows are skipped.  Every element is laid out when it closes:
-blocks stand on their own lines, paragraphs and headings apart, list items behind a mark and
-indented, and table cells in columns as wide as their longest entry.
+Elements that no browser shows are skipped.  Blocks stand on their own lines, paragraphs and
+headings apart, list items behind a mark and indented, and table cells in columns as wide as their
+longest line, up to a limit.  A cell keeps its own lines, and takes the columns and rows that it spans.
 """
 
 from __future__ import annotations
 
+import bisect
 import html
+import itertools
 import re
 import unicodedata
+from collections import defaultdict
 from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame
 
-PIECE = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>?|<(/?)([A-Za-z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>?|[^<]+|<", re.S)
+# A quote opens a value right behind an equals sign only; elsewhere it is a stray character.
+PIECE = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>?|<(/?)([A-Za-z][^\s/>]*)"
+                   r"((?:[^>=]++|=\s*+\"[^\"]*+\"|=\s*+'[^']*+'|=)*+)>?|[^<]+|<", re.S)
 ATTRIBUTE = re.compile(r"([^\s=/\"'>]+)(?:\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]*))?")
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 # What ends the elements whose content holds no tags.
@@ -41,17 +46,20 @@ IMPLIED = {"li": ({"li"}, {"ul", "ol"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"
            "body": ({"head"}, {"html"})}
 CLOSES_P = BLOCKS - {"td", "th", "tr", "li", "body", "html", "option"}
 HIDDEN = re.compile(r"display\s*:\s*none|visibility\s*:\s*(?:hidden|collapse)", re.I)
+LABELLED = {"submit", "button", "reset"}       # inputs that show their value
+WIDEST = 100                # columns that longer lines don't widen any more
+DEEPEST = 30                # open lists and tables, beyond which further ones are plain blocks
+MOST_SPANNED = {"colspan": 1000, "rowspan": 65534}
 LINE, GAP, KEPT = "\x01", "\x02", "\x03"       # a line end, a blank line, a space that stays
 MARKS = re.compile(rf"[ {LINE}{GAP}]*[{LINE}{GAP}][ {LINE}{GAP}]*")
 
 
-def _hidden(tag: str, attributes: str) -> bool:
-    if tag in UNSEEN:
-        return True
-    if not attributes or attributes.isspace():
-        return False
-    found = {k.lower(): v.strip("\"'") for k, v in ATTRIBUTE.findall(attributes)}
-    return "hidden" in found or HIDDEN.search(found.get("style", "")) is not None
+def _attributes(text: str) -> dict[str, str]:
+    return {} if not text or text.isspace() else {k.lower(): v.strip("\"'") for k, v in ATTRIBUTE.findall(text)}
+
+
+def _hidden(tag: str, found: dict[str, str]) -> bool:
+    return tag in UNSEEN or "hidden" in found or HIDDEN.search(found.get("style", "")) is not None
 
 
 def _laid_out(parts: list[str]) -> str:
@@ -65,60 +73,105 @@ def _width(text: str) -> int:
 
 
 class _Element:
-    __slots__ = ("tag", "hidden", "foreign", "parts", "rows", "items")
+    __slots__ = ("tag", "hidden", "foreign", "start", "edge", "spans", "rows", "items")
 
     def __init__(self, tag: str, hidden: bool, foreign: bool = False):
         self.tag, self.hidden, self.foreign = tag, hidden, foreign      # foreign: of a drawing or formula
-        self.parts: list[str] = []
-        self.rows: list[list[str]] = []     # of a table
+        self.start, self.edge = 0, ""       # where its text begins, and what stands around it
+        self.spans = (1, 1)                 # columns and rows of a cell
+        self.rows: list[list[tuple[str, tuple[int, int]]]] = []         # of a table
         self.items = 0                      # of a list
 
 
-def _table(rows: list[list[str]]) -> str:
-    """Cells padded to the width of their column."""
-    widths: list[int] = []
+def _table(rows: list[list[tuple[str, tuple[int, int]]]]) -> str:
+    """Cells side by side, padded to the width of their columns."""
+    placed, taken = [], {}                  # taken: for how many more rows a cell from above fills a column
     for row in rows:
-        for i, cell in enumerate(row):
-            widths[i:i + 1] = [max(_width(cell), *widths[i:i + 1], 0)]
-    lines = []
-    for row in rows:
-        cells = [c + KEPT * (widths[i] - _width(c)) for i, c in enumerate(row[:-1])] + row[-1:]
-        lines.append((KEPT * 2).join(c.replace(" ", KEPT) for c in cells).rstrip(KEPT))
-    return LINE.join(lines)
-
-
-def _close(stack: list[_Element]) -> None:
-    """Lay out the innermost element and hand its text to the one around it."""
-    own, outer = stack.pop(), stack[-1]
-    if own.hidden:
-        return
-    tag = own.tag
-    if tag in ("td", "th", "tr", "table"):
-        table = next((e for e in reversed(stack) if e.tag == "table"), None)
-        if tag in ("td", "th") and table is not None:
-            if not table.rows or outer.tag != "tr":
-                table.rows = table.rows or [[]]
-            table.rows[-1].append(re.sub(f"[ {LINE}{GAP}]+", " ", _laid_out(own.parts)))
-            return
-        if tag == "table":
-            rest = _laid_out(own.parts)
-            outer.parts += [GAP, rest, LINE, _table([r for r in own.rows if r]), GAP]
-            return
-    if tag == "li":
-        around = next((e for e in reversed(stack) if e.tag in ("ul", "ol")), None)
-        mark = "-"
-        if around is not None:
+        column, cells, below = 0, [], {}
+        for text, (wide, high) in row:
+            while taken.get(column):
+                column += 1
+            cells.append((column, column + wide, text.replace(GAP, LINE * 2).split(LINE)))
+            if high > 1:
+                below |= dict.fromkeys(range(column, column + wide), high)
+            column += wide
+        taken = {c: n - 1 for c, n in (taken | below).items() if n > 1}
+        placed.append(cells)
+    # Only columns in which a cell begins have a width.
+    begins = sorted({c for cells in placed for c, _, _ in cells})
+    widths = dict.fromkeys(begins, 0)
+    for column, end, lines in sorted(itertools.chain(*placed), key=lambda cell: cell[1] - cell[0]):
+        own = begins[bisect.bisect_left(begins, column):bisect.bisect_left(begins, end)]
+        # A cell over several columns widens the last of them if they have too little room.
+        room = sum(widths[c] + 2 for c in own[:-1])
+        widths[own[-1]] = max(widths[own[-1]], *(w - room for w in map(_width, lines) if w <= WIDEST), 0)
+    at = dict(zip(begins, itertools.accumulate((widths[c] + 2 for c in begins), initial=0), strict=False))
+    out = []
+    for cells in placed:
+        for i in range(max((len(lines) for *_, lines in cells), default=0)):
+            line, reached = "", 0
+            for column, _, lines in cells:
+                if i < len(lines) and lines[i]:
+                    room = max(at[column] - reached, 2 if line else 0)
+                    line += KEPT * room + lines[i].replace(" ", KEPT)
+                    reached += room + _width(lines[i])
+            out.append(line)
+    return re.sub(f"{LINE}{{2,}}", GAP, LINE.join(out))
+
+
+class _Page:
+    """The open elements and the text so far.  ``places`` has the positions of open elements by tag,
+    so nothing is searched and any number of unclosed tags takes time in proportion."""
+
+    def __init__(self):
+        self.parts: list[str] = []
+        self.stack = [_Element("", False)]
+        self.places: dict[str, list[int]] = defaultdict(list)
+
+    def innermost(self, tags) -> int:
+        """The position of the innermost open element with one of the tags, 0 if there is none."""
+        return max((self.places[t][-1] for t in tags if self.places[t]), default=0)
+
+    def open(self, own: _Element) -> None:
+        tag = own.tag
+        if not own.hidden:
+            if tag in APART:
+                own.edge = " "
+            elif tag in BLOCKS and tag not in ("li", "table") and not (tag in ("td", "th") and self.places["table"]):
+                own.edge = GAP if tag in SPACED and not self.places["li"] else LINE
+            if own.edge:
+                self.parts.append(own.edge)
+        own.start = len(self.parts)
+        self.places[tag].append(len(self.stack))
+        self.stack.append(own)
+
+    def close_to(self, size: int) -> None:
+        """Close the innermost elements until ``size`` are left."""
+        while len(self.stack) > size:
+            own = self.stack.pop()
+            self.places[own.tag].pop()
+            if own.edge:
+                self.parts.append(own.edge)
+            elif not own.hidden and own.tag in ("li", "table", "td", "th"):
+                text = _laid_out(self.parts[own.start:])
+                del self.parts[own.start:]
+                self.parts += self._arranged(own, text)
+
+    def _arranged(self, own: _Element, text: str) -> list[str]:
+        """The text of a closed list item, table or cell, as it stands in the element around it."""
+        if own.tag == "table":
+            return [GAP, text, LINE, _table([r for r in own.rows if r]), GAP]
+        if own.tag == "li":
+            mark, around = "-", self.stack[self.innermost(("ul", "ol"))]
             around.items += 1
-            mark = f"{around.items}." if around.tag == "ol" else mark
-        text = _laid_out(own.parts).replace(GAP, LINE)
-        outer.parts += [LINE, mark, " ", text.replace(LINE, LINE + KEPT * (len(mark) + 1)), LINE]
-    elif tag in BLOCKS:
-        edge = GAP if tag in SPACED and not any(e.tag == "li" for e in stack) else LINE
-        outer.parts += [edge, *own.parts, edge]
-    elif tag in APART:
-        outer.parts += [" ", *own.parts, " "]
-    else:
-        outer.parts += own.parts
+            if around.tag == "ol":
+                mark = f"{around.items}."
+            return [LINE, mark, " ", text.replace(GAP, LINE).replace(LINE, LINE + KEPT * (len(mark) + 1)), LINE]
+        table = self.stack[self.innermost(("table",))]
+        if not table.rows or self.stack[-1].tag != "tr":
+            table.rows = table.rows or [[]]
+        table.rows[-1].append((text, own.spans))
+        return []
 
 
 def _shown(text: str, kept: bool) -> str:
@@ -151,64 +204,68 @@ def _raw_end(page: str, tag: str, at: int) -> int:
     return len(page)
 
 
-def visible_text(page: str | None) -> str:
+def _span(found: dict[str, str], name: str) -> int:
+    value = found.get(name, "").strip()
+    return min(max(int(value), 1), MOST_SPANNED[name]) if value.isdecimal() and len(value) < 10 else 1
+
+
+def visible_text(text: str | None) -> str:
     """All text of a page that a reader sees; empty for null."""
-    stack = [_Element("", False)]
-    page, at_piece = page or "", 0
-    while piece := PIECE.match(page, at_piece):
+    page, source, at_piece = _Page(), text or "", 0
+    stack, parts = page.stack, page.parts
+    while piece := PIECE.match(source, at_piece):
         at_piece = piece.end()
         text, tag = piece[0], (piece[2] or "").lower()
         if not tag and text.startswith(("<!", "<?")):
             continue
         if stack[-1].tag == "head" and not piece[1] and (tag not in IN_HEAD if tag else text.strip(" \t\n\r\f")):
-            _close(stack)
+            page.close_to(len(stack) - 1)
         if not tag:
-            if stack[-1].hidden:
-                continue
-            stack[-1].parts.append(_shown(text, any(e.tag == "pre" for e in stack)))
-        elif piece[1]:
-            at = next((i for i in range(len(stack) - 1, 0, -1) if stack[i].tag == tag), 0)
-            if at and not (tag not in ("table", "body", "html") and any(e.tag == "table" for e in stack[at + 1:])):
-                while len(stack) > at:
-                    _close(stack)
-        else:
-            closes, stops = IMPLIED.get(tag, (set(), set()))
-            if tag in CLOSES_P and stack[-1].tag == "p":
-                closes = closes | {"p"}
-            for i in range(len(stack) - 1, 0, -1):
-                if stack[i].tag in stops:
-                    break
-                if stack[i].tag in closes:
-                    while len(stack) > i:
-                        _close(stack)
-            if tag in VOID:
-                if tag in ("br", "hr") and not stack[-1].hidden:
-                    stack[-1].parts.append(LINE)
-                continue
-            if tag == "tr":
-                table = next((e for e in reversed(stack) if e.tag == "table"), None)
-                if table is not None:
-                    table.rows.append([])
-            attributes, outer = piece[3] or "", stack[-1]
-            inside = outer.foreign and outer.tag != "foreignobject"
-            foreign = inside or tag in ("svg", "math")
-            if foreign and attributes.endswith("/"):
-                continue
-            if inside and tag == "tspan" and PLACED.search(attributes):
-                outer.parts.append(" ")
-            stack.append(_Element(tag, outer.hidden or inside and tag in UNSEEN_FOREIGN or _hidden(tag, attributes), foreign))
-            if tag in RAW:
-                start, at_piece = at_piece, _raw_end(page, tag, at_piece)
-                if tag == "textarea" and not stack[-1].hidden:
-                    stack[-1].parts.append(_shown(page[start:at_piece].removeprefix("\n"), True))
-    while len(stack) > 1:
-        _close(stack)
-    return _laid_out(stack[0].parts).replace(GAP, "\n\n").replace(LINE, "\n").replace(KEPT, " ")
+            if not stack[-1].hidden:
+                parts.append(_shown(text, bool(page.places["pre"])))
+            continue
+        if piece[1]:
+            at = page.innermost((tag,))
+            if at and (tag in ("table", "body", "html") or page.innermost(("table",)) <= at):
+                page.close_to(at)
+            continue
+        if tag in CLOSES_P and stack[-1].tag == "p":
+            page.close_to(len(stack) - 1)
+        closes, stops = IMPLIED.get(tag, ((), ()))
+        while (at := page.innermost(closes)) > page.innermost(stops):
+            page.close_to(at)
+        found, outer = _attributes(piece[3]), stack[-1]
+        if tag in VOID:
+            if tag in ("br", "hr") and not outer.hidden:
+                parts.append(LINE)
+            elif tag == "input" and found.get("type", "").lower() in LABELLED and not outer.hidden and not _hidden(tag, found):
+                parts.append(f" {_shown(found.get('value', ''), False)} ")
+            continue
+        if tag in ("table", "ul", "ol", "li") and len(page.places["table"]) + len(page.places["li"]) > DEEPEST:
+            tag = "div"
+        if tag == "tr" and (at := page.innermost(("table",))):
+            stack[at].rows.append([])
+        inside = outer.foreign and outer.tag != "foreignobject"
+        foreign = inside or tag in ("svg", "math")
+        if foreign and piece[3].endswith("/"):
+            continue
+        if inside and tag == "tspan" and PLACED.search(piece[3]):
+            parts.append(" ")
+        own = _Element(tag, outer.hidden or inside and tag in UNSEEN_FOREIGN or _hidden(tag, found), foreign)
+        if tag in ("td", "th") and found:
+            own.spans = _span(found, "colspan"), _span(found, "rowspan")
+        page.open(own)
+        if tag in RAW:
+            start, at_piece = at_piece, _raw_end(source, tag, at_piece)
+            if tag == "textarea" and not own.hidden:
+                parts.append(_shown(source[start:at_piece].removeprefix("\n"), True))
+    page.close_to(1)
+    return _laid_out(parts).replace(GAP, "\n\n").replace(LINE, "\n").replace(KEPT, " ")
 
 
 def page_texts(pages: DataFrame) -> DataFrame:
     """``page_id``, ``url`` and ``text`` per page.  ``pages`` needs ``page_id``, ``url`` and ``html``; other
-    columns are ignored."""
+    columns are ignored.  A null page has an empty text; repeated rows are kept."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
             yield pd.DataFrame({"page_id": rows.page_id, "url": rows.url, "text": [visible_text(h) for h in rows.html]})
