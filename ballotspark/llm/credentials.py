@@ -12,10 +12,11 @@ from __future__ import annotations
 import hashlib
 import math
 import re
+from bisect import bisect_left
 from collections import deque
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import islice
+from itertools import accumulate
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -35,7 +36,7 @@ PATTERNS = [
 KINDS = [kind for kind, *_ in PATTERNS] + ["format"]
 CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{16,}")
 WORD = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{6,15}(?![A-Za-z0-9+/_=-])")
-SAMPLE_TEXTS, SAMPLE_STRINGS, WORDS_PER_TEXT = 50_000, 2_000, 8
+SAMPLE_TEXTS, SAMPLE_STRINGS = 50_000, 2_000
 FOUND = 0.95                # share of known credentials that a cutoff lets through
 LONGEST = 64                # code points of a string that trains an automaton
 UNSEEN = 1e-4
@@ -135,7 +136,10 @@ def base_spans(text: str) -> list[tuple[int, int, int, str]]:
 
 def other_candidates(text: str, base: list[tuple[int, int, int, str]]) -> list[re.Match]:
     """Long tokens outside all pattern matches."""
-    return [m for m in CANDIDATE.finditer(text) if all(m.end() <= s or e <= m.start() for s, _, e, _ in base)]
+    begins = sorted(s for s, *_ in base)
+    reached = [*accumulate((e for _, _, e, _ in sorted(base)), max)]       # the furthest end of the first matches
+    return [m for m in CANDIDATE.finditer(text)
+            if not (before := bisect_left(begins, m.end())) or reached[before - 1] <= m.start()]
 
 
 @dataclass
@@ -168,8 +172,9 @@ class FormatModel:
         return sorted(found)
 
 
-def fit_formats(docs: DataFrame, texts: int = SAMPLE_TEXTS, strings: int = SAMPLE_STRINGS) -> FormatModel:
-    """Learn from at most ``strings`` strings of each kind, found in about ``texts`` documents.
+def fit_formats(docs: DataFrame, texts: int = SAMPLE_TEXTS, strings: int = SAMPLE_STRINGS, longest: int = LONGEST) -> FormatModel:
+    """Learn from at most ``strings`` strings of each kind, found in about ``texts`` documents.  Of a
+    longer string the first ``longest`` characters are learned.
 
     Half of the known credentials sets the cutoffs and trains nothing.  The other long tokens may be
     credentials too.  So ordinary text is learned from words too short for one first, then also from those
@@ -181,9 +186,9 @@ def fit_formats(docs: DataFrame, texts: int = SAMPLE_TEXTS, strings: int = SAMPL
             found = []
             for text in rows.text.dropna():
                 base = base_spans(text)
-                found += [(k, value[:LONGEST]) for _, k, _, value in base]
-                found += [(len(PATTERNS), m.group()[:LONGEST]) for m in other_candidates(text, base)]
-                found += [(len(KINDS), m.group()) for m in islice(WORD.finditer(text), WORDS_PER_TEXT)]
+                found += [(k, value[:longest]) for _, k, _, value in base]
+                found += [(len(PATTERNS), m.group()[:longest]) for m in other_candidates(text, base)]
+                found += [(len(KINDS), word) for word in set(WORD.findall(text))]
             yield pd.DataFrame(found, columns=["kind", "value"]).drop_duplicates()
 
     found = cut(bounded_sample(text_column(docs), texts).mapInPandas(examples, "kind int, value string").distinct())

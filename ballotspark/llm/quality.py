@@ -2,9 +2,9 @@
 
 Each rule measures one defect of a text.  Its cutoff is lowered, per stratum, as far as
 labelled good documents allow: the exact binomial upper bound on the share of good documents
-that it would reject must stay below the permitted risk.  Cutoffs are tried from the laxest
-on and the first failure ends the search, so their number needs no correction; the
-error budget is divided among all rules and strata.
+that all rules together would reject must stay below the permitted risk.  How many good
+documents may lie beyond the cutoffs follows from the number of labels alone, and the rules of a
+stratum share that number.  The error budget is divided among the strata.
 """
 
 from __future__ import annotations
@@ -35,7 +35,7 @@ RULES = {
     "word_length": "word_chars / greatest(n_words, 1)",
 }
 STRATA = (200, 1000)        # word counts that part short, middling and long texts
-RISK, ERROR = 0.01, 0.05    # share of good text a rule may reject; chance that any bound fails
+RISK, ERROR = 0.01, 0.05    # share of good text that all rules together may reject; chance that any bound fails
 
 
 def text_counts(text: str | None) -> tuple[int, int, int, int, int]:
@@ -89,16 +89,26 @@ def risk_bound(rejected: int, n: int, error: float) -> float:
     return high
 
 
-def certified_cutoff(good: np.ndarray, risk: float, error: float, times: np.ndarray | None = None) -> float:
-    """The lowest value such that rejecting what exceeds it is certified; infinite if none is.
-    ``times`` tells how many good documents have each value, one if missing."""
-    times = np.ones(len(good), np.int64) if times is None else times
-    n = int(times.sum())
-    passed = bisect_left(range(min(n, int(n * risk) + 1)), True, key=lambda r: risk_bound(r, n, error) > risk)
-    if not passed:
+def permitted_rank(n: int, risk: float, error: float) -> int:
+    """The largest ``m`` such that rejecting what exceeds the ``m``-th highest of ``n`` good documents is
+    certified; 0 if none is.  It may be shared: ranks of several rules that add up to it are
+    certified together."""
+    return bisect_left(range(min(n, int(n * risk) + 1)), True, key=lambda r: risk_bound(r, n, error) > risk)
+
+
+def ranked_value(good: np.ndarray, rank: int, times: np.ndarray | None = None) -> float:
+    """The ``rank``-th highest value; infinite for rank 0.  ``times`` tells how many good documents have
+    each value, one if missing."""
+    if not rank:
         return math.inf
     order = np.argsort(good)[::-1]
-    return float(good[order][np.searchsorted(np.cumsum(times[order]), passed)])
+    times = np.ones(len(good), np.int64) if times is None else times
+    return float(good[order][np.searchsorted(np.cumsum(times[order]), rank)])
+
+
+def certified_cutoff(good: np.ndarray, risk: float, error: float) -> float:
+    """The lowest cutoff that a single rule may have; infinite if none is certified."""
+    return ranked_value(good, permitted_rank(len(good), risk, error))
 
 
 def fit_cutoffs(docs: DataFrame, labels: DataFrame, risk: float = RISK, error: float = ERROR) -> dict[tuple[int, str], float]:
@@ -116,13 +126,16 @@ def fit_cutoffs(docs: DataFrame, labels: DataFrame, risk: float = RISK, error: f
     counts = cut(good.select(_stratum().alias("stratum"), F.expr(f"stack({len(RULES)}, {pairs}) as (rule, value)"))
                  .groupBy("stratum", "rule", "value").agg(F.count("*").alias("n"))
                  .withColumn("cell", F.floor(256 * F.log2(F.col("value") + 1e-6))))
-    share = error / (len(RULES) * (len(STRATA) + 1))
 
     cells = defaultdict(dict)
     for r in counts.groupBy("stratum", "rule", "cell").agg(F.sum("n").alias("n")).collect():
         cells[r.stratum, r.rule][r.cell] = r.n
-    within = {key: certified_cutoff(np.array([*own], float), risk, share, np.array([*own.values()]))
-              for key, own in cells.items()}
+    ranks = {}
+    for stratum, rule in cells:
+        whole = permitted_rank(sum(cells[stratum, rule].values()), risk, error / (len(STRATA) + 1))
+        # As even as can be; the first rules get what is over.
+        ranks[stratum, rule] = (whole + len(RULES) - 1 - list(RULES).index(rule)) // len(RULES)
+    within = {key: ranked_value(np.array([*own], float), ranks[key], np.array([*own.values()])) for key, own in cells.items()}
     within = {key: int(cell) for key, cell in within.items() if cell < math.inf}
     there = reduce(Column.__or__, ((F.col("stratum") == s) & (F.col("rule") == rule) & (F.col("cell") == cell)
                                    for (s, rule), cell in within.items()), F.lit(False))
@@ -132,8 +145,7 @@ def fit_cutoffs(docs: DataFrame, labels: DataFrame, risk: float = RISK, error: f
     cutoffs = {(s, rule): math.inf for s in range(len(STRATA) + 1) for rule in RULES}
     for key, own in values.items():
         above, below = (sum(n for cell, n in cells[key].items() if sign * cell > sign * within[key]) for sign in (1, -1))
-        cutoffs[key] = certified_cutoff(np.array([math.inf, *own, -math.inf]), risk, share,
-                                        np.array([above, *own.values(), below]))
+        cutoffs[key] = ranked_value(np.array([math.inf, *own, -math.inf]), ranks[key], np.array([above, *own.values(), below]))
     return cutoffs
 
 
