@@ -23,20 +23,21 @@ from ballotspark.sources.tables import read_if_written
 
 FANOUT = 16
 DEPTH = 2                   # levels below the root, so 256 leaves; take 3 for billions of ballots
+FOLDERS = 32                # of a summary; as many as an updatable store has parts, by the same hash
 PATHS = sorted(path for path in FLAT_FIELDS.values() if path != "_id")
 DOCUMENTS = T.StructType([T.StructField("_id", T.StringType()), T.StructField("fields", T.ArrayType(T.LongType())),
-                          T.StructField("leaf", T.IntegerType())])
+                          T.StructField("leaf", T.IntegerType()), T.StructField("part", T.IntegerType())])
 NODES = T.StructType([T.StructField("level", T.IntegerType()), T.StructField("node", T.IntegerType()),
                       T.StructField("digest", T.ArrayType(T.LongType()))])
 SOURCES = T.StructType([T.StructField("part", T.IntegerType()), T.StructField("file", T.StringType())])
 
 
 def _hashed(docs: DataFrame, leaves: int) -> DataFrame:
-    """``_id, fields, leaf``: one 64-bit hash per field, 0 for NULL, in the order of ``PATHS``."""
+    """``_id, fields, leaf, part``: one 64-bit hash per field, 0 for NULL, in the order of ``PATHS``."""
     flat = project_nested(docs, {"_id": "_id"} | {f"f{i}": path for i, path in enumerate(PATHS)})
     hashes = [F.when(F.col(f"f{i}").isNull(), F.lit(0)).otherwise(F.xxhash64(f"f{i}")) for i in range(len(PATHS))]
     return (flat.select("_id", F.array(*hashes).alias("fields")).dropDuplicates(["_id"])
-            .withColumn("leaf", F.pmod(F.xxhash64("_id"), F.lit(leaves)).cast("int")))
+            .withColumns({name: F.pmod(F.xxhash64("_id"), F.lit(n)).cast("int") for name, n in (("leaf", leaves), ("part", FOLDERS))}))
 
 
 def _tree(leaves: DataFrame, depth: int) -> DataFrame:
@@ -65,31 +66,32 @@ def _files(store: DataFrame) -> tuple[dict[int, set[str]], int]:
 def summarise_store(store: DataFrame, path: str, depth: int = DEPTH) -> list[int]:
     """Bring the summary at ``path`` up to date with ``store`` and return the parts that were read.
 
-    ``store`` is read from files.  If it is kept in parts by the hash of ``_id`` and has the columns
-    ``parts`` and ``part``, only parts with other files than last time are read.
+    ``store`` is read from files.  If it is kept in ``FOLDERS`` parts by the hash of ``_id`` and has the
+    column ``part``, only parts with other files than last time are read.  Parts may change but not vanish.
     """
     spark, leaves = store.sparkSession, FANOUT ** depth
     files, parts = _files(store)
-    if leaves % parts:
-        parts, files = 1, {0: set().union(*files.values())}
+    if parts != FOLDERS:
+        files = {0: set().union(*files.values())}
     known = defaultdict(set)
     for row in read_if_written(spark, path + "/sources", SOURCES).collect():
         known[row.part].add(row.file)
     changed = sorted(p for p in files.keys() | known.keys() if files.get(p) != known.get(p))
     if not changed:
         return []
-    docs = store.where(F.col("part").isin(changed)) if parts > 1 else store
-    (_hashed(docs, leaves).hint("rebalance", F.col("leaf")).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("leaf").parquet(path + "/documents"))
-    own = F.pmod(F.col("leaf"), F.lit(parts)).isin(changed)
-    read = read_if_written(spark, path + "/documents", DOCUMENTS).where(own)
+    folders = changed if parts == FOLDERS else list(range(FOLDERS))
+    docs = store.where(F.col("part").isin(changed)) if parts == FOLDERS else store
+    # In order of leaves, so that a comparison can skip most of a file.
+    (_hashed(docs, leaves).hint("rebalance", F.col("part")).sortWithinPartitions("part", "leaf").write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic" if parts == FOLDERS else "static").partitionBy("part").parquet(path + "/documents"))
+    read = read_if_written(spark, path + "/documents", DOCUMENTS).where(F.col("part").isin(folders))
     digest = F.array(*[F.bit_xor(F.xxhash64(F.lit(i), "_id", "fields")) for i in (1, 2)], F.count("*"))
     fresh = read.groupBy(F.col("leaf").alias("node")).agg(digest.alias("digest"))
-    old = read_if_written(spark, path + "/nodes", NODES).where((F.col("level") == depth) & ~F.pmod(F.col("node"), F.lit(parts)).isin(changed))
+    old = read_if_written(spark, path + "/nodes", NODES).where((F.col("level") == depth) & ~F.pmod(F.col("node"), F.lit(FOLDERS)).isin(folders))
     tree = materialize(_tree(materialize(old.select("node", "digest").union(fresh)), depth))
     tree.coalesce(1).write.mode("overwrite").parquet(path + "/nodes")
     # Written last: a run that was cut short before is done again.
-    sources = spark.createDataFrame([(p, f) for p, own_files in files.items() for f in sorted(own_files)], SOURCES)
+    sources = spark.createDataFrame([(p, f) for p, names in files.items() for f in sorted(names)], SOURCES)
     sources.coalesce(1).write.mode("overwrite").parquet(path + "/sources")
     return changed
 
@@ -112,8 +114,8 @@ def compare_summaries(spark: SparkSession, first: str, second: str, depth: int =
     """Documents that two summarised stores don't hold alike: ``_id``, ``difference`` (``only_first``,
     ``only_second`` or ``changed``) and the paths of the changed ``fields``."""
     leaves = differing_leaves(spark, first, second, depth)
-    a, b = (read_if_written(spark, path + "/documents", DOCUMENTS).where(F.col("leaf").isin(leaves)).select("_id", "fields")
-            for path in (first, second))
+    wanted = F.col("part").isin(sorted({n % FOLDERS for n in leaves})) & F.col("leaf").isin(leaves)
+    a, b = (read_if_written(spark, path + "/documents", DOCUMENTS).where(wanted).select("_id", "fields") for path in (first, second))
     both = a.join(b.withColumnRenamed("fields", "other"), "_id", "full")
     differs = F.zip_with("fields", "other", lambda x, y: x != y)
     names = F.array(*[F.lit(path) for path in PATHS])
