@@ -85,7 +85,7 @@ class ToxicityModel:
         evidence, segments = self.evidence(tokens)
         score = 1 / (1 + math.exp(min(50, max(-50, -(evidence - self.cutoff) / self.width))))
         passages = []
-        if score >= 0.5 and segments:
+        if segments:
             at = [m.span() for m in TOKEN.finditer(text)]
             passages = [{"start": at[s][0], "end": at[e - 1][1], "score": v} for s, e, v in segments]
         return {"score": score, "passages": passages}
@@ -160,8 +160,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, most: int = SAMPLE_ROWS) ->
 
 
 def toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """``doc_id``, ``score`` (0 to 1, toxic from 0.5) and ``passages`` (code-point spans of a toxic
-    document) per row.  Null and empty texts score like text without any insult."""
+    """``doc_id``, ``score`` (0 to 1, toxic from 0.5) and ``passages`` (code-point spans of all
+    significant ones) per row.  Null and empty texts score like text without any insult."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
             yield pd.DataFrame({"doc_id": rows.doc_id, **pd.DataFrame([model.score(t) for t in rows.text],
