@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from ballotspark.llm.storage import cut
 from ballotspark.llm.words import SLICE_BYTES, mix, rolling_digests, text_bytes
 
-REACH = 63              # longest chunk in bytes; the mean is half of it
+REACH = 95              # longest chunk in bytes; the mean is half of it
 TINY_BYTES = 16         # equal neighbours up to this size are put together
 LEAST_WORDS = 12        # words that the whole chunks of a repeated passage hold
 _GEAR = np.random.default_rng(3).integers(0, 2**16, 256, dtype=np.uint16)
@@ -34,8 +34,11 @@ def chunk_ends(body: np.ndarray) -> np.ndarray:
     for first in range(0, len(h) - REACH + 1, SLICE_BYTES):
         part = h[first:first + SLICE_BYTES + REACH - 1]
         least = (part.astype(np.int64) << 32) - np.arange(len(part))
-        for step in (1, 2, 4, 8, 16, 31):
+        width = 1
+        while width < REACH:
+            step = min(width, REACH - width)
             least = np.minimum(least[:-step], least[step:])
+            width += step
         at = (-least & 0xFFFFFFFF) + first + 1
         ends.append(at[np.diff(at, prepend=0) != 0])
     at = np.unique(np.concatenate(ends))
@@ -98,7 +101,7 @@ def repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFr
     shared = (pieces.groupBy("digest").agg(F.min(F.struct("doc_id", "row", "nth")).alias("first"), F.count("*").alias("n"))
               .where("n > 1").select("digest", "first"))
     found = (pieces.join(shared, "digest")
-             .withColumn("removable", F.struct("doc_id", "row", "nth") > F.col("first")))
+             .withColumn("removable", F.struct("doc_id", "row", "nth") > F.col("first")).repartition("row"))
     # Runs are cut where ``removable`` changes, but judged by the words of the whole run.
     nth_alike = F.row_number().over(Window.partitionBy("row", "removable").orderBy("nth"))
     parts = (found.withColumn("run", F.col("nth") - nth_alike).groupBy("row", "doc_id", "removable", "run")
