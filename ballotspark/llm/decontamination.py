@@ -15,7 +15,8 @@ from ballotspark.llm.storage import cut, row_key
 
 BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 WINDOW = 10
-BROADCAST_WINDOWS = 200_000
+BROADCAST_WINDOWS = 200_000     # about 20 MB
+BROADCAST_WORDS = 1_000_000
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -43,9 +44,11 @@ def _anchored(docs: DataFrame, windows: DataFrame) -> DataFrame:
     Windows with a word that no document has are gone."""
     placed = windows.select("item_id", "length", "passage", F.posexplode("words").alias("offset", "word"))
     placed = placed.withColumn("word", F.lower("word"))
-    wanted = placed.select("word").distinct()
-    counts = (docs.select(F.explode(_words()).alias("word")).select(F.lower("word").alias("word"))
-              .join(F.broadcast(wanted), "word").groupBy("word").agg(F.count("*").alias("uses")))
+    wanted = cut(placed.select("word").distinct())
+    words = docs.select(F.explode(_words()).alias("word")).select(F.lower("word").alias("word"))
+    if wanted.count() <= BROADCAST_WORDS:
+        words = words.join(F.broadcast(wanted), "word")
+    counts = words.groupBy("word").agg(F.count("*").alias("uses"))
     return (placed.join(counts, "word", "left").groupBy("item_id", "length", "passage")
             .agg(F.min(F.struct(F.coalesce("uses", F.lit(0)).alias("uses"), "word", "offset")).alias("rarest"))
             .where("rarest.uses > 0")
@@ -55,12 +58,24 @@ def _anchored(docs: DataFrame, windows: DataFrame) -> DataFrame:
 def _hits(docs: DataFrame, anchored: DataFrame) -> DataFrame:
     """``hashed, doc_id, item_id, start, length`` of every window found."""
     words = docs.select("doc_id", row_key().alias("hashed"), _words().alias("words"))
-    found = words.select("*", F.posexplode("words").alias("at", "word"))
     first = F.col("at") - F.col("offset")
-    return (found.join(F.broadcast(anchored), F.lower("word") == F.col("anchor"))
-            .where((first >= 0) & (first + F.col("length") <= F.size("words")))
-            .where(_same_case(F.slice("words", first + 1, F.col("length"))) == F.col("passage"))
-            .select("doc_id", "hashed", "item_id", first.alias("start"), "length"))
+    fits = (first >= 0) & (first + F.col("length") <= F.col("n_words"))
+    equal = _same_case(F.slice("words", F.col("start") + 1, F.col("length"))) == F.col("passage")
+    places = words.select("*", F.size("words").alias("n_words"), F.posexplode("words").alias("at", "word"))
+    if anchored.count() <= BROADCAST_WINDOWS:
+        found = places.join(F.broadcast(anchored), F.lower("word") == F.col("anchor")).where(fits)
+        found = found.withColumn("start", first)
+    else:
+        # Only places of rare words are shuffled, without their texts, which are fetched for windows that fit.
+        places = places.select("doc_id", "hashed", "n_words", "at", F.lower("word").alias("anchor"))
+        anchors = cut(anchored.select("anchor").distinct())
+        if anchors.count() <= BROADCAST_WORDS:
+            places = places.join(F.broadcast(anchors), "anchor", "left_semi")
+        fitting = (places.join(anchored, "anchor").where(fits)
+                   .select(F.col("doc_id").alias("found_id"), F.col("hashed").alias("found"), "item_id",
+                           first.alias("start"), "length", "passage").distinct())
+        found = words.join(fitting, (F.col("hashed") == F.col("found")) & F.col("doc_id").eqNullSafe(F.col("found_id")))
+    return found.where(equal).select("doc_id", "hashed", "item_id", "start", "length")
 
 
 def contamination(docs: DataFrame, benchmark: DataFrame, width: int = WINDOW) -> DataFrame:
@@ -73,15 +88,10 @@ def contamination(docs: DataFrame, benchmark: DataFrame, width: int = WINDOW) ->
     is one window; an item or document without words, or null, matches nothing.  An item
     without an id marks words but isn't listed.  Equal rows get equal results.
 
-    The benchmark is broadcast in parts of at most ``BROADCAST_WINDOWS`` windows.
+    The number of passes over the documents doesn't depend on the benchmark.  One of more than ``BROADCAST_WINDOWS``
+    windows isn't broadcast but joined on its rare words.
     """
-    windows = cut(_windows(benchmark, width))
-    parts = max(1, -(-windows.count() // BROADCAST_WINDOWS))
-    hits = None
-    for part in range(parts):
-        own = windows.where(F.pmod(F.xxhash64("passage"), F.lit(parts)) == part)
-        found = _hits(docs, cut(_anchored(docs, own)))
-        hits = found if hits is None else hits.union(found)
+    hits = _hits(docs, cut(_anchored(docs, cut(_windows(benchmark, width)))))
     in_order = Window.partitionBy("hashed", "doc_id").orderBy("start", "length")
     reached = F.max(F.col("start") + F.col("length")).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     end = F.col("start") + F.col("length")

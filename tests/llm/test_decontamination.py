@@ -1,0 +1,48 @@
+"""Benchmark passages in documents, against a plain search.  All texts are made up."""
+
+from __future__ import annotations
+
+import hashlib
+import random
+import re
+
+import pytest
+
+from ballotspark.llm import decontamination
+from tests.llm.helpers import documents, odd_texts
+
+
+def _words(text):
+    lower = re.sub("[A-Z]", lambda m: m[0].lower(), text or "")
+    return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lower)
+
+
+def _plain(text, items, width):
+    """Number of words, of words in a window, and the items found, by looking at every place."""
+    own, hit, found = _words(text), set(), set()
+    for item, passage in items:
+        words = _words(passage)
+        for i in range(max(1, len(words) - width + 1) if words else 0):
+            window = words[i:i + width]
+            for at in range(len(own) - len(window) + 1):
+                if own[at:at + len(window)] == window:
+                    hit.update(range(at, at + len(window)))
+                    found.add(str(item))
+    return len(own), len(hit), len(found), hashlib.sha256(",".join(sorted(found)).encode()).hexdigest()
+
+
+@pytest.mark.parametrize("windows,words", [(200_000, 1_000_000), (5, 1_000_000), (5, 5)])
+def test_same_words_as_a_plain_search(spark, monkeypatch, windows, words):
+    monkeypatch.setattr(decontamination, "BROADCAST_WINDOWS", windows)
+    monkeypatch.setattr(decontamination, "BROADCAST_WORDS", words)
+    rng = random.Random(6)
+    vocabulary = ["a", "B", "cd", "É", "é", "x1", "the", "THE"]
+    items = [(i, " ".join(rng.choices(vocabulary, k=rng.randrange(8)))) for i in range(30)] + [(30, None), (31, "two, words")]
+    texts = [t for t in odd_texts() if not t or len(t) < 5_000]
+    texts += [rng.choice([" ", ", "]).join(rng.choices(vocabulary, k=rng.randrange(40))) for _ in range(60)]
+    docs = documents(spark, texts)
+    docs = docs.union(docs.where("doc_id > 60"))        # repeated rows
+    found = decontamination.contamination(docs, spark.createDataFrame(items, "item_id long, text string"), width=4).collect()
+    assert len(found) == docs.count()
+    for r in found:
+        assert (r.n_words, r.n_hit, r.n_items, r.items_sha256) == _plain(texts[r.doc_id], items, 4)
