@@ -9,12 +9,11 @@ gigabytes a part) and is kept in its folder names.
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ballotspark.operators.feed import with_parse
-from ballotspark.operators.lookup import bounded_broadcast
 from ballotspark.schema import BALLOT_SCHEMA
 from ballotspark.sources.tables import read_if_written
 
@@ -23,29 +22,39 @@ STORE_SCHEMA = T.StructType(BALLOT_SCHEMA.fields + [T.StructField("parts", T.Int
                                                     T.StructField("part", T.IntegerType())])
 
 
-def _write(docs: DataFrame, path: str, parts: int) -> None:
-    """Replace the parts that ``docs`` fall into and leave the others alone."""
-    placed = (docs.select(*FIELDS, F.lit(parts).alias("parts"),
-                          F.pmod(F.xxhash64("_id"), F.lit(parts)).cast("int").alias("part"))
-              # Even files: large parts are split over tasks, small ones share a task.
-              .hint("rebalance", F.col("part")))
-    (placed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+SLICES = 16                 # of each part, so that large parts are spread over tasks
+
+
+def place(docs: DataFrame, parts: int) -> DataFrame:
+    """Bring each document's rows together in the part that they belong to.  The columns ``PLACE`` say
+    where; grouping by them and ``_id`` moves nothing again, so each row is shuffled only once."""
+    number = F.pmod(F.xxhash64("_id"), F.lit(parts * SLICES))
+    return docs.withColumns({"parts": F.lit(parts), "part": F.pmod(number, F.lit(parts)).cast("int"),
+                             "slice": F.floor(number / parts).cast("int")}).repartition("part", "slice")
+
+
+PLACE = ["part", "slice"]
+
+
+def newest_documents(docs: DataFrame, parts: int, newer: DataFrame | None = None) -> DataFrame:
+    """One document of each ``_id``, from ``newer`` if it has one, with the part that it belongs to."""
+    both = docs.select(*FIELDS, F.lit(1).alias("age"))
+    if newer is not None:
+        both = both.unionByName(newer.select(*FIELDS, F.lit(0).alias("age")))
+    first = F.row_number().over(Window.partitionBy(*PLACE, "_id").orderBy("age"))
+    return place(both, parts).withColumn("first", first).where("first = 1").select(*FIELDS, "parts", "part")
+
+
+def _write(docs: DataFrame, path: str, parts: int, newer: DataFrame | None = None) -> None:
+    """Replace the parts that ``docs`` and ``newer`` fall into and leave the others alone."""
+    (newest_documents(docs, parts, newer).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("parts", "part").parquet(path))
 
 
 def create_store(ballots: DataFrame, path: str, newer: DataFrame | None = None, parts: int = 32) -> None:
     """Write the store from ``ballots``, keeping one of the copies of each document.  Documents in
     ``newer`` (one per ``_id``) take the place of those with the same id."""
-    docs = ballots.select(*FIELDS).dropDuplicates(["_id"])
-    if newer is not None:
-        newer = newer.persist(StorageLevel.MEMORY_AND_DISK)
-        docs = docs.join(bounded_broadcast(newer.select("_id")), "_id", "left_anti").select(*FIELDS)
-        docs = docs.unionByName(newer.select(*FIELDS))
-    try:
-        _write(docs, path, parts)
-    finally:
-        if newer is not None:
-            newer.unpersist()
+    _write(ballots, path, parts, newer)
 
 
 def read_store(spark: SparkSession, path: str) -> DataFrame:
@@ -85,8 +94,6 @@ def merge_documents(docs: DataFrame, path: str) -> None:
         number = F.pmod(F.xxhash64("_id"), F.lit(parts)).cast("int")
         touched = [r.part for r in docs.select(number.alias("part")).distinct().collect()]   # at most ``parts``
         if touched:
-            kept = stored.where(F.col("part").isin(touched)).join(
-                bounded_broadcast(docs.select("_id")), "_id", "left_anti")
-            _write(kept.select(*FIELDS).unionByName(docs.select(*FIELDS)), path, parts)
+            _write(stored.where(F.col("part").isin(touched)), path, parts, docs)
     finally:
         docs.unpersist()

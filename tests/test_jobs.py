@@ -84,6 +84,13 @@ def test_merge_leaves_other_parts_alone(spark, scratch):
     assert ballot_store.read_store(spark, path).count() == 200
 
 
+def test_documents_are_shuffled_once(spark):
+    docs = ballots_from(spark, [(i, "Texas", "Democrat", "Yes", "Male", "1980-01-01") for i in range(20)])
+    newest = ballot_store.newest_documents(docs, 8, docs.limit(5))
+    assert newest.count() == 20
+    assert newest._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+
+
 def test_electoral_college_report_writes_all_outputs(spark, scratch):
     root = data_dir("sf0.01")
     totals = jobs.electoral_college_report(spark, root, scratch)
