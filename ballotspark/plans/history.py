@@ -7,14 +7,14 @@ force, and adds the ones it closes as new folders; older history is neither read
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ballotspark.operators.feed import parsed_records
-from ballotspark.operators.lookup import bounded_broadcast
-from ballotspark.plans.feed import PARSED_FEED_SQL, STORED_SQL, stored_documents
+from ballotspark.operators.flatten import flatten_all
+from ballotspark.plans.ballot_store import PLACE, place
+from ballotspark.plans.feed import PARSED_FEED_SQL, STORED_SQL
 from ballotspark.schema import FLAT_FIELDS, FLAT_SCHEMA
 from ballotspark.sources.tables import read_if_written
 
@@ -36,21 +36,22 @@ def version_records(feed: DataFrame) -> DataFrame:
         "_id", *FIELDS, F.col("feed_offset").alias("last_offset"), F.col("received_at").alias("last_received"))
 
 
-def extend_history(open_versions: DataFrame, records: DataFrame) -> DataFrame:
+def extend_history(open_versions: DataFrame, records: DataFrame, parts: int) -> DataFrame:
     """The versions in force and all that follow from ``records``, in the columns of the stored history.
+    Copies of a version in force count once.
 
     A record that repeats the version before it makes no new one.  Records that the document has
     already seen, by their offset, change nothing.
     """
-    both = open_versions.select("_id", *FIELDS, "version", "valid_from", "last_offset", "last_received").unionByName(
-        records, allowMissingColumns=True)
-    whole = Window.partitionBy("_id")
+    both = place(open_versions.select("_id", *FIELDS, "version", "valid_from", "last_offset", "last_received").unionByName(
+        records, allowMissingColumns=True), parts)
+    whole = Window.partitionBy(*PLACE, "_id")
     order = whole.orderBy("last_offset")
     known = F.max(F.when(F.col("version").isNotNull(), F.col("last_offset"))).over(whole)
     both = (both.withColumn("known", known)
             .where(F.col("version").isNotNull() | F.col("known").isNull() | (F.col("last_offset") > F.col("known"))))
     document = F.struct(*FIELDS)
-    repeats = (F.row_number().over(order) > 1) & document.eqNullSafe(F.lag(document).over(order))
+    repeats = (F.row_number().over(order) > 1) & (F.col("version").isNotNull() | document.eqNullSafe(F.lag(document).over(order)))
     versions = (both.withColumns({
         "repeats": repeats,
         "valid_from": F.when(F.col("version").isNotNull(), F.col("valid_from")).otherwise(F.max("last_received").over(order)),
@@ -60,12 +61,12 @@ def extend_history(open_versions: DataFrame, records: DataFrame) -> DataFrame:
     return (versions.withColumns({"version": first + F.row_number().over(order) - 1, "valid_to": F.lead("valid_from").over(order),
                                   "last": F.lead("last_offset").over(order).isNull()})
             .select("_id", *FIELDS, F.col("version").cast("long").alias("version"), "valid_from", "valid_to",
-                    F.col("newest_offset").alias("last_offset"), F.col("newest_received").alias("last_received"), "last"))
+                    F.col("newest_offset").alias("last_offset"), F.col("newest_received").alias("last_received"), "last", "parts", "part"))
 
 
 def first_versions(ballots: DataFrame) -> DataFrame:
     """The stored ballots as versions in force since ever."""
-    return stored_documents(ballots).withColumns({
+    return flatten_all(ballots).withColumns({
         "version": F.lit(1).cast("long"), "valid_from": F.lit(None).cast("timestamp"),
         "last_offset": F.lit(-1).cast("long"), "last_received": F.lit(None).cast("timestamp")})
 
@@ -81,19 +82,9 @@ def update_history(spark: SparkSession, path: str, feed: DataFrame, ballots: Dat
         current, run = first_versions(ballots), 1
     else:
         current, run, parts = stored.where(F.col("closed_in") == OPEN), known[0] + 1, known[1]
-    records = version_records(feed).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        # Documents without new records stay as they are and needn't be put in order.
-        ids = bounded_broadcast(records.select("_id").distinct())
-        moved = extend_history(current.join(ids, "_id", "left_semi"), records)
-        same = current.join(ids, "_id", "left_anti").withColumns({"valid_to": F.lit(None).cast("timestamp"), "last": F.lit(True)})
-        rows = moved.unionByName(same.select(*moved.columns)).withColumns({
-            "parts": F.lit(parts), "part": F.pmod(F.xxhash64("_id"), F.lit(parts)).cast("int"),
-            "closed_in": F.when(F.col("last"), OPEN).otherwise(run)}).drop("last")
-        (rows.hint("rebalance", F.col("part")).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("parts", "part", "closed_in").parquet(path))
-    finally:
-        records.unpersist()
+    rows = extend_history(current, version_records(feed), parts)
+    (rows.withColumn("closed_in", F.when(F.col("last"), OPEN).otherwise(run)).drop("last")
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("parts", "part", "closed_in").parquet(path))
 
 
 def read_history(spark: SparkSession, path: str) -> DataFrame:

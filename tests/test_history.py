@@ -54,3 +54,9 @@ def test_closed_versions_are_not_rewritten(spark, stepwise):
 def test_history_needs_a_start(spark, scratch):
     with pytest.raises(ValueError):
         history.update_history(spark, scratch + "/none", read_feed(spark, data_dir("sf0.001")))
+
+
+def test_versions_are_shuffled_once(spark):
+    root = data_dir("sf0.001")
+    versions = history.extend_history(history.first_versions(read_ballots(spark, root)), history.version_records(read_feed(spark, root)), 8)
+    assert versions._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
