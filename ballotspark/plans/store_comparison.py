@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ballotspark.operators.flatten import project_nested
+from ballotspark.operators.lookup import bounded_broadcast
 from ballotspark.operators.reuse import materialize
 from ballotspark.plans.feed import STORED_SQL, UPSERT_FEED_CORRECTIONS_SQL
 from ballotspark.schema import FLAT_FIELDS
@@ -25,18 +26,20 @@ FANOUT = 16
 DEPTH = 2                   # levels below the root, so 256 leaves; take 3 for billions of ballots
 FOLDERS = 32                # of a summary; as many as an updatable store has parts, by the same hash
 PATHS = sorted(path for path in FLAT_FIELDS.values() if path != "_id")
-DOCUMENTS = T.StructType([T.StructField("_id", T.StringType()), T.StructField("fields", T.ArrayType(T.LongType())),
+HASHES = [f"f{i}" for i in range(len(PATHS))]      # columns of their own, since many fields have few values
+DOCUMENTS = T.StructType([T.StructField("_id", T.StringType()), *[T.StructField(name, T.LongType()) for name in HASHES],
                           T.StructField("leaf", T.IntegerType()), T.StructField("part", T.IntegerType())])
+CHANGED_LIMIT = 4_000_000   # so many changed documents are looked up without moving the summaries
 NODES = T.StructType([T.StructField("level", T.IntegerType()), T.StructField("node", T.IntegerType()),
                       T.StructField("digest", T.ArrayType(T.LongType()))])
 SOURCES = T.StructType([T.StructField("part", T.IntegerType()), T.StructField("file", T.StringType())])
 
 
 def _hashed(docs: DataFrame, leaves: int) -> DataFrame:
-    """``_id, fields, leaf, part``: one 64-bit hash per field, 0 for NULL, in the order of ``PATHS``."""
-    flat = project_nested(docs, {"_id": "_id"} | {f"f{i}": path for i, path in enumerate(PATHS)})
-    hashes = [F.when(F.col(f"f{i}").isNull(), F.lit(0)).otherwise(F.xxhash64(f"f{i}")) for i in range(len(PATHS))]
-    return (flat.select("_id", F.array(*hashes).alias("fields")).dropDuplicates(["_id"])
+    """``_id, leaf, part`` and ``HASHES``: one 64-bit hash per field, 0 for NULL, in the order of ``PATHS``."""
+    flat = project_nested(docs, {"_id": "_id"} | dict(zip(HASHES, PATHS, strict=True)))
+    hashes = [F.when(F.col(name).isNull(), F.lit(0)).otherwise(F.xxhash64(name)).alias(name) for name in HASHES]
+    return (flat.select("_id", *hashes)
             .withColumns({name: F.pmod(F.xxhash64("_id"), F.lit(n)).cast("int") for name, n in (("leaf", leaves), ("part", FOLDERS))}))
 
 
@@ -68,13 +71,14 @@ def summarise_store(store: DataFrame, path: str, depth: int = DEPTH) -> list[int
 
     ``store`` is read from files.  If it is kept in ``FOLDERS`` parts by the hash of ``_id`` and has the
     column ``part``, only parts with other files than last time are read.  Parts may change but not vanish.
+    The hashes are written as they are read; copies of a document are left out where they are used.
     """
     spark, leaves = store.sparkSession, FANOUT ** depth
     files, parts = _files(store)
     if parts != FOLDERS:
         files = {0: set().union(*files.values())}
     known = defaultdict(set)
-    for row in read_if_written(spark, path + "/sources", SOURCES).collect():
+    for row in read_if_written(spark, path + "/files", SOURCES).collect():
         known[row.part].add(row.file)
     changed = sorted(p for p in files.keys() | known.keys() if files.get(p) != known.get(p))
     if not changed:
@@ -82,17 +86,17 @@ def summarise_store(store: DataFrame, path: str, depth: int = DEPTH) -> list[int
     folders = changed if parts == FOLDERS else list(range(FOLDERS))
     docs = store.where(F.col("part").isin(changed)) if parts == FOLDERS else store
     # In order of leaves, so that a comparison can skip most of a file.
-    (_hashed(docs, leaves).hint("rebalance", F.col("part")).sortWithinPartitions("part", "leaf").write.mode("overwrite")
+    (_hashed(docs, leaves).select(DOCUMENTS.fieldNames()).sortWithinPartitions("part", "leaf").write.mode("overwrite").option("compression", "zstd")
      .option("partitionOverwriteMode", "dynamic" if parts == FOLDERS else "static").partitionBy("part").parquet(path + "/documents"))
     read = read_if_written(spark, path + "/documents", DOCUMENTS).where(F.col("part").isin(folders))
-    digest = F.array(*[F.bit_xor(F.xxhash64(F.lit(i), "_id", "fields")) for i in (1, 2)], F.count("*"))
-    fresh = read.groupBy(F.col("leaf").alias("node")).agg(digest.alias("digest"))
+    once = read.select(F.col("leaf").alias("node"), *[F.xxhash64(F.lit(i), "_id", *HASHES).alias(f"d{i}") for i in (1, 2)]).distinct()
+    fresh = once.groupBy("node").agg(F.array(F.bit_xor("d1"), F.bit_xor("d2"), F.count("*")).alias("digest"))
     old = read_if_written(spark, path + "/nodes", NODES).where((F.col("level") == depth) & ~F.pmod(F.col("node"), F.lit(FOLDERS)).isin(folders))
     tree = materialize(_tree(materialize(old.select("node", "digest").union(fresh)), depth))
     tree.coalesce(1).write.mode("overwrite").parquet(path + "/nodes")
     # Written last: a run that was cut short before is done again.
     sources = spark.createDataFrame([(p, f) for p, names in files.items() for f in sorted(names)], SOURCES)
-    sources.coalesce(1).write.mode("overwrite").parquet(path + "/sources")
+    sources.coalesce(1).write.mode("overwrite").parquet(path + "/files")
     return changed
 
 
@@ -115,14 +119,18 @@ def compare_summaries(spark: SparkSession, first: str, second: str, depth: int =
     ``only_second`` or ``changed``) and the paths of the changed ``fields``."""
     leaves = differing_leaves(spark, first, second, depth)
     wanted = F.col("part").isin(sorted({n % FOLDERS for n in leaves})) & F.col("leaf").isin(leaves)
-    a, b = (read_if_written(spark, path + "/documents", DOCUMENTS).where(wanted).select("_id", "fields") for path in (first, second))
-    both = a.join(b.withColumnRenamed("fields", "other"), "_id", "full")
-    differs = F.zip_with("fields", "other", lambda x, y: x != y)
-    names = F.array(*[F.lit(path) for path in PATHS])
-    changed = F.transform(F.filter(F.arrays_zip(names.alias("path"), differs.alias("differs")), lambda x: x["differs"]), lambda x: x["path"])
-    difference = (F.when(F.col("other").isNull(), "only_first").when(F.col("fields").isNull(), "only_second").otherwise("changed"))
-    return (both.where(~F.col("fields").eqNullSafe(F.col("other")))
-            .select("_id", difference.alias("difference"), F.coalesce(changed, F.array().cast("array<string>")).alias("fields")))
+    a, b = (read_if_written(spark, path + "/documents", DOCUMENTS).where(wanted).select("_id", *HASHES) for path in (first, second))
+    # One hash per document tells which ones differ; only those are joined with all their fields.
+    x, y = (docs.groupBy("_id").agg(F.first(F.xxhash64(*HASHES)).alias(name)) for docs, name in ((a, "x"), (b, "y")))
+    differ = materialize(x.join(y, "_id", "full").where(~F.col("x").eqNullSafe(F.col("y"))))
+    changed = F.col("x").isNotNull() & F.col("y").isNotNull()
+    keys = bounded_broadcast(differ.where(changed).select(F.xxhash64("_id").alias("key")), CHANGED_LIMIT)
+    a, b = (docs.join(keys, F.xxhash64("_id") == F.col("key"), "left_semi").dropDuplicates(["_id"]) for docs in (a, b))
+    both = a.join(b.withColumnsRenamed({name: f"other_{name}" for name in HASHES}), "_id")
+    fields = F.array_compact(F.array(*[F.when(F.col(name) != F.col(f"other_{name}"), F.lit(path)) for name, path in zip(HASHES, PATHS, strict=True)]))
+    one_sided = differ.where(~changed).select("_id", F.when(F.col("y").isNull(), "only_first").otherwise("only_second").alias("difference"),
+                                              F.array().cast("array<string>").alias("fields"))
+    return both.select("_id", F.lit("changed").alias("difference"), fields.alias("fields")).where(F.size("fields") > 0).union(one_sided)
 
 
 # Reference SQL (DuckDB): the ballots against the same ballots merged with the feed.

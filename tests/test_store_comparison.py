@@ -53,3 +53,12 @@ def test_empty_store(spark, scratch):
         docs.write.parquet(f"{scratch}/{name}")
     a, b = (spark.read.schema(BALLOT_SCHEMA).parquet(f"{scratch}/{name}") for name in ("full", "none"))
     assert {r.difference for r in jobs.compare_ballot_stores(a, b, scratch + "/s").collect()} == {"only_first"}
+
+
+def test_copies_count_once_and_hashes_have_columns_of_their_own(spark, scratch):
+    docs = ballots_from(spark, [_doc(i) for i in range(20)])
+    for name, rows in (("once", docs), ("twice", docs.union(docs))):
+        rows.write.parquet(f"{scratch}/{name}")
+        store_comparison.summarise_store(spark.read.schema(BALLOT_SCHEMA).parquet(f"{scratch}/{name}"), f"{scratch}/of-{name}")
+    assert store_comparison.differing_leaves(spark, f"{scratch}/of-once", f"{scratch}/of-twice") == []
+    assert set(store_comparison.HASHES) < set(spark.read.parquet(f"{scratch}/of-once/documents").columns)
