@@ -26,43 +26,60 @@ def full_name() -> Column:
     return F.when((first != "") & (last != ""), F.concat_ws(" ", first, last))
 
 
-def _own_pieces(edits: int) -> Column:
-    """A name's pieces, each with the name's length and its place among them."""
-    size, n = F.length("name"), edits + 1
-    cuts = [F.floor(size * i / n).cast("int") for i in range(n + 1)]
-    return F.explode(F.array(*[F.struct(size.alias("size"), F.lit(i).alias("place"), F.substring("name", a + 1, b - a).alias("piece"))
-                               for i, (a, b) in enumerate(zip(cuts, cuts[1:], strict=False))]))
+def _letters() -> Column:
+    """The characters that occur in a name, as bits of one number.
+
+    A replaced character changes at most two bits, an inserted or deleted one at most one.
+    """
+    return F.aggregate(F.split("name", ""), F.lit(0),
+                       lambda bits, c: bits.bitwiseOR(F.call_function("shiftleft", F.lit(1), F.ascii(c) % 32)))
+
+
+def _piece_key(names: DataFrame, edits: int, moved: Column) -> DataFrame:
+    """Adds ``key``, one number for the birth date, the length ``size``, the ``place`` and the text of a piece.
+
+    The piece is cut from ``name`` where a name of length ``size`` has it, ``moved`` characters further on.
+    Rows where ``name`` ends before that are dropped.
+    """
+    begin, end = (F.floor(F.col("size") * (F.col("place") + i) / (edits + 1)).cast("int") for i in (0, 1))
+    return (names.where((begin + moved >= 0) & (end + moved <= F.length("name")) & (end > begin))
+            .withColumn("key", F.xxhash64("birth", "size", "place", F.substring("name", begin + moved + 1, end - begin))))
+
+
+def _own_pieces(names: DataFrame, edits: int) -> DataFrame:
+    """``key, birth, name, letters`` for each piece of a name."""
+    places = F.explode(F.array(*[F.lit(i) for i in range(edits + 1)]))
+    pieces = names.select("birth", "name", "letters", F.length("name").alias("size"), places.alias("place"))
+    return _piece_key(pieces, edits, F.lit(0)).select("key", "birth", "name", "letters")
 
 
-def _sought_pieces(edits: int) -> Column:
-    """Where the pieces of a name that is up to ``edits`` shorter may stand in this one.
+def _sought_pieces(names: DataFrame, edits: int) -> DataFrame:
+    """``key, birth, name, letters`` for each spot where a piece of a name up to ``edits`` shorter may stand in this one.
 
     Edits before piece ``i`` move it by at most ``i`` (if there were more, an earlier piece would do), and
     those behind it move it by at most ``edits - i`` against the names' difference in length.
     """
-    n, found = edits + 1, []
-    for shorter in range(edits + 1):
-        size = F.length("name") - shorter
-        for i in range(n):
-            begin, end = (F.floor(size * k / n).cast("int") for k in (i, i + 1))
-            for moved in range(max(-i, shorter - edits + i), min(i, shorter + edits - i) + 1):
-                fits = (begin + moved >= 0) & (end + moved <= F.length("name")) & (end > begin)
-                found.append(F.when(fits, F.struct(size.alias("size"), F.lit(i).alias("place"),
-                                                   F.substring("name", begin + moved + 1, end - begin).alias("piece"))))
-    return F.explode(F.array_distinct(F.array_compact(F.array(*found))))
+    spots = [F.struct(F.lit(shorter).alias("shorter"), F.lit(i).alias("place"), F.lit(moved).alias("moved"))
+             for shorter in range(edits + 1) for i in range(edits + 1)
+             for moved in range(max(-i, shorter - edits + i), min(i, shorter + edits - i) + 1)]
+    pieces = (names.select("birth", "name", "letters", F.explode(F.array(*spots)).alias("spot"))
+              .withColumn("size", F.length("name") - F.col("spot.shorter")).select("*", "spot.place", "spot.moved"))
+    return _piece_key(pieces, edits, F.col("moved")).select("key", "birth", "name", "letters")
 
 
 def similar_names(names: DataFrame, edits: int = MAX_EDITS) -> DataFrame:
     """``birth, name, other, distance``: each two different names of one birth date that at most ``edits``
     inserted, deleted or replaced characters turn into one another.  ``names`` has distinct
     ``birth, name``; names have more than ``edits`` characters."""
-    own = names.select("birth", "name", _own_pieces(edits).alias("p")).select("birth", F.col("name").alias("other"), "p.*")
-    sought = names.select("birth", "name", _sought_pieces(edits).alias("p")).select("birth", "name", "p.*")
-    distance = F.levenshtein("name", "other", edits)
+    names = names.withColumn("letters", _letters())
+    own = _own_pieces(names, edits).withColumnsRenamed({"name": "other", "letters": "other_letters"})
+    longer = F.length("name") - F.length("other")
     # Names of equal length find each other twice.
-    once = (F.length("name") > F.length("other")) | (F.col("name") < F.col("other"))
-    return (sought.join(own, ["birth", "size", "place", "piece"]).where(once)
-            .withColumn("distance", distance).where(F.col("distance") > 0)
+    once = (longer > 0) | (F.col("name") < F.col("other"))
+    # Most names that share a piece differ in too many letters, which is far cheaper to see than their distance.
+    near = F.bit_count(F.col("letters").bitwiseXOR(F.col("other_letters"))) <= 2 * edits - longer
+    return (_sought_pieces(names, edits).join(own, ["key", "birth"]).where(near & once)
+            .withColumn("distance", F.levenshtein("name", "other", edits)).where(F.col("distance") > 0)
             .groupBy("birth", "name", "other").agg(F.min("distance").alias("distance")))
 
 

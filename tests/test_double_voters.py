@@ -8,7 +8,7 @@ import re
 from datetime import date
 
 from ballotspark import jobs
-from ballotspark.plans.double_voters import misspelt_double_voters
+from ballotspark.plans.double_voters import misspelt_double_voters, similar_names
 from ballotspark.schema import BALLOT_SCHEMA
 from ballotspark.sources.tables import read_ballots
 from tests.conftest import data_dir
@@ -61,3 +61,13 @@ def test_equals_all_pairs_of_stored_ballots(spark):
     for folder in ("sf0.01", "odd"):
         want = _expected(read_ballots(spark, data_dir(folder)).collect())
         assert sorted(map(tuple, jobs.misspelt_double_voters(spark, data_dir(folder)).collect())) == want
+
+
+def test_distances_are_worked_out_only_for_names_with_nearly_the_same_letters(spark):
+    """On a full voter roll, most names that share a piece are far apart."""
+    names = spark.createDataFrame([(date(1980, 2, 29), "ana lee"), (date(1980, 2, 29), "anna leo"), (date(1981, 2, 28), "ana leo")],
+                                  "birth date, name string")
+    found = similar_names(names)
+    assert [tuple(r) for r in found.collect()] == [(date(1980, 2, 29), "anna leo", "ana lee", 2)]
+    join = next(line for line in found._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Join Inner" in line)
+    assert 0 < join.find("bit_count") < join.find("levenshtein")
